@@ -57,12 +57,31 @@ def udf_window_process(
     size: str,
     fn: Callable[[pd.DataFrame], pd.DataFrame],
     schema: T.StructType | str,
+    windows_per_call: int = 60,
 ) -> DataFrame:
     """``fn`` applied to all rows of each (key, tumbling window), emitting zero or one row.
 
     The rows reach ``fn`` as one pandas frame with ``window_start`` and ``window_end``
-    columns added; ``fn`` returns a frame of zero or one row in ``schema``."""
+    columns added; ``fn`` returns a frame of zero or one row in ``schema``. Groups of
+    ``windows_per_call`` consecutive windows of a key travel to Python together, which
+    bounds each group by time while sparing a worker call per small window.
+    """
+    out_schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
+    names = [f.name for f in out_schema.fields]
     windowed = df.withColumn("_w", F.window(time_col, size)).select(
         "*", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end")
     ).drop("_w")
-    return windowed.groupBy(key, "window_start").applyInPandas(fn, schema)
+    span = F.unix_micros("window_end") - F.unix_micros("window_start")
+    grouped = windowed.withColumn(
+        "_span_group", F.floor(F.unix_micros("window_start") / (span * windows_per_call))
+    )
+
+    def per_group(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.drop(columns=["_span_group"])
+        outs = [fn(window) for _, window in rows.groupby("window_start", sort=True)]
+        outs = [o for o in outs if len(o)]
+        if not outs:
+            return pd.DataFrame(columns=names)
+        return pd.concat(outs, ignore_index=True)[names]
+
+    return grouped.groupBy(key, "_span_group").applyInPandas(per_group, out_schema)

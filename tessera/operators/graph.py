@@ -202,7 +202,9 @@ def graph_pagerank(
     Every vertex starts with rank = delta = ``reset``. Each round, vertices that received
     something last round (all in the first) and whose delta exceeds ``tol`` send
     delta / out_degree along each out-edge; a receiver's new delta is (1 - reset) times
-    its total, added to its rank. Repeated edges are folded into one weighted edge first.
+    its total, added to its rank. Repeated edges are folded into one weighted edge first,
+    and the state carries whether a vertex has out-edges, so the convergence test is a
+    scan of the checkpointed state.
     """
     out_deg = g.edges.groupBy("src").agg(F.count("*").alias("deg"))
     weighted = cut_lineage(
@@ -211,24 +213,27 @@ def graph_pagerank(
         .join(out_deg, on="src")
         .select("src", "dst", (F.col("mult") / F.col("deg")).alias("w"))
     )
-    state = cut_lineage(g.vertices.select(
-        "id",
-        F.lit(reset).alias("rank"),
-        F.lit(reset).alias("delta"),
-        F.lit(True).alias("active"),
-    ))
-    rounds = 0
-    while True:
-        senders = state.where(F.col("active") & (F.col("delta") > tol)).select(
-            F.col("id").alias("src"), "delta"
+    has_out = out_deg.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
+    state = cut_lineage(
+        g.vertices.select("id").join(has_out, on="id", how="left").select(
+            "id",
+            F.lit(reset).alias("rank"),
+            F.lit(reset).alias("delta"),
+            F.lit(True).alias("active"),
+            F.coalesce("has_out", F.lit(False)).alias("has_out"),
         )
+    )
+    sends = F.col("active") & F.col("has_out") & (F.col("delta") > tol)
+    rounds = 0
+    while state.where(sends).limit(1).count() > 0:
+        if max_iter is not None and rounds >= max_iter:
+            break
         received = (
-            senders.join(weighted, on="src")
+            state.where(sends).select(F.col("id").alias("src"), "delta")
+            .join(weighted, on="src")
             .groupBy(F.col("dst").alias("id"))
             .agg(F.sum(F.col("delta") * F.col("w")).alias("msg"))
         )
-        if senders.join(weighted, on="src", how="left_semi").limit(1).count() == 0:
-            break
         got = F.col("msg").isNotNull()
         new_delta = F.lit(1.0 - reset) * F.col("msg")
         state = cut_lineage(
@@ -237,15 +242,12 @@ def graph_pagerank(
                 F.when(got, F.col("rank") + new_delta).otherwise(F.col("rank")).alias("rank"),
                 F.when(got, new_delta).otherwise(F.col("delta")).alias("delta"),
                 got.alias("active"),
+                "has_out",
             )
         )
         rounds += 1
-        if max_iter is not None and rounds >= max_iter:
-            break
-    totals = state.agg(F.count("*").alias("n"), F.sum("rank").alias("s")).select(
-        (F.col("n") / F.col("s")).alias("factor")
-    ).scalar()
-    return state.select("id", (F.col("rank") * totals).alias("pagerank"))
+    factor = state.agg((F.count("*") / F.sum("rank")).alias("factor")).scalar()
+    return state.select("id", (F.col("rank") * factor).alias("pagerank"))
 
 
 def graph_rank_vs_degree(g: Graph, ranks: DataFrame | None = None) -> DataFrame:
@@ -319,6 +321,28 @@ def graph_degree_quantiles(
     ).select(F.col("prob").cast("double"), F.col("out_degree").cast("bigint"))
 
 
+def _first_by_hash(passes: DataFrame) -> DataFrame:
+    """For every page ``u``, its ``quota`` contacts of smallest hash ``h``.
+
+    The hex hash is uniform, so its first two digits split a page's contacts into 256
+    ordered buckets. Bucket counts (one small row each) locate the bucket where the quota
+    is reached; contacts in earlier buckets are taken whole, and only that one bucket is
+    ranked. A hub page's contacts are never sorted in one task.
+    """
+    bucketed = passes.withColumn("b", F.conv(F.substring("h", 1, 2), 16, 10).cast("int"))
+    counts = bucketed.groupBy("u", "b").agg(F.count("*").alias("c"), F.first("quota").alias("quota"))
+    running = Window.partitionBy("u").orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = counts.withColumn("cum", F.sum("c").over(running))
+    cut = cum.where((F.col("cum") >= F.col("quota")) & (F.col("cum") - F.col("c") < F.col("quota"))).select(
+        "u", F.col("b").alias("b_cut"), (F.col("quota") - (F.col("cum") - F.col("c"))).alias("need")
+    )
+    marked = bucketed.join(cut, on="u")
+    whole = marked.where(F.col("b") < F.col("b_cut"))
+    edge = marked.where(F.col("b") == F.col("b_cut"))
+    ranked = edge.withColumn("_rn", F.row_number().over(Window.partitionBy("u").orderBy("h", "v")))
+    return whole.select("u", "v").unionByName(ranked.where(F.col("_rn") <= F.col("need")).select("u", "v"))
+
+
 def graph_sampled_reach(
     g: Graph, seeds: int = 3, fraction: float = 0.25, steps: int = 5
 ) -> DataFrame:
@@ -350,10 +374,7 @@ def graph_sampled_reach(
                 "h", F.md5(F.concat_ws(",", F.col("u").cast("string"), F.col("v").cast("string"), F.lit(str(s))))
             )
         )
-        order = Window.partitionBy("u").orderBy("h", "v")
-        chosen = passes.withColumn("_rn", F.row_number().over(order)).where(
-            F.col("_rn") <= F.col("quota")
-        )
+        chosen = _first_by_hash(passes)
         new = (
             chosen.select(F.col("v").alias("id"))
             .distinct()
