@@ -147,3 +147,50 @@ def quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ticker(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     return read_table(spark, tables_dir, "ticker")
+
+
+ISO_INSTANT_SQL = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})"
+
+ORDERBOOK_DECODE_SQL = rf"""
+WITH m AS (
+  SELECT topic_partition, msg_offset, ingest_time,
+         CASE WHEN json_valid(value) THEN json_extract_string(value, '$') END AS inner_text
+  FROM orderbook_messages
+),
+o AS (
+  SELECT *, CASE WHEN json_valid(inner_text) AND json_type(inner_text) = 'OBJECT' THEN inner_text END AS obj FROM m
+),
+f AS (
+  SELECT topic_partition, msg_offset, ingest_time,
+         CASE WHEN json_type(obj, '$.symbol') = 'VARCHAR' THEN json_extract_string(obj, '$.symbol') END AS sym,
+         CASE WHEN json_type(obj, '$.timestamp') = 'VARCHAR'
+               AND regexp_full_match(json_extract_string(obj, '$.timestamp'), '{ISO_INSTANT_SQL}')
+              THEN TRY_CAST(json_extract_string(obj, '$.timestamp') AS TIMESTAMPTZ) END AS t,
+         TRY_CAST(json_extract(obj, '$.bids') AS STRUCT(price DOUBLE, size DOUBLE)[]) AS b,
+         TRY_CAST(json_extract(obj, '$.asks') AS STRUCT(price DOUBLE, size DOUBLE)[]) AS a,
+         TRY_CAST(json_extract(obj, '$.reset') AS BOOLEAN) AS r
+  FROM o
+),
+v AS (SELECT *, coalesce(sym IS NOT NULL AND t IS NOT NULL, false) AS ok FROM f)
+SELECT topic_partition, msg_offset,
+       CASE WHEN ok THEN sym END AS symbol,
+       CASE WHEN ok THEN t END AS ts,
+       CASE WHEN ok THEN coalesce(b, []) END AS bids,
+       CASE WHEN ok THEN coalesce(a, []) END AS asks,
+       CASE WHEN ok THEN coalesce(r, false) END AS reset,
+       ok AS is_valid
+FROM v
+"""
+
+QUOTES_SQL = rf"""
+WITH d AS ({ORDERBOOK_DECODE_SQL.replace("SELECT topic_partition, msg_offset,\n       CASE WHEN ok", "SELECT topic_partition, msg_offset, ingest_time,\n       CASE WHEN ok")}),
+q AS (
+  SELECT topic_partition, msg_offset, ingest_time, symbol, ts,
+         list_max(list_transform(list_filter(bids, lambda l: l.size > 0), lambda l: l.price)) AS best_bid,
+         list_min(list_transform(list_filter(asks, lambda l: l.size > 0), lambda l: l.price)) AS best_ask
+  FROM d WHERE is_valid
+)
+SELECT *, CASE WHEN best_bid IS NOT NULL AND best_ask IS NOT NULL THEN (best_bid + best_ask) / 2
+               ELSE coalesce(best_bid, best_ask) END AS price
+FROM q WHERE coalesce(best_bid, best_ask) IS NOT NULL
+"""

@@ -154,3 +154,12 @@ def test_indicator_goldens(spark, prices, rsi, median, gain, loss):
     assert r.max_gain == gain and r.max_loss == loss
     moves = ops.stream_max_gain_loss(quotes).collect()
     assert len(moves) == (0 if gain is None else 1)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_decode_and_quotes_match_sql(spark, request, which):
+    from tests.oracle import assert_same
+
+    tables = request.getfixturevalue(which)
+    assert_same(plans.orderbook_decode(spark, tables), plans.ORDERBOOK_DECODE_SQL, tables)
+    assert_same(plans.quotes(spark, tables), plans.QUOTES_SQL, tables)
