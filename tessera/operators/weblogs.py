@@ -235,3 +235,12 @@ def log_parse_requests(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     quarantine = flagged.where(~F.col("_ok")).select(F.col("value").alias("raw_line"))
     return parsed, quarantine
+
+
+def log_status_by_utc_hour(lines: DataFrame) -> DataFrame:
+    """Requests per UTC hour and response status over the well-formed lines: the written
+    time minus its zone, truncated to the hour, so months and zones never merge."""
+    parsed, _ = log_parse_requests(lines)
+    return parsed.groupBy(F.date_trunc("hour", "ts").alias("hour"), "status").agg(
+        F.count("*").alias("count")
+    )

@@ -61,6 +61,10 @@ def geolocate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.log_geolocate(_lines(spark, tables_dir), geo)
 
 
+def status_by_utc_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.log_status_by_utc_hour(_lines(spark, tables_dir))
+
+
 def parse_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed requests of the well-formed lines of the ``access_log`` table."""
     parsed, _ = ops.log_parse_requests(_lines(spark, tables_dir))
@@ -215,3 +219,8 @@ t AS (
 SELECT client_ip, ts, method, path, protocol, status, bytes, referrer, user_agent FROM t
 WHERE ts IS NOT NULL AND status IS NOT NULL AND (raw_bytes = '-' OR bytes IS NOT NULL)
 """
+
+STATUS_BY_UTC_HOUR_SQL = f"""
+SELECT date_trunc('hour', ts) AS hour, status, count(*) AS count
+FROM ({PARSE_REQUESTS_SQL}) GROUP BY 1, 2
+"""
