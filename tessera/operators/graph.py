@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.session import cut_lineage
+from tessera.session import cut_lineage, work_path
 
 
 class Graph:
@@ -194,6 +194,25 @@ def graph_is_connected(g: Graph, scopes: dict[str, Column | None]) -> DataFrame:
     )
 
 
+def _bucketed_table(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Write ``df`` once as a table bucketed on ``key`` in the shared checkpoint folder.
+
+    Joins on ``key`` against it then read each bucket in place: the table is never
+    shuffled again, however many rounds join it."""
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = work_path(spark, name)
+    table = f"{name}_{path.rsplit('-', 1)[1]}"
+    (
+        df.repartition(parts, key)
+        .write.bucketBy(parts, key)
+        .sortBy(key)
+        .option("path", path)
+        .saveAsTable(table)
+    )
+    return spark.table(table)
+
+
 def graph_pagerank(
     g: Graph, reset: float = 0.15, tol: float = 0.01, max_iter: int | None = None
 ) -> DataFrame:
@@ -204,14 +223,18 @@ def graph_pagerank(
     delta / out_degree along each out-edge; a receiver's new delta is (1 - reset) times
     its total, added to its rank. Repeated edges are folded into one weighted edge first,
     and the state carries whether a vertex has out-edges, so the convergence test is a
-    scan of the checkpointed state.
+    scan of the checkpointed state. The weighted edges are written once as a table
+    bucketed by source, so no round moves the edge table; only the senders (one row per
+    vertex) and the messages are shuffled.
     """
     out_deg = g.edges.groupBy("src").agg(F.count("*").alias("deg"))
-    weighted = cut_lineage(
+    weighted = _bucketed_table(
         g.edges.groupBy("src", "dst")
         .agg(F.count("*").alias("mult"))
         .join(out_deg, on="src")
-        .select("src", "dst", (F.col("mult") / F.col("deg")).alias("w"))
+        .select("src", "dst", (F.col("mult") / F.col("deg")).alias("w")),
+        "src",
+        "pagerank_edges",
     )
     has_out = out_deg.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
     state = cut_lineage(
