@@ -13,11 +13,11 @@ from tessera.plans import market as plans
 from tessera.streaming import market as ops
 from tessera.streaming import runner
 
-T0 = datetime(2024, 11, 1, tzinfo=timezone.utc)
+START = datetime(2024, 11, 1, tzinfo=timezone.utc)
 
 
 def _tick(seconds: float, product: str = "AAA-USD", side: str = "buy", trade_id: int = 1) -> dict:
-    stamp = (T0 + timedelta(seconds=seconds)).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
+    stamp = (START + timedelta(seconds=seconds)).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
     return {"product_id": product, "price": float(seconds), "time": stamp, "side": side, "trade_id": trade_id}
 
 
@@ -31,7 +31,7 @@ def _land(folder, batches: list[list[dict]], start: int = 0) -> None:
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
 
 
-# Arrivals per micro-batch, in seconds after T0 (price = seconds), and the windows each
+# Arrivals per micro-batch, in seconds after START (price = seconds), and the windows each
 # batch updates as (window start, mean). The sixth row arrives after the watermark passed.
 LATE_TRACE = [
     ([0, 14, 7], {-5: 0, 0: 3.5, 5: 10.5, 10: 14}),
@@ -52,7 +52,7 @@ def test_watermarked_average_late_data_trace(spark, tmp_path):
     rows = spark.read.parquet(sink).collect()
     by_batch: dict[int, dict[int, float]] = {}
     for r in rows:
-        start = int((r.window_start.replace(tzinfo=timezone.utc) - T0).total_seconds())
+        start = int((r.window_start.replace(tzinfo=timezone.utc) - START).total_seconds())
         by_batch.setdefault(r._batch, {})[start] = r.avg_price
     emitted = [by_batch[b] for b in sorted(by_batch) if by_batch[b]]
     expected = [want for _, want in LATE_TRACE if want]
@@ -105,7 +105,7 @@ MESSAGES = [
 
 
 def _messages(spark):
-    rows = [(0, i, T0 + timedelta(seconds=i), v) for i, v in enumerate(MESSAGES)]
+    rows = [(0, i, START + timedelta(seconds=i), v) for i, v in enumerate(MESSAGES)]
     return spark.createDataFrame(rows, "topic_partition int, msg_offset bigint, ingest_time timestamp, value string")
 
 
@@ -145,7 +145,7 @@ def test_encode_then_decode_gives_back_the_books(spark):
     ],
 )
 def test_indicator_goldens(spark, prices, rsi, median, gain, loss):
-    rows = [(0, i, T0, "KRX/USD", T0 + timedelta(seconds=i), None, None, float(p)) for i, p in enumerate(prices)]
+    rows = [(0, i, START, "KRX/USD", START + timedelta(seconds=i), None, None, float(p)) for i, p in enumerate(prices)]
     quotes = spark.createDataFrame(rows, plans.QUOTE_SCHEMA)
     got = ops.window_indicators(quotes).collect()
     assert len(got) == 1
