@@ -194,30 +194,46 @@ def log_geolocate(lines: DataFrame, geo: DataFrame) -> DataFrame:
     )
 
 
+# Separator for packing the nine captured fields of a well-formed line into one string.
+_FIELD_SEP = "\u0001"
+
+
 def log_parse_requests(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw lines into typed requests and a quarantine of malformed raw lines.
 
-    Returns ``(parsed, quarantine)``; each input line lands in exactly one of them.
+    Returns ``(parsed, quarantine)``; each input line lands in exactly one of them. A line
+    is matched twice: once to test its shape, once by a replace that packs its nine fields
+    into one separated string, which is then split. A line whose text holds the separator
+    itself falls back to extracting each field on its own.
     """
-    def m(i: int) -> Column:
-        return F.regexp_extract("value", COMBINED_ENTRY, i)
-
-    candidates = lines.select(
-        "value",
-        F.col("value").rlike(COMBINED_ENTRY).alias("_shape"),
-        m(1).alias("client_ip"),
-        F.try_to_timestamp(m(2), F.lit(COMBINED_TIME_FORMAT)).alias("ts"),
-        m(3).alias("method"),
-        m(4).alias("path"),
-        m(5).alias("protocol"),
-        m(6).try_cast("int").alias("status"),
-        m(7).alias("_bytes"),
-        m(8).alias("_referrer"),
-        m(9).alias("user_agent"),
+    packed = F.split(
+        F.regexp_replace("value", COMBINED_ENTRY, _FIELD_SEP.join(f"${i}" for i in range(1, 10))),
+        _FIELD_SEP,
+    )
+    fields = lines.select("value", F.col("value").rlike(COMBINED_ENTRY).alias("_shape"), packed.alias("_p"))
+
+    def field(i: int) -> Column:
+        return F.when(F.size("_p") == 9, F.element_at("_p", i)).otherwise(
+            F.regexp_extract("value", COMBINED_ENTRY, i)
+        )
+
+    # The one-row inline is a barrier: filters on the parsed fields stay above it instead of
+    # being pushed below and re-running the packing match once per field they read.
+    record = F.struct(
+        F.col("value").alias("value"),
+        field(1).alias("client_ip"),
+        F.try_to_timestamp(field(2), F.lit(COMBINED_TIME_FORMAT)).alias("ts"),
+        field(3).alias("method"),
+        field(4).alias("path"),
+        field(5).alias("protocol"),
+        field(6).try_cast("int").alias("status"),
+        field(7).alias("_bytes"),
+        field(8).alias("_referrer"),
+        field(9).alias("user_agent"),
     )
+    candidates = fields.where(F.col("_shape")).select(F.inline(F.array(record)))
     ok = (
-        F.coalesce(F.col("_shape"), F.lit(False))
-        & F.col("ts").isNotNull()
+        F.col("ts").isNotNull()
         & F.col("status").isNotNull()
         & ((F.col("_bytes") == "-") | F.col("_bytes").try_cast("bigint").isNotNull())
     )
@@ -233,7 +249,9 @@ def log_parse_requests(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(F.col("_referrer") != "-", F.col("_referrer")).alias("referrer"),
         "user_agent",
     )
-    quarantine = flagged.where(~F.col("_ok")).select(F.col("value").alias("raw_line"))
+    misshapen = fields.where(~F.coalesce(F.col("_shape"), F.lit(False))).select("value")
+    unparsable = flagged.where(~F.col("_ok")).select("value")
+    quarantine = misshapen.unionByName(unparsable).select(F.col("value").alias("raw_line"))
     return parsed, quarantine
 
 
