@@ -37,22 +37,25 @@ def orderbook_decode(messages: DataFrame, col: str = "value") -> DataFrame:
     ``col``. A message is valid when it holds a string symbol and an ISO-8601 timestamp
     with an offset; a missing side is an empty array and a missing ``reset`` is false.
     Invalid messages keep their row with ``is_valid`` false and null fields."""
-    inner = F.get_json_object(F.col(col), "$")
-    book = F.from_json(inner, WIRE_SCHEMA)
-    stamp = book["timestamp"]
-    ts = F.when(stamp.rlike(ISO_INSTANT), stamp.try_cast("timestamp"))
-    valid = F.coalesce(book["symbol"].isNotNull() & ts.isNotNull(), F.lit(False))
     others = [c for c in messages.columns if c != col]
-    decoded = messages.select(*others, book.alias("_book"), ts.alias("_ts"), valid.alias("is_valid"))
+    book = F.from_json(F.get_json_object(F.col(col), "$"), WIRE_SCHEMA)
+    # The one-row inline materialises the parsed book, so the fields, the validity test
+    # and later filters read it instead of parsing the message text again each.
+    parsed = messages.select(*others, F.inline(F.array(F.struct(book.alias("_book")))))
+    stamp = F.col("_book.timestamp")
+    ts = F.when(stamp.rlike(ISO_INSTANT), stamp.try_cast("timestamp"))
+    stamped = parsed.select(*others, "_book", F.inline(F.array(F.struct(ts.alias("_ts")))))
     b = F.col("_book")
-    ok = F.col("is_valid")
-    return decoded.select(
+    ok = F.coalesce(b["symbol"].isNotNull() & F.col("_ts").isNotNull(), F.lit(False))
+    valid = stamped.select(*others, "_book", "_ts", ok.alias("is_valid"))
+    v = F.col("is_valid")
+    return valid.select(
         *others,
-        F.when(ok, b["symbol"]).alias("symbol"),
-        F.when(ok, F.col("_ts")).alias("ts"),
-        F.when(ok, F.coalesce(b["bids"], _empty_levels())).alias("bids"),
-        F.when(ok, F.coalesce(b["asks"], _empty_levels())).alias("asks"),
-        F.when(ok, F.coalesce(b["reset"], F.lit(False))).alias("reset"),
+        F.when(v, b["symbol"]).alias("symbol"),
+        F.when(v, F.col("_ts")).alias("ts"),
+        F.when(v, F.coalesce(b["bids"], _empty_levels())).alias("bids"),
+        F.when(v, F.coalesce(b["asks"], _empty_levels())).alias("asks"),
+        F.when(v, F.coalesce(b["reset"], F.lit(False))).alias("reset"),
         "is_valid",
     )
 
