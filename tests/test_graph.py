@@ -4,7 +4,6 @@ import hashlib
 import math
 from collections import defaultdict
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
