@@ -97,9 +97,14 @@ def windowed_quotes_stream(
     topic_path: str,
     work_dir: str,
     build: Callable[[DataFrame], DataFrame],
+    flush: bool = True,
 ) -> DataFrame:
     """Run ``build`` over the quote stream in append mode, each window emitted once after
-    it closes, then flush the windows still open at the end of the input."""
+    it closes, and return everything emitted so far.
+
+    With ``flush`` the input is taken as complete: the windows still open are emitted too,
+    and the stream cannot take later data. Pass ``flush=False`` to stop and resume later
+    from the same ``work_dir`` without losing or repeating windows."""
     configure(spark)
     control = f"{work_dir}/control"
     messages = runner.stream_topic_source(spark, "json", path=topic_path)
@@ -110,8 +115,9 @@ def windowed_quotes_stream(
     windows = build(quotes)
     sink, checkpoint = f"{work_dir}/out", f"{work_dir}/checkpoint"
     runner.run_append(windows, sink, checkpoint)
-    runner.end_of_input_marker(spark, control, QUOTE_SCHEMA, "ts")
-    runner.run_append(windows, sink, checkpoint)
+    if flush:
+        runner.end_of_input_marker(spark, control, QUOTE_SCHEMA, "ts")
+        runner.run_append(windows, sink, checkpoint)
     return spark.read.parquet(sink)
 
 

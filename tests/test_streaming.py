@@ -163,3 +163,20 @@ def test_decode_and_quotes_match_sql(spark, request, which):
     tables = request.getfixturevalue(which)
     assert_same(plans.orderbook_decode(spark, tables), plans.ORDERBOOK_DECODE_SQL, tables)
     assert_same(plans.quotes(spark, tables), plans.QUOTES_SQL, tables)
+
+
+def test_windows_resume_then_flush_equal_batch(spark, sf001, tmp_path):
+    messages = spark.read.parquet(os.path.join(sf001, "orderbook_messages.parquet"))
+    cut = messages.selectExpr("percentile_approx(unix_micros(ingest_time), 0.5)").first()[0]
+    topic = str(tmp_path / "topic")
+    early = messages.where(F.expr(f"unix_micros(ingest_time) <= {cut}"))
+    late = messages.where(F.expr(f"unix_micros(ingest_time) > {cut}"))
+    early.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(f"{topic}/part-1")
+    work = str(tmp_path / "work")
+    first = plans.windowed_quotes_stream(spark, f"{topic}/*", work, ops.stream_tumbling_windows, flush=False)
+    emitted_first = first.count()
+    late.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(f"{topic}/part-2")
+    final = plans.windowed_quotes_stream(spark, f"{topic}/*", work, ops.stream_tumbling_windows, flush=True)
+    batch = ops.stream_tumbling_windows(plans.quotes(spark, sf001))
+    assert 0 < emitted_first < final.count()
+    assert sorted(map(str, final.select(*batch.columns).collect())) == sorted(map(str, batch.collect()))
