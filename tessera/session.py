@@ -22,14 +22,18 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises when none is configured."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The session's shared checkpoint folder, registered with the SparkContext.
+
+    ``spark.checkpoint.dir`` (or a folder already set on the context) wins. Only when none
+    is set does the job use ``_checkpoints`` below the warehouse folder, which a cluster
+    keeps on shared storage.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -49,4 +53,5 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     Used inside iterative graph loops so that each round's plan stays short and a lost
     executor does not force a recomputation from the first round.
     """
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
