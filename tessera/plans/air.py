@@ -45,7 +45,7 @@ def cities_below_peak_from_archive(
     ``locationid=/year=/month=`` folders and the JSON array catalogue. The enriched scan
     is cached so that the peak and the means read it once."""
     configure(spark)
-    readings = scan_csv_archive(spark, archive_root, "locationid=*/year=*/month=*")
+    readings = scan_csv_archive(spark, archive_root)
     catalog = air.air_sensor_catalog(scan_json_array(spark, catalogue_path))
     enriched = cache_table(air.air_enrich(readings, catalog))
     return air.air_cities_below_peak(enriched, country, city_like, parameter)

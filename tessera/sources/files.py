@@ -106,19 +106,19 @@ def scan_csv_strings(
 def scan_csv_archive(
     spark: SparkSession,
     root: str,
-    glob: str,
+    glob: str | None = None,
     schema: T.StructType = READING_ARCHIVE_SCHEMA,
 ) -> DataFrame:
-    """Compressed CSV files with a header under ``key=value`` folders picked by ``glob``.
+    """Compressed CSV files with a header under ``key=value`` folders.
 
-    ``basePath`` keeps the folder values (for example ``locationid``, ``year``, ``month``)
-    as typed columns, so filters on them prune whole folders before any file is opened.
+    The folder values (for example ``locationid``, ``year``, ``month``) become typed
+    columns. Without ``glob`` the whole archive is read and partition discovery lists it
+    from the root; with ``glob`` (say ``locationid=*/year=2024/month=11``) only the
+    matching folders are listed and opened.
     """
-    return (
-        spark.read.option("basePath", root)
-        .schema(schema)
-        .csv(f"{root.rstrip('/')}/{glob}", header=True, multiLine=False, **_CSV_QUOTING)
-    )
+    reader = spark.read.option("basePath", root).schema(schema)
+    path = root if glob is None else f"{root.rstrip('/')}/{glob}"
+    return reader.csv(path, header=True, multiLine=False, **_CSV_QUOTING)
 
 
 def scan_json_array(
