@@ -155,13 +155,13 @@ def latest_complete(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def rows_dropped_as_late(query: StreamingQuery) -> int:
-    """Rows the stateful operators dropped behind the watermark, over the recent progress."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            total += int(value or 0)
-    return total
+    """Rows the stateful operators dropped behind the watermark, summed over the progress
+    reports the query keeps (``spark.sql.streaming.numRecentProgressUpdates``)."""
+    return sum(
+        int(op.numRowsDroppedByWatermark or 0)
+        for progress in query.recentProgress
+        for op in progress.stateOperators
+    )
 
 
 def end_of_input_marker(spark: SparkSession, control_dir: str, schema: T.StructType, time_col: str) -> None:
