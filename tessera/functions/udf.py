@@ -55,16 +55,17 @@ def udf_window_process(
     key: str,
     time_col: str,
     size: str,
-    fn: Callable[[pd.DataFrame], pd.DataFrame],
+    fn: Callable[[pd.DataFrame], pd.DataFrame | tuple | None],
     schema: T.StructType | str,
     windows_per_call: int = 60,
 ) -> DataFrame:
     """``fn`` applied to all rows of each (key, tumbling window), emitting zero or one row.
 
     The rows reach ``fn`` as one pandas frame with ``window_start`` and ``window_end``
-    columns added; ``fn`` returns a frame of zero or one row in ``schema``. Groups of
-    ``windows_per_call`` consecutive windows of a key travel to Python together, which
-    bounds each group by time while sparing a worker call per small window.
+    columns added; ``fn`` returns ``None`` or one row (a tuple in ``schema`` order, or a
+    frame of zero or one row). Groups of ``windows_per_call`` consecutive windows of a key
+    travel to Python together, which bounds each group by time while sparing a worker
+    call per small window.
     """
     out_schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
     names = [f.name for f in out_schema.fields]
@@ -78,10 +79,15 @@ def udf_window_process(
 
     def per_group(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop(columns=["_span_group"])
-        outs = [fn(window) for _, window in rows.groupby("window_start", sort=True)]
-        outs = [o for o in outs if len(o)]
-        if not outs:
-            return pd.DataFrame(columns=names)
-        return pd.concat(outs, ignore_index=True)[names]
+        records = []
+        for _, window in rows.groupby("window_start", sort=True):
+            out = fn(window)
+            if out is None:
+                continue
+            if isinstance(out, pd.DataFrame):
+                records.extend(out[names].itertuples(index=False, name=None))
+            else:
+                records.append(tuple(out))
+        return pd.DataFrame.from_records(records, columns=names)
 
     return grouped.groupBy(key, "_span_group").applyInPandas(per_group, out_schema)

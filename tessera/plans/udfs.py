@@ -44,19 +44,16 @@ def urls_of_line(row: dict):
 VWAP_SCHEMA = "product_id string, window_start timestamp, window_end timestamp, trades long, vwap double"
 
 
-def window_vwap(trades: pd.DataFrame) -> pd.DataFrame:
+def window_vwap(trades: pd.DataFrame) -> tuple | None:
     """Caller-side window function: VWAP of a window's trades, no row below two trades."""
     if len(trades) < 2:
-        return pd.DataFrame(columns=["product_id", "window_start", "window_end", "trades", "vwap"])
-    volume = trades["last_size"].sum()
-    vwap = float((trades["price"] * trades["last_size"]).sum() / volume) if volume else None
-    return pd.DataFrame({
-        "product_id": [trades["product_id"].iloc[0]],
-        "window_start": [trades["window_start"].iloc[0]],
-        "window_end": [trades["window_end"].iloc[0]],
-        "trades": [len(trades)],
-        "vwap": [vwap],
-    })
+        return None
+    price = trades["price"].to_numpy()
+    size = trades["last_size"].to_numpy()
+    volume = size.sum()
+    vwap = float((price * size).sum() / volume) if volume else None
+    first = trades.iloc[0]
+    return (first["product_id"], first["window_start"], first["window_end"], len(trades), vwap)
 
 
 def reading_times(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -144,6 +144,16 @@ def step_indicators(prices: Column, textbook: bool = False) -> dict[str, Column]
     }
 
 
+def exact_median(values: Column) -> Column:
+    """Exact median of a non-empty array: the middle value, or the mean of the two middle
+    values for an even count."""
+    ranked = F.array_sort(values)
+    n = F.size(ranked)
+    low = F.element_at(ranked, F.floor((n + 1) / 2).cast("int"))
+    high = F.element_at(ranked, F.floor(n / 2).cast("int") + 1)
+    return F.when(n % 2 == 1, low).otherwise((low + high) / 2)
+
+
 def window_indicators(
     quotes: DataFrame, size: str = "1 minute", delay: str = "3 hours", textbook: bool = False
 ) -> DataFrame:
@@ -155,15 +165,16 @@ def window_indicators(
     agg = (
         quotes.withWatermark("ts", delay)
         .groupBy(F.window("ts", size), "symbol")
-        .agg(ordered.alias("_q"), F.median("price").alias("median_price"))
+        .agg(ordered.alias("_q"))
     )
-    ind = step_indicators(F.transform("_q", lambda q: q["price"]), textbook)
+    prices = F.transform("_q", lambda q: q["price"])
+    ind = step_indicators(prices, textbook)
     return agg.select(
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
         "symbol",
         ind["rsi"].alias("rsi"),
-        F.col("median_price"),
+        exact_median(prices).alias("median_price"),
         ind["max_gain"].alias("max_gain"),
         ind["max_loss"].alias("max_loss"),
     )
