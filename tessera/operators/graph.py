@@ -194,8 +194,9 @@ def graph_is_connected(g: Graph, scopes: dict[str, Column | None]) -> DataFrame:
     )
 
 
-def _bucketed_table(df: DataFrame, key: str, name: str) -> DataFrame:
-    """Write ``df`` once as a table bucketed on ``key`` in the shared checkpoint folder.
+def _bucketed_table(df: DataFrame, key: str, name: str) -> tuple[DataFrame, str]:
+    """Write ``df`` once as an external table bucketed on ``key`` in the shared checkpoint
+    folder; returns the table and its catalog name.
 
     Joins on ``key`` against it then read each bucket in place: the table is never
     shuffled again, however many rounds join it."""
@@ -210,7 +211,7 @@ def _bucketed_table(df: DataFrame, key: str, name: str) -> DataFrame:
         .option("path", path)
         .saveAsTable(table)
     )
-    return spark.table(table)
+    return spark.table(table), table
 
 
 def graph_pagerank(
@@ -228,7 +229,7 @@ def graph_pagerank(
     vertex) and the messages are shuffled.
     """
     out_deg = g.edges.groupBy("src").agg(F.count("*").alias("deg"))
-    weighted = _bucketed_table(
+    weighted, weighted_table = _bucketed_table(
         g.edges.groupBy("src", "dst")
         .agg(F.count("*").alias("mult"))
         .join(out_deg, on="src")
@@ -269,6 +270,9 @@ def graph_pagerank(
             )
         )
         rounds += 1
+    # The final ranks come from the checkpointed state alone, so the edge table's catalog
+    # entry can go; the table is external, so its files stay with the checkpoints.
+    g.spark.sql(f"DROP TABLE IF EXISTS {weighted_table}")
     factor = state.agg((F.count("*") / F.sum("rank")).alias("factor")).scalar()
     return state.select("id", (F.col("rank") * factor).alias("pagerank"))
 

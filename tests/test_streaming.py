@@ -180,3 +180,19 @@ def test_windows_resume_then_flush_equal_batch(spark, sf001, tmp_path):
     batch = ops.stream_tumbling_windows(plans.quotes(spark, sf001))
     assert 0 < emitted_first < final.count()
     assert sorted(map(str, final.select(*batch.columns).collect())) == sorted(map(str, batch.collect()))
+
+
+def test_join_within_keeps_pairs_inside_the_interval(spark):
+    ticks = spark.createDataFrame(
+        [(7, "AAA-USD", "buy", 1.0, START), (8, "AAA-USD", "buy", 2.0, START)],
+        "trade_id bigint, product_id string, side string, price double, time timestamp",
+    )
+    beats = spark.createDataFrame(
+        [(7, "AAA-USD", START + timedelta(seconds=30)), (7, "AAA-USD", START + timedelta(minutes=5)),
+         (8, "BBB-USD", START - timedelta(seconds=59))],
+        "last_trade_id bigint, product_id string, ingest_time timestamp",
+    )
+    got = ops.stream_trade_heartbeat_join(ticks, beats, within="1 minute", beat_time="ingest_time").collect()
+    assert sorted((r.trade_id, r.heartbeat_product_id) for r in got) == [(7, "AAA-USD"), (8, "BBB-USD")]
+    unbounded = ops.stream_trade_heartbeat_join(ticks, beats.withColumnRenamed("ingest_time", "time")).collect()
+    assert len(unbounded) == 3
