@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.text import cast_number, iso_to_hour, parse_whole_number
+from tessera.functions.text import cast_number, iso_to_hour, iso_to_timestamp, parse_whole_number
 
 
 def air_sensor_catalog(locations: DataFrame) -> DataFrame:
@@ -148,3 +148,28 @@ def air_parameter_stats(enriched: DataFrame) -> DataFrame:
         F.max("value").alias("max_value"),
         F.avg("value").alias("mean_value"),
     )
+
+
+def air_misfiled_readings(readings: DataFrame) -> DataFrame:
+    """Readings whose folder (year, month) differs from the UTC month of their own
+    timestamp, counted per folder month and reading month.
+
+    The archive is foldered by arrival, so late readings land in a later folder; this is
+    the table that says which folders hold whose readings. Readings whose timestamp does
+    not parse are left out.
+    """
+    stamped = readings.select(
+        "year", "month", iso_to_timestamp("datetime").alias("_ts")
+    ).where(F.col("_ts").isNotNull())
+    dated = stamped.select(
+        F.col("year").alias("folder_year"),
+        F.col("month").alias("folder_month"),
+        F.year("_ts").alias("reading_year"),
+        F.month("_ts").alias("reading_month"),
+    )
+    misfiled = dated.where(
+        (F.col("folder_year") != F.col("reading_year")) | (F.col("folder_month") != F.col("reading_month"))
+    )
+    return misfiled.groupBy("folder_year", "folder_month", "reading_year", "reading_month").agg(
+        F.count("*").alias("readings")
+    )

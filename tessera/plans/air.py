@@ -62,6 +62,11 @@ def locations_from_json(spark: SparkSession, catalogue_path: str) -> DataFrame:
     return scan_json_array(spark, catalogue_path)
 
 
+def misfiled_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    return air.air_misfiled_readings(read_table(spark, tables_dir, "readings"))
+
+
 def hourly_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
     return air.air_hourly_peak(enriched_readings(spark, tables_dir))
 
@@ -144,3 +149,19 @@ SELECT city, parameter, count(*) AS readings, min(value) AS min_value,
 FROM e WHERE city IS NOT NULL AND value IS NOT NULL
 GROUP BY city, parameter
 """
+
+MISFILED_READINGS_SQL = r"""
+WITH t AS (
+  SELECT year, month,
+    CASE WHEN regexp_full_match(datetime,
+      '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})')
+      THEN TRY_CAST(datetime AS TIMESTAMPTZ) END AS ts
+  FROM readings
+)
+SELECT year AS folder_year, month AS folder_month,
+       CAST(year(ts) AS INTEGER) AS reading_year, CAST(month(ts) AS INTEGER) AS reading_month,
+       count(*) AS readings
+FROM t
+WHERE ts IS NOT NULL AND (year <> year(ts) OR month <> month(ts))
+GROUP BY 1, 2, 3, 4
+"""

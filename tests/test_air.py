@@ -14,6 +14,7 @@ ORACLE_CASES = [
     (air.hourly_peak, air.HOURLY_PEAK_SQL, False),
     (air.city_ranking, air.CITY_RANKING_SQL, False),
     (air.parameter_stats, air.PARAMETER_STATS_SQL, False),
+    (air.misfiled_readings, air.MISFILED_READINGS_SQL, False),
 ]
 
 
