@@ -16,6 +16,8 @@ from tessera.functions.text import parse_lat_lon, percent_of, regex_find_all, st
 OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 # The client: a dotted quad at the very start of the line, followed by a space.
 CLIENT_PATTERN = rf"^((?:{OCTET}\.){{3}}{OCTET}) "
+# Any dotted quad anywhere in a line (addresses, but also four-part version numbers).
+ANY_QUAD_PATTERN = rf"(?:{OCTET}\.){{3}}{OCTET}"
 
 # A URL starts at every 'http://' or 'https://'; its host runs to the first '/', ':',
 # '?', '#', whitespace or double quote.
@@ -131,12 +133,30 @@ def log_heavy_clients(lines: DataFrame, limit: int = 100) -> DataFrame:
     return client_requests(lines).where(F.col("requests") > limit)
 
 
-def log_bot_share_by_volume(lines: DataFrame, limit: int = 100) -> DataFrame:
+def log_bot_share_by_volume(lines: DataFrame, limit: int = 100, anywhere: bool = False) -> DataFrame:
     """Share of lines sent by clients with more than ``limit`` lines.
 
     Lines are counted per client (null for lines without one) with map-side partial
     counts, then one small aggregate over the per-client counts gives all figures.
+
+    ``anywhere=True`` counts every dotted quad found anywhere in a line instead of the
+    leading client, and divides those matches by the number of lines, so version numbers
+    count as addresses and the share can pass 100.
     """
+    if anywhere:
+        total = lines.agg(F.count("*").alias("total_lines"))
+        quads = lines.select(F.explode(regex_find_all("value", ANY_QUAD_PATTERN, 0)).alias("ip"))
+        per_quad = quads.groupBy("ip").agg(F.count("*").alias("n")).where(F.col("n") > limit)
+        heavy = per_quad.agg(
+            F.count("*").alias("heavy_clients"),
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("heavy_lines"),
+        )
+        return heavy.select(
+            "heavy_clients", "heavy_lines", total.scalar().alias("total_lines"),
+        ).select(
+            "heavy_clients", "heavy_lines", "total_lines",
+            percent_of("heavy_lines", "total_lines").alias("share_pct"),
+        )
     per_client = lines.groupBy(client_ip("value").alias("ip")).agg(F.count("*").alias("n"))
     heavy = F.col("ip").isNotNull() & (F.col("n") > limit)
     totals = per_client.agg(

@@ -99,3 +99,12 @@ def test_parse_job_writes_both_outputs(spark, tmp_path):
     parsed = plans.parse_requests_job(spark, str(log), out)
     assert parsed.count() == 4
     assert plans.quarantined_lines(spark, out).count() == 3
+
+
+def test_volume_share_anywhere_counts_every_quad(spark):
+    row = ops.log_bot_share_by_volume(_log(spark), limit=1, anywhere=True).first()
+    # 10.0.0.1 leads two lines; no other quad appears more than once.
+    assert (row.heavy_clients, row.heavy_lines, row.total_lines) == (1, 2, len(LINES))
+    many = spark.createDataFrame([("1.2.3.4 x 1.2.3.4 y 1.2.3.4",)] * 2, "value string")
+    row = ops.log_bot_share_by_volume(many, limit=1, anywhere=True).first()
+    assert (row.heavy_lines, row.total_lines, row.share_pct) == (6, 2, 300.0)
