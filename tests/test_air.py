@@ -113,3 +113,16 @@ def test_city_ranking_keeps_ties(spark):
 def test_city_ranking_limits_before_the_shuffle(spark, sf001):
     plan = air.city_ranking(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_hourly_peak_pooled_over_matching_cities(spark):
+    enriched = spark.createDataFrame(
+        [
+            ("2024-11-01T09:10:00Z", "pm10", 5.0, "Berlin"),
+            ("2024-11-01T09:20:00Z", "pm10", 9.0, "Bernstadt"),
+            ("2024-11-01T09:30:00Z", "pm10", 99.0, "Oberwald"),
+        ],
+        "datetime string, parameter string, value double, city string",
+    )
+    got = ops.air_hourly_peak(enriched, city_like="Ber", by_city=False).collect()
+    assert [(r.city, r.max_value) for r in got] == [("Ber", 9.0)]

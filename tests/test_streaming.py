@@ -196,3 +196,10 @@ def test_join_within_keeps_pairs_inside_the_interval(spark):
     assert sorted((r.trade_id, r.heartbeat_product_id) for r in got) == [(7, "AAA-USD"), (8, "BBB-USD")]
     unbounded = ops.stream_trade_heartbeat_join(ticks, beats.withColumnRenamed("ingest_time", "time")).collect()
     assert len(unbounded) == 3
+
+
+def test_textbook_rsi_is_100_without_losses(spark):
+    rows = [(0, i, START, "KRX/USD", START + timedelta(seconds=i), None, None, p) for i, p in enumerate([1.0, 2.0, 4.0])]
+    quotes = spark.createDataFrame(rows, plans.QUOTE_SCHEMA)
+    assert ops.window_indicators(quotes).first().rsi == 0.0
+    assert ops.window_indicators(quotes, textbook=True).first().rsi == 100.0

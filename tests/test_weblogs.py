@@ -108,3 +108,18 @@ def test_volume_share_anywhere_counts_every_quad(spark):
     many = spark.createDataFrame([("1.2.3.4 x 1.2.3.4 y 1.2.3.4",)] * 2, "value string")
     row = ops.log_bot_share_by_volume(many, limit=1, anywhere=True).first()
     assert (row.heavy_lines, row.total_lines, row.share_pct) == (6, 2, 300.0)
+
+
+def test_status_by_hour_takes_any_method_and_skips_malformed(spark):
+    # Made-up lines: an unusual method, a binary request, and two broken lines.
+    lines = spark.createDataFrame(
+        [
+            ('1.1.1.1 - - [05/Nov/2024:07:01:02 +0100] "PROPFIND / HTTP/1.1" 207 1 "-" "a"',),
+            ('1.1.1.1 - - [05/Dec/2024:07:59:59 -0500] "\\x16\\x03" 400 1 "-" "-"',),
+            ('1.1.1.1 - - [xx/Nov/2024:07:01:02 +0100] "GET / HTTP/1.1" 200 1 "-" "a"',),
+            ('1.1.1.1 - - [05/Nov/2024:07:01:02 +0100] "GET / HTTP/1.1',),
+        ],
+        "value string",
+    )
+    got = sorted(tuple(r) for r in ops.log_status_by_hour(lines).collect())
+    assert got == [(5, 7, 207, 1), (5, 7, 400, 1)]
