@@ -252,16 +252,33 @@ def graph_pagerank(
     while state.where(sends).limit(1).count() > 0:
         if max_iter is not None and rounds >= max_iter:
             break
-        received = (
+        # Messages and the current state meet in one grouped aggregate per vertex: one
+        # exchange per round instead of one for the message sums and one for the join.
+        messages = (
             state.where(sends).select(F.col("id").alias("src"), "delta")
             .join(weighted, on="src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum(F.col("delta") * F.col("w")).alias("msg"))
+            .select(F.col("dst").alias("id"), (F.col("delta") * F.col("w")).alias("m"))
+        )
+        empty = F.lit(None)
+        rows = state.select("id", "rank", "delta", "has_out", empty.cast("double").alias("m")).unionByName(
+            messages.select(
+                "id",
+                empty.cast("double").alias("rank"),
+                empty.cast("double").alias("delta"),
+                empty.cast("boolean").alias("has_out"),
+                "m",
+            )
+        )
+        merged = rows.groupBy("id").agg(
+            F.max("rank").alias("rank"),
+            F.max("delta").alias("delta"),
+            F.max("has_out").alias("has_out"),
+            F.sum("m").alias("msg"),
         )
         got = F.col("msg").isNotNull()
         new_delta = F.lit(1.0 - reset) * F.col("msg")
         state = cut_lineage(
-            state.join(received, on="id", how="left").select(
+            merged.select(
                 "id",
                 F.when(got, F.col("rank") + new_delta).otherwise(F.col("rank")).alias("rank"),
                 F.when(got, new_delta).otherwise(F.col("delta")).alias("delta"),
