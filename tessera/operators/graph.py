@@ -108,11 +108,11 @@ def _large_star(pairs: DataFrame) -> DataFrame:
     )
     least_of = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     larger = both.where(F.col("v") > F.col("u"))
+    # Repeated pairs are harmless here: the small star that always follows removes them.
     return (
         larger.join(least_of, on="u")
         .select(F.col("v").alias("hi"), F.col("m").alias("lo"))
         .where(F.col("hi") != F.col("lo"))
-        .distinct()
     )
 
 
@@ -135,7 +135,7 @@ def component_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         pairs = cut_lineage(_small_star(_large_star(pairs)))
         # A forest of stars: no vertex is both a leaf (hi) and a centre (lo).
         unfinished = pairs.join(
-            pairs.select(F.col("hi").alias("lo")).distinct(), on="lo", how="left_semi"
+            pairs.select(F.col("hi").alias("lo")), on="lo", how="left_semi"
         ).limit(1).count()
         if unfinished == 0:
             break
