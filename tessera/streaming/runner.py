@@ -121,10 +121,22 @@ def run_append(df: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
 
 def run_batches(df: DataFrame, sink: str, checkpoint: str, mode: str) -> StreamingQuery:
     """Run a stream in ``update`` or ``complete`` mode until the available input is done,
-    writing each micro-batch's output to ``sink/_batch=<id>``."""
+    writing each micro-batch's output to ``sink/_batch=<id>``.
+
+    In complete mode every batch holds the whole result, so once a batch is written the
+    folder of the batch before it, if this run wrote it, is removed: the sink holds one
+    result, not one per batch."""
+    spark = df.sparkSession
+    written: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink}/_batch={batch_id}")
+        if mode == "complete":
+            for old in [b for b in written if b < batch_id]:
+                _remove_own_folder(spark, f"{sink}/_batch={old}")
+                written.remove(old)
+        if batch_id not in written:
+            written.append(batch_id)
 
     query = (
         df.writeStream.foreachBatch(write)
@@ -137,6 +149,13 @@ def run_batches(df: DataFrame, sink: str, checkpoint: str, mode: str) -> Streami
     return query
 
 
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run wrote itself, on whatever file system holds it."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def latest_updates(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
     """Final result of an update-mode run: each key's row from the last batch that touched it."""
     rows = spark.read.parquet(sink)

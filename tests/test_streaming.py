@@ -203,3 +203,16 @@ def test_textbook_rsi_is_100_without_losses(spark):
     quotes = spark.createDataFrame(rows, plans.QUOTE_SCHEMA)
     assert ops.window_indicators(quotes).first().rsi == 0.0
     assert ops.window_indicators(quotes, textbook=True).first().rsi == 100.0
+
+
+def test_complete_mode_sink_keeps_one_result(spark, tmp_path):
+    ticks = tmp_path / "ticks"
+    _land(str(ticks), [[_tick(s, trade_id=i)] for i, s in enumerate([10, 70, 130, 190])])
+    source = runner.stream_channel_source(spark, str(ticks), "ticker", max_files_per_trigger=1)
+    sink = str(tmp_path / "out")
+    runner.run_batches(ops.stream_sliding_avg(source), sink, str(tmp_path / "ckpt"), "complete")
+    folders = sorted(p for p in os.listdir(sink) if p.startswith("_batch="))
+    assert len(folders) == 1
+    final = runner.latest_complete(spark, sink).collect()
+    batch = ops.stream_sliding_avg(spark.read.schema(runner.TICKER_SCHEMA).json(str(ticks))).collect()
+    assert sorted(tuple(r) for r in final) == sorted(tuple(r) for r in batch)
