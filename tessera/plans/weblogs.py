@@ -71,6 +71,15 @@ def parse_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed
 
 
+def parse_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw text of every line of the ``access_log`` table that the request parser rejects:
+    lines of another shape, empty or null lines, and lines whose time, status or byte
+    count does not parse. Kept so that malformed input is counted and inspected instead
+    of vanishing from the request tables."""
+    _, quarantine = ops.log_parse_requests(_lines(spark, tables_dir))
+    return quarantine
+
+
 def parse_requests_job(spark: SparkSession, log_path: str, out_dir: str) -> DataFrame:
     """Read a text log, write its typed requests and its quarantined raw lines, and return
     the written requests.
@@ -220,6 +229,22 @@ SELECT client_ip, ts, method, path, protocol, status, bytes, referrer, user_agen
 WHERE ts IS NOT NULL AND status IS NOT NULL AND (raw_bytes = '-' OR bytes IS NOT NULL)
 """
 
+PARSE_QUARANTINE_SQL = rf"""
+WITH m AS (
+  SELECT value, regexp_full_match(value, '{ops.COMBINED_ENTRY}') AS shape,
+         regexp_extract(value, '{ops.COMBINED_ENTRY}',
+         ['client_ip', 'ts', 'method', 'path', 'protocol', 'status', 'bytes', 'referrer', 'user_agent']) AS g
+  FROM access_log
+)
+SELECT value AS raw_line FROM m
+WHERE NOT coalesce(
+  shape
+  AND try_strptime(g.ts, '%d/%b/%Y:%H:%M:%S %z') IS NOT NULL
+  AND TRY_CAST(g.status AS INTEGER) IS NOT NULL
+  AND (g.bytes = '-' OR TRY_CAST(g.bytes AS BIGINT) IS NOT NULL),
+  false)
+"""
+
 STATUS_BY_UTC_HOUR_SQL = f"""
 SELECT date_trunc('hour', ts) AS hour, status, count(*) AS count
 FROM ({PARSE_REQUESTS_SQL}) GROUP BY 1, 2

@@ -19,6 +19,7 @@ ORACLE_CASES = [
     (plans.heavy_clients, plans.HEAVY_CLIENTS_SQL, False),
     (plans.geolocate, plans.GEOLOCATE_SQL, False),
     (plans.parse_requests, plans.PARSE_REQUESTS_SQL, False),
+    (plans.parse_quarantine, plans.PARSE_QUARANTINE_SQL, False),
     (plans.status_by_utc_hour, plans.STATUS_BY_UTC_HOUR_SQL, False),
 ]
 
