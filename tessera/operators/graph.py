@@ -218,6 +218,29 @@ def graph_pagerank(
     g: Graph, reset: float = 0.15, tol: float = 0.01, max_iter: int | None = None
 ) -> DataFrame:
     """PageRank to a tolerance: (id, pagerank), ranks scaled to sum to the vertex count.
+    See :func:`_pagerank_state` for the rounds."""
+    state, _ = _pagerank_state(g, reset, tol, max_iter)
+    factor = state.agg((F.count("*") / F.sum("rank")).alias("factor")).scalar()
+    return state.select("id", (F.col("rank") * factor).alias("pagerank"))
+
+
+def graph_pagerank_rounds(g: Graph, reset: float = 0.15, tol: float = 0.01) -> DataFrame:
+    """How PageRank converges on this graph: one row with the number of rounds in which
+    some vertex still sent, the vertex count, and how many vertices received something in
+    the last round. Rounds grow with the graph's depth rather than its size, so this is
+    the figure to watch when the tolerance or the graph changes."""
+    state, rounds = _pagerank_state(g, reset, tol, None)
+    return state.agg(
+        F.count("*").alias("vertices"),
+        F.sum(F.col("active").cast("long")).alias("reached_last_round"),
+    ).select(F.lit(rounds).cast("long").alias("rounds"), "vertices", "reached_last_round")
+
+
+def _pagerank_state(
+    g: Graph, reset: float, tol: float, max_iter: int | None
+) -> tuple[DataFrame, int]:
+    """Run PageRank rounds to a tolerance; return the checkpointed state
+    (id, rank, delta, active, has_out) and the number of rounds run.
 
     Every vertex starts with rank = delta = ``reset``. Each round, vertices that received
     something last round (all in the first) and whose delta exceeds ``tol`` send
@@ -290,8 +313,7 @@ def graph_pagerank(
     # The final ranks come from the checkpointed state alone, so the edge table's catalog
     # entry can go; the table is external, so its files stay with the checkpoints.
     g.spark.sql(f"DROP TABLE IF EXISTS {weighted_table}")
-    factor = state.agg((F.count("*") / F.sum("rank")).alias("factor")).scalar()
-    return state.select("id", (F.col("rank") * factor).alias("pagerank"))
+    return state, rounds
 
 
 def graph_rank_vs_degree(g: Graph, ranks: DataFrame | None = None) -> DataFrame:

@@ -70,6 +70,10 @@ def graph_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.graph_pagerank(page_graph(spark, tables_dir))
 
 
+def graph_pagerank_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.graph_pagerank_rounds(page_graph(spark, tables_dir))
+
+
 def graph_rank_vs_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.graph_rank_vs_degree(page_graph(spark, tables_dir))
 

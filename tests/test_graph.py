@@ -37,13 +37,14 @@ def _edges_and_vertices(tables):
     return edges, vertices
 
 
-def _pagerank_python(vertices, edges, reset=0.15, tol=0.01):
+def _pagerank_python(vertices, edges, reset=0.15, tol=0.01, with_rounds=False):
     out_deg = defaultdict(int)
     for s, _ in edges:
         out_deg[s] += 1
     rank = {v: reset for v in vertices}
     delta = dict(rank)
     active = set(vertices)
+    rounds = 0
     while True:
         msg = defaultdict(float)
         sent = False
@@ -57,8 +58,10 @@ def _pagerank_python(vertices, edges, reset=0.15, tol=0.01):
             delta[v] = (1 - reset) * m
             rank[v] += delta[v]
         active = set(msg)
+        rounds += 1
     factor = len(vertices) / sum(rank.values())
-    return {v: r * factor for v, r in rank.items()}
+    ranks = {v: r * factor for v, r in rank.items()}
+    return (ranks, rounds, len(active)) if with_rounds else ranks
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
@@ -73,6 +76,15 @@ def test_pagerank_matches_plain_python(spark, request, which):
     assert math.isclose(sum(got.values()), len(vertices), rel_tol=1e-9)
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_pagerank_rounds_match_plain_python(spark, request, which):
+    tables = request.getfixturevalue(which)
+    edges, vertices = _edges_and_vertices(tables)
+    _, rounds, reached = _pagerank_python(vertices, edges, with_rounds=True)
+    got = plans.graph_pagerank_rounds(spark, tables).collect()
+    assert [tuple(r) for r in got] == [(rounds, len(vertices), reached)]
+
+
 def _reach_python(vertices, edges, seeds=3, fraction=0.25, steps=5):
     contacts = defaultdict(set)
     for s, d in edges:
