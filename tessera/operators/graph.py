@@ -133,10 +133,13 @@ def component_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     pairs = cut_lineage(_undirected_pairs(edges))
     for _ in range(max_rounds):
         pairs = cut_lineage(_small_star(_large_star(pairs)))
-        # A forest of stars: no vertex is both a leaf (hi) and a centre (lo).
-        unfinished = pairs.join(
-            pairs.select(F.col("hi").alias("lo")), on="lo", how="left_semi"
-        ).limit(1).count()
+        # A forest of stars: every leaf (hi) has one centre (lo), and no centre is a leaf.
+        leaves = pairs.groupBy("hi").agg(F.count("*").alias("centres"))
+        unfinished = (
+            leaves.join(pairs.select(F.col("lo").alias("hi")).distinct(), on="hi", how="left_semi")
+            .unionByName(leaves.where("centres > 1"))
+            .limit(1).count()
+        )
         if unfinished == 0:
             break
     else:
