@@ -5,10 +5,12 @@ candidates; an odd sketch, in which every sampled hash flips one of 512 bits, te
 the bits in which two sketches differ how far their samples differ, which is precise for
 similar sets and drops most false candidates. Links are confirmed on the full sets.
 
-A band's bucket may hold a third of all documents. So its members are first compared only
-with the smallest of them; what those links leave unconnected is compared across
-components, and where even that would be many pairs the bucket is divided by further
-bands. Two sets of similarity 0.8 share at least one band except once in 20 million cases.
+A band's bucket may hold a large part of all documents. So its members are first compared
+only with the smallest of them. What those links leave in different components is then
+compared by a second bitmap, into which the whole set is folded: two such bitmaps never
+differ in more bits than the sets in elements, so a pair that differs in too many is
+certainly no link and never leaves the join. Very large buckets are divided by further
+bands first. Two sets of similarity 0.8 share a band except once in 20 million cases.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from tessera.session import cut_lineage
 BANDS, BAND_ROWS, SKETCH_BITS = 32, 4, 512
 SAMPLES = BANDS * BAND_ROWS
 SHINGLE_BROADCAST_ROWS = 500_000
-PAIRS_PER_MEMBER = 64
+BUCKET_MEMBERS = 20_000
 SET_TYPE = "array<bigint>"
 
 _seeds = np.random.default_rng(2014)
@@ -65,15 +67,15 @@ def _sample(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def _odd_sketch(sample: np.ndarray) -> np.ndarray:
-    """512 parity bits: each sampled hash, taken with its position, flips one."""
-    places = ((sample ^ _SHIFTS) * _MIX) >> np.uint64(64 - int(math.log2(SKETCH_BITS)))
+def _odd_sketch(hashes: np.ndarray) -> np.ndarray:
+    """512 parity bits: each hash flips one."""
+    places = (hashes * _MIX) >> np.uint64(64 - int(math.log2(SKETCH_BITS)))
     odd = np.bincount(places.astype(np.int64), minlength=SKETCH_BITS).astype(np.uint8) & 1
     return np.packbits(odd).view(np.int64)
 
 
 def _signatures(width: int):
-    @F.arrow_udf("struct<n:bigint,digest:string,bands:array<bigint>,sketch:array<bigint>>")
+    @F.arrow_udf("struct<n:bigint,digest:string,bands:array<bigint>,sketch:array<bigint>,parity:array<bigint>>")
     def signed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             rows = []
@@ -84,11 +86,13 @@ def _signatures(width: int):
                          for i, b in enumerate(sample.reshape(BANDS, BAND_ROWS))]
                 rows.append({
                     "n": len(shingles), "digest": xxhash.xxh3_128_hexdigest(shingles.tobytes()),
-                    "bands": bands, "sketch": _odd_sketch(sample).tolist(),
+                    "bands": bands, "sketch": _odd_sketch(sample ^ _SHIFTS).tolist(),  # by position
+                    "parity": _odd_sketch(shingles).tolist(),
                 })
             yield pa.array(rows, pa.struct([
                 ("n", pa.int64()), ("digest", pa.string()),
                 ("bands", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64())),
+                ("parity", pa.list_(pa.int64())),
             ]))
 
     return signed
@@ -143,33 +147,40 @@ def _links(pairs: DataFrame, reps: DataFrame, docs: DataFrame, width: int, perce
     ).where(100 * shared >= percent * (F.size("a") + F.size("b") - shared)).select("src", "dst")
 
 
-def _across_components(members: DataFrame, depth: int = 1) -> DataFrame:
-    """Pairs of bucket members that lie in different components.
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """False only for sets that are certainly less than ``percent`` similar."""
+    sizes = F.col(f"{a}.n") + F.col(f"{b}.n")
+    return _differing_bits(F.col(f"{a}.parity"), F.col(f"{b}.parity")) * (100 + percent) <= sizes * (100 - percent)
 
-    ``members`` has (bucket, vertex, component, bands). Buckets with more than 64 such
-    pairs per member are divided by each further band, which pairs of similar sets share
-    with near certainty, before their pairs are listed.
+
+def _across_components(members: DataFrame, percent: int, depth: int = 1) -> DataFrame:
+    """Pairs of bucket members that lie in different components and may be linked.
+
+    ``members`` has (bucket, vertex, component, n, bands, parity). Buckets of more than
+    20,000 members are divided by each further band, which similar sets share with near
+    certainty; what is still larger after two divisions is compared as it is.
     """
-    groups = cut_lineage(members.groupBy("bucket", "component").agg(F.count("*").alias("n")))
-    load = groups.groupBy("bucket").agg(
-        F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("within"), F.count("*").alias("components")
-    ).where("components > 1").withColumn(
-        "heavy", F.lit(depth < 3) & (F.col("all") * F.col("all") - F.col("within") > 2 * PAIRS_PER_MEMBER * F.col("all"))
-    )
-    load = cut_lineage(load.select("bucket", "heavy"))
-    light = groups.join(load.where("not heavy"), on="bucket").select("bucket", "component")
-    meeting = light.join(light.withColumnRenamed("component", "other"), on="bucket").where("component < other")
-    pairs = meeting.join(members.select("bucket", "component", F.col("vertex").alias("src")), on=["bucket", "component"]).join(
-        members.select("bucket", F.col("component").alias("other"), F.col("vertex").alias("dst")), on=["bucket", "other"]
-    ).select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-    if load.where("heavy").limit(1).count() == 0:
-        return pairs.distinct()
-    divided = members.join(load.where("heavy").select("bucket"), on="bucket").select(
-        "vertex", "component", "bands", F.col("bucket").alias("outer"), F.explode("bands").alias("inner")
-    ).where(F.col("inner") != F.col("outer")).select(
-        F.xxhash64("outer", "inner").alias("bucket"), "vertex", "component", "bands"
-    )
-    return pairs.unionByName(_across_components(cut_lineage(divided), depth + 1)).distinct()
+    buckets = cut_lineage(members.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.min("component").alias("lowest"), F.max("component").alias("highest")
+    ).where("lowest < highest").select(
+        "bucket", (F.lit(depth < 3) & (F.col("size") > BUCKET_MEMBERS)).alias("large")
+    ))
+    mixed = members.join(buckets.where("not large"), on="bucket").drop("large")
+    # A pair that meets in several buckets is reported by the first band it shares.
+    first_shared = F.get(F.filter(
+        F.zip_with("a.bands", "b.bands", lambda x, y: F.when(x == y, x)), lambda x: x.isNotNull()
+    ), F.lit(0))
+    pairs = mixed.alias("a").join(mixed.alias("b"), on=(
+        (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.vertex") < F.col("b.vertex"))
+        & (F.col("a.component") != F.col("b.component")) & _may_link("a", "b", percent)
+        & (F.lit(depth > 1) | (first_shared == F.col("a.bucket")))
+    )).select(F.col("a.vertex").alias("src"), F.col("b.vertex").alias("dst"))
+    if buckets.where("large").limit(1).count() == 0:
+        return pairs
+    divided = members.join(buckets.where("large").select("bucket"), on="bucket").withColumn(
+        "inner", F.explode("bands")
+    ).where(F.col("inner") != F.col("bucket")).withColumn("bucket", F.xxhash64("bucket", "inner")).drop("inner")
+    return pairs.unionByName(_across_components(cut_lineage(divided), percent, depth + 1)).distinct()
 
 
 def near_duplicates(
@@ -201,9 +212,8 @@ def near_duplicates(
     labels = component_labels(links)
     members = shared.join(labels.withColumnRenamed("id", "vertex"), on="vertex", how="left").select(
         "bucket", "vertex", F.coalesce("component", "vertex").alias("component")
-    ).join(reps.select("vertex", "bands"), on="vertex")
-    second = _across_components(members).join(first, on=["src", "dst"], how="left_anti")
-    more = cut_lineage(_links(second, reps, texts, width, percent))
+    ).join(reps.select("vertex", "n", "bands", "parity"), on="vertex")
+    more = cut_lineage(_links(_across_components(members, percent), reps, texts, width, percent))
     if more.limit(1).count():
         labels = component_labels(links.unionByName(more))
 

@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from tessera.llm.near_duplicates import near_duplicates
 
 
@@ -46,8 +48,11 @@ def test_components_equal_brute_force(spark):
                 len(sets[r.doc_id]), want[r.doc_id], want[r.doc_id] == r.doc_id)
 
 
-def test_many_documents_around_one_passage(spark):
-    """Texts that share most words but are not similar enough crowd the same buckets."""
+@pytest.mark.parametrize("bucket_members", [20_000, 50])
+def test_many_documents_around_one_passage(spark, monkeypatch, bucket_members):
+    """Texts that share most words but are not similar enough crowd the same buckets, also
+    where buckets are divided."""
+    monkeypatch.setattr("tessera.llm.near_duplicates.BUCKET_MEMBERS", bucket_members)
     pick = random.Random(4)
     passage = [f"p{i}" for i in range(60)]
     docs = [(i, " ".join(passage + [f"d{i}x{k}" for k in range(12)])) for i in range(260)]
