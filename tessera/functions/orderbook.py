@@ -1,8 +1,7 @@
 """Order-book message codec: JSON objects, optionally wrapped once more as a JSON string.
 
-Decoding is one ``get_json_object(value, '$')`` (which unwraps a JSON string and passes an
-object through) followed by ``from_json`` with a declared schema, so it runs natively on
-every executor and accepts both single and double encoding.
+Both layers are read as the first of two elements of a JSON array. Cut-off text, or text
+behind the value, then spoils the array or its length, instead of being passed over.
 """
 
 from __future__ import annotations
@@ -32,16 +31,28 @@ def _empty_levels() -> Column:
     return F.array().cast(LEVELS)
 
 
+def _with_empty(text: Column, kind: str) -> Column:
+    """The JSON value that a text consists of and an empty object, as an array of two."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<{kind}>")
+
+
 def orderbook_decode(messages: DataFrame, col: str = "value") -> DataFrame:
     """Typed books from message text: ``symbol, ts, bids, asks, reset, is_valid`` replace
     ``col``. A message is valid when it holds a string symbol and an ISO-8601 timestamp
     with an offset; a missing side is an empty array and a missing ``reset`` is false.
     Invalid messages keep their row with ``is_valid`` false and null fields."""
     others = [c for c in messages.columns if c != col]
-    book = F.from_json(F.get_json_object(F.col(col), "$"), WIRE_SCHEMA)
-    # The one-row inline materialises the parsed book, so the fields, the validity test
-    # and later filters read it instead of parsing the message text again each.
-    parsed = messages.select(*others, F.inline(F.array(F.struct(book.alias("_book")))))
+    # Each one-row inline materialises what is parsed, so the fields, the validity test and
+    # later filters read it instead of parsing the message text again each.
+    outer = messages.select(*others, F.inline(F.array(F.struct(_with_empty(F.col(col), "string").alias("_outer")))))
+    text = F.when(F.size("_outer") == 2, F.get("_outer", F.lit(0)))
+    books = outer.select(*others, F.inline(F.array(F.struct(
+        _with_empty(text, WIRE_SCHEMA.simpleString()).alias("_books"),
+        F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), "$.symbol", "variant")).alias("_kind"),
+    ))))
+    parsed = books.select(*others, F.when(
+        (F.size("_books") == 2) & (F.col("_kind") == "STRING"), F.get("_books", F.lit(0))
+    ).alias("_book"))
     stamp = F.col("_book.timestamp")
     ts = F.when(stamp.rlike(ISO_INSTANT), stamp.try_cast("timestamp"))
     stamped = parsed.select(*others, "_book", F.inline(F.array(F.struct(ts.alias("_ts")))))

@@ -12,23 +12,16 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import parse_lat_lon, percent_of, regex_find_all, strip_leading
 
-# One IPv4 octet, 0 to 255, without leading zeros or sign.
-OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
-# The client: a dotted quad at the very start of the line, followed by a space.
-CLIENT_PATTERN = rf"^((?:{OCTET}\.){{3}}{OCTET}) "
-# Any dotted quad anywhere in a line (addresses, but also four-part version numbers).
-ANY_QUAD_PATTERN = rf"(?:{OCTET}\.){{3}}{OCTET}"
+# Four numbers joined by dots, anywhere in a line (addresses, but also version numbers).
+ANY_QUAD_PATTERN = r"[0-9]+(?:\.[0-9]+){3}"
 
-# A URL starts at every 'http://' or 'https://'; its host runs to the first '/', ':',
-# '?', '#', whitespace or double quote.
-URL_HOST_PATTERN = r"""https?://([^/:?#\s"]*)"""
+# Every 'http://' or 'https://' starts a URL. Its host is only looked at, not consumed, as
+# another URL may start inside it.
+URL_HOST_PATTERN = r"""https?://(?=([^/:?#\s"]*))"""
 
 # Graphic-file extensions, written after a dot and not followed by a word character.
 GRAPHIC_EXTENSIONS = ["gif", "jpeg", "jpg", "pdf", "png", "tiff", "tif", "psd", "eps", "bmp"]
 
-# A platform fragment: from '(' to the last digit before the next ')'.
-PLATFORM_PATTERN = r"\(([^)]+\d)"
-
 # Crawler names, matched as case-sensitive substrings anywhere in the line.
 CRAWLER_NAMES = [
     "Googlebot", "OkHttp library", "Headless Chrome", "Python HTTP library", "cURL", "Nessus",
@@ -43,18 +36,29 @@ HOUR_PATTERN = r"^[^\[]*\[[^:]*:([0-9]{2})"
 STATUS_PATTERN = r"""^[^\[]*\[[^\]]*\][^"]*"[^"]*" ([0-9]+)"""
 
 # A whole combined-log entry: address, two tokens, [dd/Mon/yyyy:HH:MM:SS +hhmm],
-# "METHOD path protocol", status, bytes or '-', "referrer", "agent".
+# "METHOD path protocol", status, bytes or '-', "referrer", "agent". The last two may hold
+# a quote only behind a backslash.
 COMBINED_ENTRY = (
     r"""^(\S+) \S+ \S+ \[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\] """
-    r""""([^ "]+) ([^ "]+) ([^ "]+)" ([0-9]+) ([0-9]+|-) "(.*)" "(.*)"$"""
+    r""""([^ "]+) ([^ "]+) ([^ "]+)" ([0-9]+) ([0-9]+|-) """
+    r""""([^"\\]*(?:\\.[^"\\]*)*)" "([^"\\]*(?:\\.[^"\\]*)*)"$"""
 )
 COMBINED_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 
+def is_address(text: Column) -> Column:
+    """Whether a text is four numbers from 0 to 255, joined by dots, without leading zeros."""
+    parts = F.split(text, "\\.")
+    return (F.size(parts) == 4) & F.forall(parts, lambda part: F.coalesce(
+        (part.try_cast("int").between(0, 255)) & (part.try_cast("int").cast("string") == part), F.lit(False)
+    ))
+
+
 def client_ip(line: Column | str = "value") -> Column:
-    """The leading client address of a line, or null."""
-    ip = F.regexp_extract(F.col(line) if isinstance(line, str) else line, CLIENT_PATTERN, 1)
-    return F.when(ip != "", ip)
+    """The address before the first space of a line, or null."""
+    line = F.col(line) if isinstance(line, str) else line
+    first = F.substring_index(line, " ", 1)
+    return F.when(line.contains(" ") & is_address(first), first)
 
 
 def _domain_of(host: Column) -> Column:
@@ -95,10 +99,14 @@ def log_status_by_hour(lines: DataFrame) -> DataFrame:
 
 
 def log_top_platforms(lines: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` most frequent user-agent platform fragments with their share of those ``n``."""
-    fragments = lines.select(
-        F.explode(regex_find_all("value", PLATFORM_PATTERN, 1)).alias("raw")
-    ).select(strip_leading("raw", "/").alias("platform"))
+    """The ``n`` most frequent user-agent platform fragments with their share of those ``n``.
+
+    A fragment runs from a '(' to the last digit before the next ')'."""
+    fragments = lines.select(F.explode(F.split("value", "\\)")).alias("part")).where(
+        F.col("part").contains("(")
+    ).select(
+        F.regexp_replace(F.expr("substr(part, instr(part, '(') + 1)"), "[^0-9]+$", "").alias("raw")
+    ).where("raw != ''").select(strip_leading("raw", "/").alias("platform"))
     top = _top(fragments.groupBy("platform").agg(F.count("*").alias("count")), "platform", n)
     total = F.sum("count").over(Window.partitionBy())
     return top.select("platform", "count", percent_of(F.col("count"), total).alias("share_pct"))
@@ -145,7 +153,9 @@ def log_bot_share_by_volume(lines: DataFrame, limit: int = 100, anywhere: bool =
     """
     if anywhere:
         total = lines.agg(F.count("*").alias("total_lines"))
-        quads = lines.select(F.explode(regex_find_all("value", ANY_QUAD_PATTERN, 0)).alias("ip"))
+        quads = lines.select(F.explode(regex_find_all("value", ANY_QUAD_PATTERN, 0)).alias("ip")).where(
+            is_address(F.col("ip"))
+        )
         per_quad = quads.groupBy("ip").agg(F.count("*").alias("n")).where(F.col("n") > limit)
         heavy = per_quad.agg(
             F.count("*").alias("heavy_clients"),

@@ -49,22 +49,14 @@ def sliding_avg_stream(spark: SparkSession, ticker_path: str, work_dir: str) ->
 def watermarked_avg_stream(
     spark: SparkSession, ticker_path: str, work_dir: str, files_per_batch: int = 1
 ) -> tuple[DataFrame, int]:
-    """Final windows of the watermarked average and the number of rows dropped as late.
-
-    Each micro-batch takes ``files_per_batch`` landed files, so the landing decides the
-    batch boundaries the watermark moves on. The dropped count of this run is also
-    written as a one-row table to ``work_dir/late_report``."""
+    """Final windows of the average behind a 30-second watermark, and the number of rows
+    dropped as late over all batches. Each micro-batch takes ``files_per_batch`` landed
+    files, so the landing decides where the watermark moves on."""
     configure(spark)
     ticks = runner.stream_channel_source(spark, ticker_path, "ticker", files_per_batch)
-    query = runner.run_batches(
-        ops.stream_watermarked_avg(ticks), f"{work_dir}/out", f"{work_dir}/checkpoint", "update"
-    )
-    final = runner.latest_updates(spark, f"{work_dir}/out", ["window_start", "product_id"])
-    dropped = runner.rows_dropped_as_late(query)
-    spark.createDataFrame([(dropped,)], "rows_dropped_as_late long").write.mode("append").parquet(
-        f"{work_dir}/late_report"
-    )
-    return final.select("window_start", "window_end", "product_id", "avg_price"), dropped
+    dropped = runner.run_watermarked(ticks, work_dir, 30, ops.open_window_parts)
+    final = runner.latest_updates(spark, f"{work_dir}/out", ["window", "product_id"])
+    return ops.stream_watermarked_avg(final), dropped
 
 
 def trade_heartbeat_join_stream(

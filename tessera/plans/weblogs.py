@@ -105,7 +105,10 @@ def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/kind=quarantine").select("raw_line")
 
 
-CLIENT_SQL = rf"NULLIF(regexp_extract(value, '{ops.CLIENT_PATTERN}', 1), '')"
+CLIENT_SQL = """CASE WHEN strpos(value, ' ') > 0 AND len(string_split(split_part(value, ' ', 1), '.')) = 4
+  AND len([p for p in string_split(split_part(value, ' ', 1), '.')
+           if CAST(TRY_CAST(p AS UTINYINT) AS VARCHAR) = p]) = 4
+  THEN split_part(value, ' ', 1) END"""
 
 CLIENT_REQUESTS_SQL = f"""
 SELECT ip, count(*) AS requests
@@ -118,7 +121,8 @@ HEAVY_CLIENTS_SQL = f"SELECT * FROM ({CLIENT_REQUESTS_SQL}) WHERE requests > 100
 
 TOP_DOMAINS_SQL = r"""
 WITH hosts AS (
-  SELECT unnest(regexp_extract_all(value, 'https?://([^/:?#\s"]*)', 1)) AS host
+  SELECT regexp_extract(unnest(string_split(
+    regexp_replace(value, '(https?)://', '\1:' || chr(1), 'g'), chr(1))[2:]), '^[^/:?#\s"]*') AS host
   FROM access_log WHERE strpos(value, 'halcyon-shop.example') = 0
 )
 SELECT CASE WHEN strpos(host, '.') > 0 THEN regexp_extract(host, '[^.]*\.[^.]*$', 0) ELSE host END AS domain,
@@ -148,10 +152,9 @@ GROUP BY day, hour, status
 """
 
 TOP_PLATFORMS_SQL = r"""
-WITH frag AS (
-  SELECT regexp_replace(unnest(regexp_extract_all(value, '\(([^)]+\d)', 1)), '^/+', '') AS platform
-  FROM access_log
-),
+WITH part AS (SELECT unnest(string_split(value, ')')) AS p FROM access_log),
+raw AS (SELECT regexp_replace(substr(p, strpos(p, '(') + 1), '[^0-9]+$', '') AS f FROM part WHERE strpos(p, '(') > 0),
+frag AS (SELECT regexp_replace(f, '^/+', '') AS platform FROM raw WHERE f <> ''),
 top AS (SELECT platform, count(*) AS count FROM frag GROUP BY 1 ORDER BY count DESC, platform LIMIT 10)
 SELECT platform, count, 100.0 * count / sum(count) OVER () AS share_pct FROM top
 """

@@ -38,18 +38,30 @@ def stream_sliding_avg(ticks: DataFrame, size: str = "2 minutes", slide: str = "
     return _window_columns(agg, "product_id", "avg_price").orderBy("window_start", "product_id")
 
 
-def stream_watermarked_avg(
-    ticks: DataFrame, size: str = "10 seconds", slide: str = "5 seconds", delay: str = "30 seconds"
+def open_window_parts(
+    ticks: DataFrame, watermark: Column, size: str = "10 seconds", slide: str = "5 seconds"
 ) -> DataFrame:
-    """Mean price per product and sliding window behind a watermark ``delay`` after the
-    latest trade time seen; windows that closed behind it drop late trades and their
-    state is evicted. Run in update mode."""
-    agg = (
-        ticks.withWatermark("time", delay)
-        .groupBy(F.window("time", size, slide), "product_id")
-        .agg(F.avg("price").alias("avg_price"))
+    """Price sum and count per product and sliding window, and ``missed``: the rows that
+    came too late for a window that ended at or before ``watermark``. A row that
+    misses any window misses the first that holds it, and is counted there only."""
+    windows = ticks.where("time is not null").select(
+        "product_id", "price", "time", F.window("time", size, slide).alias("window")
+    )
+    closed = F.coalesce(F.col("window.end") <= watermark, F.lit(False))
+    first = F.col("window.end") - F.expr(f"INTERVAL {slide}") <= F.col("time")
+    return windows.groupBy("window", "product_id").agg(
+        F.sum(F.when(~closed, F.col("price"))).alias("total"),
+        F.count(F.when(~closed, F.col("price"))).alias("n"),
+        F.count_if(~closed).alias("taken"),
+        F.count_if(closed & first).alias("missed"),
+    )
+
+
+def stream_watermarked_avg(parts: DataFrame) -> DataFrame:
+    """Mean price per product and window that took a row, from :func:`open_window_parts`."""
+    return _window_columns(
+        parts.where("taken > 0").withColumn("avg_price", F.col("total") / F.col("n")), "product_id", "avg_price"
     )
-    return _window_columns(agg, "product_id", "avg_price")
 
 
 def stream_trade_heartbeat_join(

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -173,14 +174,50 @@ def latest_complete(spark: SparkSession, sink: str) -> DataFrame:
     return rows.where(F.col("_batch") == last).drop("_batch")
 
 
-def rows_dropped_as_late(query: StreamingQuery) -> int:
-    """Rows the stateful operators dropped behind the watermark, summed over the progress
-    reports the query keeps (``spark.sql.streaming.numRecentProgressUpdates``)."""
-    return sum(
-        int(op.numRowsDroppedByWatermark or 0)
-        for progress in query.recentProgress
-        for op in progress.stateOperators
-    )
+def run_watermarked(
+    ticks: DataFrame, work_dir: str, delay_seconds: int,
+    parts_of: Callable[[DataFrame, Column], DataFrame],
+) -> int:
+    """Fold a stream into windows until the available input is done, and return how many
+    rows have been dropped as late over all batches since the work folder began.
+
+    The watermark of a batch is the latest time in the batches before it, less the delay.
+    ``parts_of(batch, watermark)`` gives (window, product_id, total, n, taken, missed).
+    Each batch writes the windows it updated to ``out/_batch=<id>``, the windows still open
+    to ``open/_batch=<id>`` and its latest time and late rows to ``marks/_batch=<id>``. It
+    reads only what the batch before wrote, so a batch can be repeated.
+    """
+    spark = ticks.sparkSession
+    keys, sums = ["window", "product_id"], ["total", "n", "taken"]
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        latest, watermark = None, F.lit(None).cast("timestamp")
+        if batch_id:
+            latest = spark.read.parquet(f"{work_dir}/marks/_batch={batch_id - 1}").first()["latest"]
+        if latest is not None:
+            watermark = F.timestamp_micros(F.lit(latest - delay_seconds * 1_000_000))
+        batch.persist()
+        parts = parts_of(batch, watermark).persist()
+        rows = parts.where("taken > 0").select(*keys, *sums, F.lit(True).alias("updated"))
+        if batch_id:
+            before = spark.read.parquet(f"{work_dir}/open/_batch={batch_id - 1}")
+            rows = rows.unionByName(before.where(
+                F.coalesce(F.col("window.end") > watermark, F.lit(True))
+            ).withColumn("updated", F.lit(False)))
+        merged = rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums], F.bool_or("updated").alias("updated"))
+        merged.write.mode("overwrite").parquet(f"{work_dir}/open/_batch={batch_id}")
+        spark.read.parquet(f"{work_dir}/open/_batch={batch_id}").where("updated").drop("updated").write.mode(
+            "overwrite").parquet(f"{work_dir}/out/_batch={batch_id}")
+        late = parts.agg(F.coalesce(F.sum("missed"), F.lit(0)).alias("late"))
+        batch.agg(F.greatest(F.max(F.unix_micros("time")), F.lit(latest).cast("bigint")).alias("latest")).select(
+            "latest", late.scalar().alias("late")
+        ).write.mode("overwrite").parquet(f"{work_dir}/marks/_batch={batch_id}")
+        parts.unpersist()
+        batch.unpersist()
+
+    ticks.writeStream.foreachBatch(take).option("checkpointLocation", f"{work_dir}/checkpoint").trigger(
+        availableNow=True).start().awaitTermination()
+    return spark.read.parquet(f"{work_dir}/marks").agg(F.coalesce(F.sum("late"), F.lit(0))).first()[0]
 
 
 def end_of_input_marker(spark: SparkSession, control_dir: str, schema: T.StructType, time_col: str) -> None:

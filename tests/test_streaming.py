@@ -32,36 +32,35 @@ def _land(folder, batches: list[list[dict]], start: int = 0) -> None:
 
 
 # Arrivals per micro-batch, in seconds after START (price = seconds), and the windows each
-# batch updates as (window start, mean). The sixth row arrives after the watermark passed.
+# batch updates as (window start, mean). Second 1 misses both of its windows and second 26
+# the first of them.
 LATE_TRACE = [
-    ([0, 14, 7], {-5: 0, 0: 3.5, 5: 10.5, 10: 14}),
-    ([15, 8, 21], {0: 5, 5: 9.6667, 10: 14.5, 15: 18, 20: 21}),
-    ([4, 17], {-5: 2, 0: 4.75, 10: 15.3333, 15: 17.6667}),
-    ([100], {95: 100, 100: 100}),
-    ([101], {95: 100.5, 100: 100.5}),
-    ([3], {}),
+    ([3, 12, 18], {-5: 3, 0: 3, 5: 12, 10: 15, 15: 18}),
+    ([9, 33], {0: 6, 5: 10.5, 25: 33, 30: 33}),
+    ([2, 44], {-5: 2.5, 0: 4.6667, 35: 44, 40: 44}),
+    ([11, 1, 60], {5: 10.6667, 10: 13.6667, 55: 60, 60: 60}),
+    ([26], {25: 29.5}),
 ]
 
 
 def test_watermarked_average_late_data_trace(spark, tmp_path):
-    ticks = tmp_path / "ticks"
-    _land(str(ticks), [[_tick(s) for s in arrivals] for arrivals, _ in LATE_TRACE])
-    source = runner.stream_channel_source(spark, str(ticks), "ticker", max_files_per_trigger=1)
-    sink = str(tmp_path / "out")
-    query = runner.run_batches(ops.stream_watermarked_avg(source), sink, str(tmp_path / "ckpt"), "update")
-    rows = spark.read.parquet(sink).collect()
-    by_batch: dict[int, dict[int, float]] = {}
-    for r in rows:
-        start = int((r.window_start.replace(tzinfo=timezone.utc) - START).total_seconds())
-        by_batch.setdefault(r._batch, {})[start] = r.avg_price
-    emitted = [by_batch[b] for b in sorted(by_batch) if by_batch[b]]
-    expected = [want for _, want in LATE_TRACE if want]
-    assert len(emitted) == len(expected)
-    for got, want in zip(emitted, expected):
-        assert set(got) == set(want)
-        for k in want:
-            assert math.isclose(got[k], want[k], abs_tol=1e-4)
-    assert runner.rows_dropped_as_late(query) == 2
+    ticks, work = str(tmp_path / "ticks"), str(tmp_path / "work")
+    arrivals = [[_tick(s) for s in batch] for batch, _ in LATE_TRACE]
+    _land(ticks, arrivals[:3])
+    assert plans.watermarked_avg_stream(spark, ticks, work)[1] == 0
+    _land(ticks, arrivals[3:], start=3)  # a second run resumes with the same watermark
+    final, dropped = plans.watermarked_avg_stream(spark, ticks, work)
+    assert dropped == 2
+    rows = ops.stream_watermarked_avg(spark.read.parquet(f"{work}/out")).select("*").collect()
+    by_batch = [spark.read.parquet(f"{work}/out/_batch={b}") for b in range(len(LATE_TRACE))]
+
+    def means(df):
+        return {int((r.window_start.replace(tzinfo=timezone.utc) - START).total_seconds()): round(r.avg_price, 4)
+                for r in df.collect()}
+
+    assert [means(ops.stream_watermarked_avg(b)) for b in by_batch] == [want for _, want in LATE_TRACE]
+    assert means(final) == {k: v for _, want in LATE_TRACE for k, v in want.items()}
+    assert len(rows) == sum(len(want) for _, want in LATE_TRACE)
 
 
 def test_sliding_average_resumes_without_double_counting(spark, tmp_path):
@@ -90,8 +89,8 @@ def test_join_repeats_for_each_heartbeat(spark, tmp_path):
 # Hand-made order-book messages (made up for the test): double encoded, single encoded,
 # truncated, JSON null, empty object, missing side and reset, and a zero-size ask.
 MESSAGES = [
-    json.dumps(json.dumps({"symbol": "AVAX/USD", "timestamp": "2025-01-15T20:56:14.634276+00:00",
-                           "bids": [], "asks": [{"price": 39.3249, "size": 0}], "reset": False})),
+    json.dumps(json.dumps({"symbol": "QLM/USD", "timestamp": "2024-11-14T00:00:00.250000+00:00",
+                           "bids": [], "asks": [{"price": 7.5, "size": 0}], "reset": False})),
     json.dumps({"symbol": "KRX/USD", "timestamp": "2024-11-14T00:00:01.5+00:00",
                 "bids": [{"price": 10.0, "size": 1.0}, {"price": 11.0, "size": 0.0}],
                 "asks": [{"price": 12.0, "size": 2.0}]}),
@@ -109,11 +108,25 @@ def _messages(spark):
     return spark.createDataFrame(rows, "topic_partition int, msg_offset bigint, ingest_time timestamp, value string")
 
 
+def test_decode_rejects_what_is_not_one_whole_book(spark):
+    good = {"symbol": "KRX/USD", "timestamp": "2024-11-14T00:00:02Z", "bids": [{"price": 1.0, "size": 2.0}]}
+    text = json.dumps(good)
+    bad = [
+        json.dumps(good | {"symbol": 5}), json.dumps(good | {"symbol": {"a": "b"}}), text + " x", text + "}",
+        f"{text},{text}", json.dumps(text) + " x", json.dumps(text[:-3]), json.dumps(text + "]"), text[:-1], "[]", "5",
+    ]
+    rows = [(0, i, START, v) for i, v in enumerate([text, json.dumps(text), f" {text} ", *bad])]
+    df = spark.createDataFrame(rows, "topic_partition int, msg_offset bigint, ingest_time timestamp, value string")
+    got = {r.msg_offset: r for r in orderbook_decode(df).collect()}
+    assert [i for i, r in got.items() if r.is_valid] == [0, 1, 2]
+    assert all(got[i].bids[0].size == 2.0 for i in range(3)) and got[4].symbol is None
+
+
 def test_decode_marks_bad_messages_and_fills_defaults(spark):
     got = {r.msg_offset: r for r in orderbook_decode(_messages(spark)).collect()}
     assert [got[i].is_valid for i in range(len(MESSAGES))] == [True, True, False, False, False, False, False, True]
-    assert got[0].symbol == "AVAX/USD" and got[0].bids == [] and got[0].reset is False
-    assert got[0].ts.microsecond == 634276
+    assert got[0].symbol == "QLM/USD" and got[0].bids == [] and got[0].reset is False
+    assert got[0].ts.microsecond == 250000
     assert got[7].bids == [] and got[7].reset is False
     assert got[2].symbol is None and got[2].bids is None
 

@@ -124,3 +124,21 @@ def test_status_by_hour_takes_any_method_and_skips_malformed(spark):
     )
     got = sorted(tuple(r) for r in ops.log_status_by_hour(lines).collect())
     assert got == [(5, 7, 207, 1), (5, 7, 400, 1)]
+
+
+def test_patterns_on_hand_written_lines(spark):
+    def lines(*values):
+        return spark.createDataFrame([(v,) for v in values], "value string")
+
+    urls = lines("http://https://a.example.org/p", 'see https://b.c.test:80 and "http://one" ')
+    assert {(r.domain, r["count"]) for r in ops.log_top_domains(urls).collect()} == {
+        ("https", 1), ("example.org", 1), ("c.test", 1), ("one", 1)}
+    agents = lines("(5)", "(X11; v10; en) (none) (/a (b 7) 8)", ") 4 (")
+    assert {r.platform for r in ops.log_top_platforms(agents).collect()} == {"5", "X11; v10", "a (b 7"}
+    clients = lines("10.0.0.255 - x", "10.0.0.256 - x", "10.0.0.01 - x", "10.0.0.1", "1.2.3.4.5 -", " 1.2.3.4 -", None)
+    assert [r.ip for r in ops.log_distinct_ips(clients).collect()] == ["10.0.0.255"]
+    head = '1.2.3.4 - - [14/Nov/2024:10:00:00 +0100] "GET /p HTTP/1.1" 200 5'
+    entries = lines(f'{head} "r" "a"', f'{head} "r" "a" "b"', f'{head} "r" "say \\"hi\\""', f'{head} "r" "a"b"')
+    parsed, quarantine = ops.log_parse_requests(entries)
+    assert sorted(r.user_agent for r in parsed.collect()) == ["a", 'say \\"hi\\"']
+    assert quarantine.count() == 2
