@@ -57,37 +57,43 @@ def udf_window_process(
     size: str,
     fn: Callable[[pd.DataFrame], pd.DataFrame | tuple | None],
     schema: T.StructType | str,
-    windows_per_call: int = 60,
 ) -> DataFrame:
     """``fn`` applied to all rows of each (key, tumbling window), emitting zero or one row.
 
     The rows reach ``fn`` as one pandas frame with ``window_start`` and ``window_end``
     columns added; ``fn`` returns ``None`` or one row (a tuple in ``schema`` order, or a
-    frame of zero or one row). Groups of ``windows_per_call`` consecutive windows of a key
-    travel to Python together, which bounds each group by time while sparing a worker
-    call per small window.
+    frame of zero or one row; more raise an error). Windows are sorted within their
+    partition and handed over one after the other, so a task holds one window at a time.
     """
     out_schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
     names = [f.name for f in out_schema.fields]
     windowed = df.withColumn("_w", F.window(time_col, size)).select(
         "*", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end")
     ).drop("_w")
-    span = F.unix_micros("window_end") - F.unix_micros("window_start")
-    grouped = windowed.withColumn(
-        "_span_group", F.floor(F.unix_micros("window_start") / (span * windows_per_call))
-    )
 
-    def per_group(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop(columns=["_span_group"])
-        records = []
-        for _, window in rows.groupby("window_start", sort=True):
-            out = fn(window)
-            if out is None:
-                continue
-            if isinstance(out, pd.DataFrame):
-                records.extend(out[names].itertuples(index=False, name=None))
-            else:
-                records.append(tuple(out))
-        return pd.DataFrame.from_records(records, columns=names)
-
-    return grouped.groupBy(key, "_span_group").applyInPandas(per_group, out_schema)
+    def one_row(parts: list[pd.DataFrame]) -> list[tuple]:
+        out = fn(pd.concat(parts, ignore_index=True))
+        if isinstance(out, pd.DataFrame):
+            if len(out) > 1:
+                raise ValueError(f"a window function may return one row, not {len(out)}")
+            return list(out[names].itertuples(index=False, name=None))
+        return [] if out is None else [tuple(out)]
+
+    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, current = [], None
+        for batch in batches:
+            records = []
+            for values, part in batch.groupby([key, "window_start"], sort=False, dropna=False):
+                window = tuple(None if pd.isna(v) else v for v in values)
+                if held and window != current:
+                    records += one_row(held)
+                    held = []
+                held.append(part)
+                current = window
+            yield pd.DataFrame.from_records(records, columns=names)
+        if held:
+            yield pd.DataFrame.from_records(one_row(held), columns=names)
+
+    return windowed.repartition(key, "window_start").sortWithinPartitions(key, "window_start").mapInPandas(
+        per_partition, out_schema
+    )

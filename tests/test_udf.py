@@ -4,8 +4,10 @@ import math
 import os
 
 import pandas as pd
+import pytest
 import pyarrow.parquet as pq
 
+from tessera.functions.udf import udf_window_process
 from tessera.plans import udfs
 
 
@@ -45,3 +47,14 @@ def test_ticker_vwap_matches_pandas(spark, sf001):
         key = (r.product_id, pd.Timestamp(r.window_start).tz_localize(None) if pd.Timestamp(r.window_start).tzinfo is None else pd.Timestamp(r.window_start).tz_convert("UTC").tz_localize(None))
         n, vwap = want[key]
         assert r.trades == n and math.isclose(r.vwap, vwap, rel_tol=1e-9)
+
+
+def test_window_function_sees_whole_windows_and_gives_one_row(spark):
+    rows = spark.range(30_000).selectExpr(
+        "if(id % 3 = 0, null, 'busy') AS k", "timestamp_seconds(id div 10000 * 60) AS time")
+    got = udf_window_process(
+        rows, "k", "time", "1 minute", lambda w: (w["k"].iloc[0], len(w)), "k string, n long").collect()
+    assert sorted((str(r.k), r.n) for r in got) == sorted(
+        [("None", n) for n in (3334, 3333, 3333)] + [("busy", n) for n in (6666, 6667, 6667)])
+    with pytest.raises(Exception, match="may return one row"):
+        udf_window_process(rows, "k", "time", "1 minute", lambda w: w[["k"]].head(2), "k string").collect()
