@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 
 from tessera.llm.expressions import match_spans, numbered
 
-# kind -> (pattern, group that holds the value, its least length), in report order
+# kind -> (pattern, group that holds the value, its least length), in report order. A run of
+# one character class carries its least length in the pattern: ordinary words are full of
+# short hexadecimal runs. An assignment can't, as a short one still uses up its text.
 CERTAIN = {
     "assign": (
         "((?i)password|passwd|secret|token|api_?key)[\"']?\\x20*[:=]\\x20*[\"']?"
         "((?-i)[A-Za-z0-9+/_.=-]+)", 2, 8,
     ),
-    "access": ("AKIA[A-Z0-9]+", 0, 16),
-    "hex": ("[0-9a-f]+", 0, 32),
+    "access": ("AKIA[A-Z0-9]{12,}", 0, 16),
+    "hex": ("(?<![0-9a-f])[0-9a-f]{32,}", 0, 32),
 }
 WEAK = {
     "ident": (
