@@ -14,7 +14,7 @@ import heapq
 import os
 import unicodedata
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -22,8 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHARS_AT_ONCE = 1_000_000
-CACHED_PIECES = 400_000
+CHARS_AT_ONCE = 250_000
+CACHED_PIECES = 100_000
+SHORT_PIECE = 64
+NO_PAIR = 2**31  # above every rank
 BLOCK = 128
 
 # Classes of code points. The letters of English contractions have classes of their own.
@@ -125,9 +127,9 @@ def cut_pieces(texts: list[str]) -> Iterator[list[bytes]]:
     bounds = at_byte[starts].tolist()
     pieces = [raw[a:b] for a, b in zip(bounds, bounds[1:])]
     first = 0
-    for last in np.cumsum(starts)[breaks].tolist():
-        yield pieces[first:last - 1]
-        first = last
+    for last in np.searchsorted(np.flatnonzero(starts), breaks).tolist():
+        yield pieces[first:last]
+        first = last + 1
 
 
 def in_slices(texts: list[str], size: int = CHARS_AT_ONCE) -> Iterator[list[str]]:
@@ -143,13 +145,30 @@ def in_slices(texts: list[str], size: int = CHARS_AT_ONCE) -> Iterator[list[str]
         yield held
 
 
+def _merge_short(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same by a scan per merge, which costs less than a heap while there are few pairs."""
+    tokens = [piece[i:i + 1] for i in range(len(piece))]
+    pairs = [ranks.get(piece[i:i + 2], NO_PAIR) for i in range(len(piece) - 1)]
+    while pairs and (least := min(pairs)) != NO_PAIR:
+        i = pairs.index(least)
+        tokens[i] += tokens.pop(i + 1)
+        del pairs[i]
+        if i:
+            pairs[i - 1] = ranks.get(tokens[i - 1] + tokens[i], NO_PAIR)
+        if i < len(pairs):
+            pairs[i] = ranks.get(tokens[i] + tokens[i + 1], NO_PAIR)
+    return [ranks[t] for t in tokens]
+
+
 def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of one piece: the pair of lowest rank merges first, the leftmost of equals.
 
-    A heap holds the pairs, so that a piece of any length takes O(n log n)."""
+    A heap holds the pairs of a long piece, so that any length takes O(n log n)."""
     if (whole := ranks.get(piece)) is not None:
         return [whole]
     n = len(piece)
+    if n <= SHORT_PIECE:
+        return _merge_short(piece, ranks)
     ends, before = list(range(1, n + 1)), list(range(-1, n))
     alive = [True] * n
 
@@ -195,6 +214,28 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+class _Vocabulary:
+    """Ranks as they are broadcast. What a worker derives from them stays for its next tasks."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+
+    @cached_property
+    def merged(self) -> PieceCache:
+        return PieceCache(lambda piece: merge_pairs(piece, self.ranks))
+
+    @cached_property
+    def token_of(self) -> dict[int, bytes]:
+        return {rank: token for token, rank in self.ranks.items()}
+
+    @cached_property
+    def size_of(self) -> np.ndarray:
+        sizes = np.zeros(max(self.token_of, default=0) + 1, np.int64)
+        for rank, token in self.token_of.items():
+            sizes[rank] = len(token)
+        return sizes
+
+
 def _lists(values: np.ndarray, lengths: list[int]) -> pa.ListArray:
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.astype(np.int32)))
@@ -207,15 +248,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") ->
     A null text is encoded like an empty one, to no tokens. ``ranks`` is broadcast; its
     size is that of the vocabulary file.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast(_Vocabulary(ranks))
 
     @F.arrow_udf("struct<ids:array<int>,starts:array<int>>")
     def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = shared.value
-        merged = PieceCache(lambda piece: merge_pairs(piece, known))
-        size_of = np.zeros(max(known.values(), default=0) + 1, np.int64)
-        for token, rank in known.items():
-            size_of[rank] = len(token)
+        merged, size_of = shared.value.merged, shared.value.size_of
         for batch in batches:
             ids, starts, lengths = [], [], []
             for texts in in_slices([t or "" for t in batch.to_pylist()]):
@@ -237,11 +274,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") ->
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``encoded`` with ``decoded``: the bytes of its ``tokens``, each written where it
     starts. Null tokens give null. An id outside ``ranks`` raises an error."""
-    shared = encoded.sparkSession.sparkContext.broadcast(ranks)
+    shared = encoded.sparkSession.sparkContext.broadcast(_Vocabulary(ranks))
 
     @F.arrow_udf("binary")
     def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token_of = {rank: token for token, rank in shared.value.items()}
+        token_of = shared.value.token_of
         for batch in batches:
             out = []
             for tokens in batch:

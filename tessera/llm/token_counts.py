@@ -31,6 +31,16 @@ def _tokenizer(settings: str) -> Tokenizer:
     return Tokenizer.from_str(settings)
 
 
+@lru_cache(maxsize=1)
+def _lengths(settings: str) -> PieceCache:
+    """Lengths in tokens that this worker has worked out, kept for its next tasks."""
+    return PieceCache(lambda piece: _length(settings, piece.decode()))
+
+
+def _length(settings: str, text: str) -> int:
+    return len(_tokenizer(settings).encode(text, add_special_tokens=False).ids)
+
+
 def _special_strings(tokenizer_json: str) -> list[str]:
     """Strings that the tokenizer takes out of a text before it cuts the text into pieces."""
     settings = json.loads(tokenizer_json)
@@ -82,18 +92,13 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, text_col: str = "text") -
     @F.arrow_udf("bigint")
     def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         settings, known = shared.value
-        tokenizer = _tokenizer(settings)
-
-        def length(text: str) -> int:
-            return len(tokenizer.encode(text, add_special_tokens=False).ids)
-
-        missed = PieceCache(lambda piece: length(piece.decode()))
+        missed = _lengths(settings)
         for batch in batches:
             counts = []
             for texts in in_slices([t or "" for t in batch.to_pylist()]):
                 for text, pieces in zip(texts, cut_pieces(texts)):
                     if any(s in text for s in special):
-                        counts.append(length(text))
+                        counts.append(_length(settings, text))
                     else:
                         counts.append(sum(n if (n := known.get(p)) is not None else missed[p] for p in pieces))
             yield pa.array(counts, pa.int64())
