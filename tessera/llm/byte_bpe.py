@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.expressions import let
+
 CHARS_AT_ONCE = 250_000
 CACHED_PIECES = 100_000
 SHORT_PIECE = 64
@@ -224,14 +226,10 @@ class _Vocabulary:
     def merged(self) -> PieceCache:
         return PieceCache(lambda piece: merge_pairs(piece, self.ranks))
 
-    @cached_property
-    def token_of(self) -> dict[int, bytes]:
-        return {rank: token for token, rank in self.ranks.items()}
-
     @cached_property
     def size_of(self) -> np.ndarray:
-        sizes = np.zeros(max(self.token_of, default=0) + 1, np.int64)
-        for rank, token in self.token_of.items():
+        sizes = np.zeros(max(self.ranks.values(), default=0) + 1, np.int64)
+        for token, rank in self.ranks.items():
             sizes[rank] = len(token)
         return sizes
 
@@ -272,24 +270,19 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") ->
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``encoded`` with ``decoded``: the bytes of its ``tokens``, each written where it
-    starts. Null tokens give null. An id outside ``ranks`` raises an error."""
-    shared = encoded.sparkSession.sparkContext.broadcast(_Vocabulary(ranks))
+    """``encoded`` with ``decoded``: the bytes of its ``tokens``, which must end where their
+    starts say. Null tokens give null. An id outside ``ranks`` raises an error.
 
-    @F.arrow_udf("binary")
-    def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token_of = shared.value.token_of
-        for batch in batches:
-            out = []
-            for tokens in batch:
-                if not tokens.is_valid:
-                    out.append(None)
-                    continue
-                ids, starts = (tokens[k].values.to_numpy() for k in ("ids", "starts"))
-                parts = list(map(token_of.__getitem__, ids.tolist()))
-                if len(starts) and starts[-1] + len(parts[-1]) != sum(map(len, parts)):
-                    raise ValueError("token starts do not fit the token ids")
-                out.append(b"".join(parts))
-            yield pa.array(out, pa.binary())
-
-    return encoded.withColumn("decoded", text_of("tokens"))
+    Tokens are looked up in one literal array, as large as the vocabulary file, so decoding
+    needs no Python worker beside the one that encodes.
+    """
+    token_of = {rank: token.hex() for token, rank in ranks.items()}
+    listed = ",".join(token_of.get(i, "") for i in range(max(token_of, default=0) + 1))
+    vocabulary = F.split(F.lit(listed), ",")
+    ids, starts = F.col("tokens.ids"), F.col("tokens.starts")
+    last = F.size(ids) - 1
+    end = F.get(starts, last) + F.length(F.get(vocabulary, F.get(ids, last))) / 2
+    joined = F.unhex(F.array_join(F.transform(ids, lambda i: F.get(vocabulary, i)), ""))
+    return encoded.withColumn("decoded", let(joined, lambda text: F.when(
+        text.isNull() | (F.size(ids) == 0) | F.coalesce(F.octet_length(text) == end, F.lit(False)), text
+    ).otherwise(F.raise_error(F.lit("token starts do not fit the token ids")).cast("binary"))))
