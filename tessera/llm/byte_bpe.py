@@ -27,7 +27,8 @@ from tessera.llm.expressions import let
 CHARS_AT_ONCE = 250_000
 CACHED_PIECES = 100_000
 SHORT_PIECE = 64
-NO_PAIR = 2**31  # above every rank
+SIDE_BY_SIDE = 2000
+NO_PAIR = 2**30  # above every rank
 BLOCK = 128
 
 # Classes of code points. The letters of English contractions have classes of their own.
@@ -147,30 +148,13 @@ def in_slices(texts: list[str], size: int = CHARS_AT_ONCE) -> Iterator[list[str]
         yield held
 
 
-def _merge_short(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The same by a scan per merge, which costs less than a heap while there are few pairs."""
-    tokens = [piece[i:i + 1] for i in range(len(piece))]
-    pairs = [ranks.get(piece[i:i + 2], NO_PAIR) for i in range(len(piece) - 1)]
-    while pairs and (least := min(pairs)) != NO_PAIR:
-        i = pairs.index(least)
-        tokens[i] += tokens.pop(i + 1)
-        del pairs[i]
-        if i:
-            pairs[i - 1] = ranks.get(tokens[i - 1] + tokens[i], NO_PAIR)
-        if i < len(pairs):
-            pairs[i] = ranks.get(tokens[i] + tokens[i + 1], NO_PAIR)
-    return [ranks[t] for t in tokens]
-
-
 def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of one piece: the pair of lowest rank merges first, the leftmost of equals.
 
-    A heap holds the pairs of a long piece, so that any length takes O(n log n)."""
+    A heap holds the pairs, so that any length takes O(n log n)."""
     if (whole := ranks.get(piece)) is not None:
         return [whole]
     n = len(piece)
-    if n <= SHORT_PIECE:
-        return _merge_short(piece, ranks)
     ends, before = list(range(1, n + 1)), list(range(-1, n))
     alive = [True] * n
 
@@ -195,16 +179,24 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class PieceCache(dict):
-    """Results by piece, worked out on first use; emptied when full."""
+    """Results by piece, worked out on first use. When full, it starts anew and keeps what it
+    held until it is full again, so pieces in steady use are never worked out twice."""
 
     def __init__(self, work_out: Callable[[bytes], object], size: int = CACHED_PIECES):
         super().__init__()
-        self.work_out, self.size = work_out, size
+        self.work_out, self.size, self.older = work_out, size, {}
 
-    def __missing__(self, piece: bytes) -> object:
+    def make_room(self) -> None:
         if len(self) >= self.size:
+            self.older = dict(self)
             self.clear()
-        self[piece] = result = self.work_out(piece)
+
+    def __missing__(self, piece: bytes) -> object:
+        self.make_room()
+        result = self.older.get(piece)
+        if result is None:
+            result = self.work_out(piece)
+        self[piece] = result
         return result
 
 
@@ -226,6 +218,63 @@ class _Vocabulary:
     def merged(self) -> PieceCache:
         return PieceCache(lambda piece: merge_pairs(piece, self.ranks))
 
+    @cached_property
+    def _pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every two tokens that make a third, as one sorted number, and the third's rank."""
+        made = {
+            a << 32 | b: rank for token, rank in self.ranks.items() for i in range(1, len(token))
+            if (a := self.ranks.get(token[:i])) is not None and (b := self.ranks.get(token[i:])) is not None
+        }
+        keys = np.array(sorted(made), np.int64)
+        return np.append(keys, -1), np.array([*(made[k] for k in keys.tolist()), NO_PAIR], np.int64)
+
+    def _pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys, made = self._pairs
+        wanted = left << 32 | right
+        at = np.searchsorted(keys[:-1], wanted)
+        return np.where(keys[at] == wanted, made[at], NO_PAIR)
+
+    def merge_side_by_side(self, pieces: list[bytes]) -> list[list[int]]:
+        """Token ids of each piece. Each round merges one pair in every piece that has one:
+        that of lowest rank, the leftmost of equals."""
+        single = np.array([self.ranks[bytes([i])] for i in range(256)], np.int64)
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        width = int(lengths.max())
+        filled = np.arange(width) < lengths[:, None]
+        ids = np.full((len(pieces), width + 1), -1, np.int64)
+        ids[:, :width][filled] = single[np.frombuffer(b"".join(pieces), np.uint8)]
+        pairs = np.full((len(pieces), width + 1), NO_PAIR, np.int64)
+        both = np.flatnonzero(ids.ravel()[1:] >= 0)
+        both = both[ids.ravel()[both] >= 0]
+        ids, pairs = ids.ravel(), pairs.ravel()
+        pairs[both] = self._pair_ranks(ids[both], ids[both + 1])
+        # Merged tokens leave a gap; each token knows its neighbours' places.
+        after, before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
+        first = np.arange(len(pieces)) * (width + 1)
+        while len(first):
+            at = first + pairs.reshape(-1, width + 1)[first // (width + 1)].argmin(axis=1)
+            merging = pairs[at] < NO_PAIR
+            first, at = first[merging], at[merging]
+            gone = after[at]
+            ids[at], ids[gone], pairs[gone] = pairs[at], -1, NO_PAIR
+            after[at] = after[gone]
+            before[after[gone]] = at
+            pairs[at] = self._pair_ranks(ids[at], ids[after[at]])
+            back = at[at > first]
+            pairs[before[back]] = self._pair_ranks(ids[before[back]], ids[back])
+        stays = ids >= 0
+        flat, ends = ids[stays].tolist(), np.cumsum(stays.reshape(-1, width + 1).sum(axis=1)).tolist()
+        return [flat[a:b] for a, b in zip([0, *ends], ends)]
+
+    def learn(self, pieces: set[bytes]) -> None:
+        """Put the short ones of ``pieces`` into the cache, merged side by side."""
+        unknown = pieces.difference(self.ranks).difference(self.merged.older)
+        new = sorted((p for p in unknown if p not in self.merged and len(p) <= SHORT_PIECE), key=len)
+        for i in range(0, len(new), SIDE_BY_SIDE):
+            part = new[i:i + SIDE_BY_SIDE]
+            self.merged.make_room()
+            self.merged.update(zip(part, self.merge_side_by_side(part)))
+
     @cached_property
     def size_of(self) -> np.ndarray:
         sizes = np.zeros(max(self.ranks.values(), default=0) + 1, np.int64)
@@ -250,11 +299,14 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") ->
 
     @F.arrow_udf("struct<ids:array<int>,starts:array<int>>")
     def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        merged, size_of = shared.value.merged, shared.value.size_of
+        vocabulary = shared.value
+        merged, size_of = vocabulary.merged, vocabulary.size_of
         for batch in batches:
             ids, starts, lengths = [], [], []
             for texts in in_slices([t or "" for t in batch.to_pylist()]):
-                for pieces in cut_pieces(texts):
+                cut = list(cut_pieces(texts))
+                vocabulary.learn(set(chain.from_iterable(cut)))
+                for pieces in cut:
                     own = np.array(list(chain.from_iterable(map(merged.__getitem__, pieces))), np.int64)
                     sizes = size_of[own]
                     ids.append(own.astype(np.int32))
