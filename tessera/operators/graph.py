@@ -9,6 +9,8 @@ checkpoint folder so the plan stays short and a lost executor costs one round at
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -330,13 +332,18 @@ def graph_rank_vs_degree(g: Graph, ranks: DataFrame | None = None) -> DataFrame:
     )
 
 
+def top_ranked(rank_degree: DataFrame, pool: int = 1000) -> DataFrame:
+    """The ``pool`` vertices of highest rank, rounded to 6 decimals, ties to the smaller id."""
+    return rank_degree.orderBy(F.round("pagerank", 6).desc(), F.asc("id")).limit(pool)
+
+
 def graph_rank_extremes(rank_degree: DataFrame, pool: int = 1000, k: int = 50) -> DataFrame:
     """Among the ``pool`` top-ranked vertices, the ``k`` with most and fewest out-edges.
 
     Ranks are rounded to 6 decimals for ordering so that float noise cannot reorder ties.
     """
     r = F.round("pagerank", 6)
-    top = rank_degree.orderBy(r.desc(), F.asc("id")).limit(pool)
+    top = top_ranked(rank_degree, pool)
     high = top.orderBy(F.desc("out_degree"), r.desc(), F.asc("id")).limit(k)
     low = top.orderBy(F.asc("out_degree"), r.desc(), F.asc("id")).limit(k)
     cols = ["id", "page_type", "pagerank", "out_degree"]
@@ -345,6 +352,32 @@ def graph_rank_extremes(rank_degree: DataFrame, pool: int = 1000, k: int = 50) -
     )
 
 
+def graph_influence_report(g: Graph, ranks: DataFrame, pool: int = 1000, k: int = 50) -> DataFrame:
+    """How rank is spread over page types: pages, their share of all rank, and how many are
+    among the ``pool`` top-ranked ones and their extremes of out-degree. ``ranks`` should be
+    saved ones, as they are read several times."""
+    rank_degree = graph_rank_vs_degree(g, ranks)
+    extremes = graph_rank_extremes(rank_degree, pool, k)
+    parts = [
+        g.vertices.join(ranks, on="id", how="left").select("page_type", F.lit("all").alias("part"), "pagerank"),
+        top_ranked(rank_degree, pool).select("page_type", F.lit("pool").alias("part"), "pagerank"),
+        extremes.select("page_type", F.col("group").alias("part"), "pagerank"),
+    ]
+    total = ranks.agg(F.sum("pagerank").alias("total")).scalar()
+
+    def pages(part: str) -> Column:
+        return F.count_if(F.col("part") == part)
+
+    return reduce(DataFrame.unionByName, parts).groupBy("page_type").agg(
+        pages("all").alias("pages"),
+        F.coalesce(F.sum(F.when(F.col("part") == "all", F.col("pagerank"))), F.lit(0.0)).alias("rank"),
+        pages("pool").alias("pool_pages"), pages("high").alias("high_pages"), pages("low").alias("low_pages"),
+    ).select(
+        "page_type", "pages", (100 * F.col("rank") / total).alias("rank_share_pct"),
+        "pool_pages", "high_pages", "low_pages",
+    )
+
+
 def graph_dominant_type(extremes: DataFrame) -> DataFrame:
     """Most common page type per extremes group, ties to the smaller text, null last."""
     counts = extremes.groupBy("group", "page_type").agg(F.count("*").alias("pages"))

@@ -292,3 +292,35 @@ def log_status_by_utc_hour(lines: DataFrame) -> DataFrame:
     return parsed.groupBy(F.date_trunc("hour", "ts").alias("hour"), "status").agg(
         F.count("*").alias("count")
     )
+
+
+def log_visits(lines: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Visits of each client over the well-formed lines: a request more than
+    ``gap_minutes`` after the client's previous one starts a new visit.
+
+    Requests of one block of that length always belong together. They are summed up before
+    the shuffle, so the busiest client brings a few dozen rows a day to the task that puts
+    its blocks in order. Among requests at the same moment the smallest path counts as the
+    first and as the last.
+    """
+    parsed, _ = log_parse_requests(lines)
+    gap = gap_minutes * 60_000_000
+    at = F.unix_micros("ts")
+    blocks = parsed.groupBy("client_ip", F.floor(at / gap).alias("block")).agg(
+        F.count("*").alias("requests"),
+        F.sum(F.coalesce("bytes", F.lit(0))).alias("bytes"),
+        F.min(F.struct("ts", "path")).alias("entry"),
+        F.min(F.struct((-at).alias("back"), "path", "ts")).alias("exit"),
+    )
+    in_order = Window.partitionBy("client_ip").orderBy("block")
+    since_last = F.unix_micros("entry.ts") + F.lag("exit.back").over(in_order)
+    visits = blocks.withColumn("starts", F.coalesce(since_last > gap, F.lit(True)).cast("int")).withColumn(
+        "visit", F.sum("starts").over(in_order)
+    )
+    return visits.groupBy("client_ip", "visit").agg(
+        F.min("entry").alias("entry"), F.min("exit").alias("exit"),
+        F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes"),
+    ).select(
+        "client_ip", F.col("entry.ts").alias("visit_start"), F.col("exit.ts").alias("visit_end"),
+        "requests", "bytes", F.col("entry.path").alias("entry_path"), F.col("exit.path").alias("exit_path"),
+    )

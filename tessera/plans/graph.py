@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import graph as ops
-from tessera.session import configure, read_table
+from tessera.session import configure, read_table, work_path
 from tessera.sources.files import scan_csv_strings
 
 
@@ -74,16 +74,31 @@ def graph_pagerank_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.graph_pagerank_rounds(page_graph(spark, tables_dir))
 
 
-def graph_rank_vs_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.graph_rank_vs_degree(page_graph(spark, tables_dir))
+def save_ranks(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """Rank every page once, save (id, pagerank) as a Parquet table and return that table.
+    The ranking jobs below take it as ``ranks``, in this run or a later one."""
+    graph_pagerank(spark, tables_dir).write.parquet(path)
+    return spark.read.parquet(path)
 
 
-def graph_rank_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.graph_rank_extremes(graph_rank_vs_degree(spark, tables_dir))
+def graph_rank_vs_degree(spark: SparkSession, tables_dir: str, ranks: DataFrame | None = None) -> DataFrame:
+    return ops.graph_rank_vs_degree(page_graph(spark, tables_dir), ranks)
 
 
-def graph_dominant_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.graph_dominant_type(graph_rank_extremes(spark, tables_dir))
+def graph_rank_extremes(spark: SparkSession, tables_dir: str, ranks: DataFrame | None = None) -> DataFrame:
+    return ops.graph_rank_extremes(graph_rank_vs_degree(spark, tables_dir, ranks))
+
+
+def graph_dominant_type(spark: SparkSession, tables_dir: str, ranks: DataFrame | None = None) -> DataFrame:
+    return ops.graph_dominant_type(graph_rank_extremes(spark, tables_dir, ranks))
+
+
+def graph_influence_report(spark: SparkSession, tables_dir: str, ranks: DataFrame | None = None) -> DataFrame:
+    """Spread of influence over page types, from saved ranks; without any, pages are ranked
+    once and the ranks saved below the checkpoint folder."""
+    if ranks is None:
+        ranks = save_ranks(spark, tables_dir, work_path(spark, "page-ranks"))
+    return ops.graph_influence_report(page_graph(spark, tables_dir), ranks)
 
 
 def graph_degree_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,6 +65,11 @@ def status_by_utc_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.log_status_by_utc_hour(_lines(spark, tables_dir))
 
 
+def visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits of each client, with their length, traffic, first and last path."""
+    return ops.log_visits(_lines(spark, tables_dir))
+
+
 def parse_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed requests of the well-formed lines of the ``access_log`` table."""
     parsed, _ = ops.log_parse_requests(_lines(spark, tables_dir))
@@ -252,3 +257,20 @@ STATUS_BY_UTC_HOUR_SQL = f"""
 SELECT date_trunc('hour', ts) AS hour, status, count(*) AS count
 FROM ({PARSE_REQUESTS_SQL}) GROUP BY 1, 2
 """
+
+VISITS_SQL = f"""
+WITH r AS (SELECT client_ip, ts, path, coalesce(bytes, 0) AS bytes FROM ({PARSE_REQUESTS_SQL})),
+s AS (
+  SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY client_ip ORDER BY ts) <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
+  FROM r
+),
+v AS (SELECT *, sum(starts) OVER (PARTITION BY client_ip ORDER BY ts, starts DESC ROWS UNBOUNDED PRECEDING) AS visit FROM s),
+e AS (
+  SELECT *, first_value(path) OVER (PARTITION BY client_ip, visit ORDER BY ts, path) AS entry_path,
+         first_value(path) OVER (PARTITION BY client_ip, visit ORDER BY ts DESC, path) AS exit_path
+  FROM v
+)
+SELECT client_ip, min(ts) AS visit_start, max(ts) AS visit_end, count(*) AS requests,
+       CAST(sum(bytes) AS BIGINT) AS bytes, min(entry_path) AS entry_path, min(exit_path) AS exit_path
+FROM e GROUP BY client_ip, visit
+"""

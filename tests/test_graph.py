@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -178,3 +178,25 @@ def test_components_on_a_long_chain(spark):
     e = spark.createDataFrame([(i + 1, i) for i in range(n - 1)], "id_1 bigint, id_2 bigint")
     comps = ops.graph_components(ops.graph_build(v, e))
     assert comps.agg(F.max("component")).first()[0] == 0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_influence_report_from_saved_ranks(spark, request, tmp_path, which):
+    tables = request.getfixturevalue(which)
+    ranks = plans.save_ranks(spark, tables, str(tmp_path / "ranks"))
+    got = {r.page_type: r for r in plans.graph_influence_report(spark, tables, ranks).collect()}
+    rank = {r.id: r.pagerank for r in ranks.collect()}
+    edges, vertices = _edges_and_vertices(tables)
+    type_of = dict(duck(tables).sql("SELECT id, page_type FROM page_nodes").fetchall())
+    degree = Counter(s for s, _ in edges)
+    assert set(rank) == set(vertices) and set(got) == set(type_of.values())
+
+    pool = sorted(degree, key=lambda v: (-round(rank[v], 6), v))[:1000]
+    high = sorted(pool, key=lambda v: (-degree[v], -round(rank[v], 6), v))[:50]
+    low = sorted(pool, key=lambda v: (degree[v], -round(rank[v], 6), v))[:50]
+    for name, ids in (("pages", vertices), ("pool_pages", pool), ("high_pages", high), ("low_pages", low)):
+        counts = Counter(type_of[v] for v in ids)
+        assert {t: r[name] for t, r in got.items()} == {t: counts[t] for t in got}
+    for page_type, row in got.items():
+        share = sum(r for v, r in rank.items() if type_of[v] == page_type) / sum(rank.values())
+        assert math.isclose(row.rank_share_pct, 100 * share, rel_tol=1e-9)

@@ -21,6 +21,7 @@ ORACLE_CASES = [
     (plans.parse_requests, plans.PARSE_REQUESTS_SQL, False),
     (plans.parse_quarantine, plans.PARSE_QUARANTINE_SQL, False),
     (plans.status_by_utc_hour, plans.STATUS_BY_UTC_HOUR_SQL, False),
+    (plans.visits, plans.VISITS_SQL, False),
 ]
 
 
@@ -142,3 +143,24 @@ def test_patterns_on_hand_written_lines(spark):
     parsed, quarantine = ops.log_parse_requests(entries)
     assert sorted(r.user_agent for r in parsed.collect()) == ["a", 'say \\"hi\\"']
     assert quarantine.count() == 2
+
+
+def test_visits_end_after_more_than_half_an_hour(spark):
+    # Requests made up for the test: (client, time, path, bytes).
+    requests = [
+        ("1.1.1.1", "23:50:00", "/b", "5"), ("1.1.1.1", "23:20:00", "/z", "-"), ("1.1.1.1", "23:20:00", "/a", "7"),
+        ("1.1.1.1", "23:50:00", "/c", "1"), ("1.1.1.1", "22:49:59", "/x", "2"), ("2.2.2.2", "23:20:00", "/y", "-"),
+    ]
+    lines = spark.createDataFrame(
+        [(f'{ip} - - [14/Nov/2024:{at} +0000] "GET {path} HTTP/1.1" 200 {size} "-" "a"',) for ip, at, path, size in requests],
+        "value string",
+    )
+    got = sorted(
+        (r.client_ip, f"{r.visit_start:%H:%M:%S}", f"{r.visit_end:%H:%M:%S}", r.requests, r.bytes, r.entry_path, r.exit_path)
+        for r in ops.log_visits(lines).collect()
+    )
+    assert got == [
+        ("1.1.1.1", "22:49:59", "22:49:59", 1, 2, "/x", "/x"),
+        ("1.1.1.1", "23:20:00", "23:50:00", 4, 13, "/a", "/b"),
+        ("2.2.2.2", "23:20:00", "23:20:00", 1, 0, "/y", "/y"),
+    ]
