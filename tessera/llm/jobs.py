@@ -140,8 +140,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, by five-word shingles."""
-    gone = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(gone, on="doc_id", how="left_anti").select(docs.columns)
+    return near_duplicates.remove_near_duplicates(docs)
 
 
 def drop_leaking(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

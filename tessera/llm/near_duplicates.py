@@ -183,16 +183,8 @@ def _across_components(members: DataFrame, percent: int, depth: int = 1) -> Data
     return pairs.unionByName(_across_components(cut_lineage(divided), percent, depth + 1)).distinct()
 
 
-def near_duplicates(
-    docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """One row per row of ``docs``: (doc_id, n_shingles, component_id, kept).
-
-    Rows whose shingle sets have ``100 * shared >= percent * union`` are linked, and linked
-    rows form a component, named by its smallest id; the row of that id is kept. A null
-    text or one without words is linked with nothing. Of rows that share the smallest id
-    one is kept; a null id is the largest. Other columns are ignored.
-    """
+def _verdicts(docs: DataFrame, width: int, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """The rows of ``near_duplicates`` with ``content``, a hash of their text."""
     rows = numbered(docs.select(
         F.col(id_col).alias("doc_id"), _signatures(width)(text_col).alias("s"),
         F.xxhash64(F.col(text_col), F.octet_length(text_col)).alias("content"),
@@ -220,13 +212,48 @@ def near_duplicates(
     of_class = classes.join(labels.withColumnRenamed("id", "rep"), on="rep", how="left").select(
         "digest", F.coalesce("component", "rep").alias("component")
     )
-    grouped = cut_lineage(rows.select("doc_id", "vertex", "n", "digest").join(
+    grouped = cut_lineage(rows.select("doc_id", "content", "vertex", "n", "digest").join(
         of_class, on="digest", how="left"
-    ).select("doc_id", "vertex", "n", F.coalesce("component", "vertex").alias("component")))
+    ).select("doc_id", "content", "vertex", "n", F.coalesce("component", "vertex").alias("component")))
     heads = grouped.groupBy("component").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "vertex")).alias("head")
     )
     return grouped.join(heads, on="component").select(
         "doc_id", F.col("n").alias("n_shingles"), F.col("head.doc_id").alias("component_id"),
-        (F.col("vertex") == F.col("head.vertex")).alias("kept"),
+        (F.col("vertex") == F.col("head.vertex")).alias("kept"), "content",
+    )
+
+
+def near_duplicates(
+    docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """One row per row of ``docs``: (doc_id, n_shingles, component_id, kept).
+
+    Rows whose shingle sets have ``100 * shared >= percent * union`` are linked, and linked
+    rows form a component, named by its smallest id; the row of that id is kept. A null
+    text or one without words is linked with nothing. Of rows that share the smallest id
+    one is kept; a null id is the largest. Other columns are ignored.
+    """
+    return _verdicts(docs, width, percent, id_col, text_col).drop("content")
+
+
+def remove_near_duplicates(
+    docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """``docs`` with the one row of each component that ``near_duplicates`` keeps; all else
+    stays as it is.
+
+    A row is known by its id and text together, as ids may be null or repeated. Rows that
+    share both are copies, of which any one may stay.
+    """
+    copies = cut_lineage(_verdicts(docs, width, percent, id_col, text_col).groupBy(
+        F.col("doc_id").alias("copy_id"), F.col("content").alias("copy_content")
+    ).agg(F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("all_stay")).where("not all_stay"))
+    same_row = docs[id_col].eqNullSafe(copies["copy_id"]) & (
+        F.xxhash64(docs[text_col], F.octet_length(docs[text_col])) == copies["copy_content"]
     )
+    single = docs.join(copies, on=same_row, how="left_anti")
+    repeated = copies.where("one_stays")
+    if repeated.limit(1).count() == 0:
+        return single
+    return single.unionByName(docs.join(repeated, on=same_row, how="left_semi").dropDuplicates([id_col, text_col]))

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from tessera.llm.jobs import drop_near_duplicates
 from tessera.llm.near_duplicates import near_duplicates
 
 
@@ -68,3 +69,18 @@ def test_repeated_and_null_ids(spark):
     got = sorted((str(r.doc_id), str(r.component_id), r.kept) for r in near_duplicates(docs).collect())
     assert got == [("7", "7", False), ("7", "7", True), ("None", "7", False), ("None", "None", True)]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    a, b, c, d = "a b c d e f", "g h i j k l", "m n o p q r", "s t u v w x"
+    rows = [
+        (7, a, 1), (7, a, 1), (8, a, 1),           # a row that occurs twice, and a copy
+        (1, b, 1), (2, b, 1), (2, c, 1),           # an id on a copy and on a text of its own
+        (None, d, 1), (None, d, 1), (None, c + " y", 1),
+        (9, None, 1), (9, None, 1), (None, "", 1), (None, "", 1),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n int")
+    got = drop_near_duplicates(spark, docs, "")
+    assert got.columns == docs.columns
+    want = [(7, a), (1, b), (2, c), (None, d), (None, c + " y"), (9, None), (9, None), (None, ""), (None, "")]
+    assert sorted(map(str, ((r.doc_id, r.text) for r in got.collect()))) == sorted(map(str, want))
