@@ -15,12 +15,40 @@ from pyspark.sql import functions as F
 from tessera.llm.expressions import let, numbered, positions
 from tessera.session import cut_lineage
 
-MALE_TITLES = ("Mr", "Herr", "Herrn", "Monsieur", "Señor", "Господин")
-FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Госпожа")
-_TITLE = f"(?:{'|'.join((*MALE_TITLES, *FEMALE_TITLES))})\\.?"
+MALE_TITLES = ("Mr", "Herr", "Herrn", "Monsieur", "M", "Señor", "Sr", "Господин")
+FEMALE_TITLES = (
+    "Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Mademoiselle", "Mlle", "Señora", "Sra", "Señorita", "Srta", "Dra",
+    "Госпожа",
+)
+NEUTRAL_TITLES = ("Dr", "Prof")
+_TITLE = "(?:M\\.|(?:{})(?!\\p{{L}})\\.?)".format(
+    "|".join(t for t in (*MALE_TITLES, *FEMALE_TITLES, *NEUTRAL_TITLES) if t != "M")
+)
+# "Luther King Sr.", "Maple Dr." and "size M." may also end an English sentence; these words
+# then open the next. Elsewhere they may be names ("Dr. He").
+_OPENERS = (
+    "A|After|All|Although|An|And|As|At|Before|But|By|For|From|He|Her|His|How|However|I|If|In|It|Its|My|No|Of|On|One|Or|"
+    "Our|She|Since|So|Some|That|The|Their|Then|There|These|They|This|Those|To|Turn|Was|We|What|When|Where|While|Who|"
+    "Why|With|You|Your"
+)
+_SENTENCE_END = "(?:\\p{Lu}[\\p{L}'’-]{1,30} (?:Sr|Dr)|(?<!\\p{L})M)\\. "
 _NAME_WORD = "\\p{Lu}[\\p{L}'’-]+"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
+# What follows the area code: groups of three or four digits, of two, or a single one.
+_SUBSCRIBER = "(?:[0-9]{3,4}(?:[ .-][0-9]{2,4}){1,2}|[0-9]{2}(?:[ .-][0-9]{2,3}){2,3}|[0-9]{5,9})"
+_PHONES = (
+    "(?:\\+[0-9]{1,3}[ .-]?)?(?:\\([0-9]{2,4}\\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-]?[0-9]{3,4}",
+    "\\+[0-9]{8,15}",
+    # +33 1 23 45 67 89, 0034 612 34 56 78, +49 (0)171 123 45 67
+    "(?:\\+|00)[1-9][0-9]{0,2}[ .-]?(?:\\(0\\) ?)?(?:\\([0-9]{1,5}\\) ?|[0-9]{1,5}[ ./-])" + _SUBSCRIBER,
+    # 030/12 34 56, 07911 123456
+    "(?:\\(0[1-9][0-9]{1,3}\\) ?|0[1-9][0-9]{1,3}(?: ?[/-] ?|[ .]))" + _SUBSCRIBER,
+    # 06 12 34 56 78, 612 34 56 78, 91 234 56 78; not within a longer row of pairs
+    "(?<![0-9A-F][.-])(?:0[1-9](?:[ .-][0-9]{2}){4}|[6-9][0-9]{2}(?:[ .-][0-9]{2}){3}"
+    "|[89][0-9][ .-][0-9]{3}(?:[ .-][0-9]{2}){2})(?!-[0-9A-F]{2}|\\.[0-9])",
+)
+
 # In order of preference where two patterns fit at the same place.
 PATTERNS = {
     "email": "(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]+\\.)+[A-Za-z]{2,}",
@@ -28,11 +56,11 @@ PATTERNS = {
     "iban": "(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "card": "(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9])",
     "id_number": "(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-    "phone": (
-        "(?<![0-9+])(?:\\+[0-9]{1,3}[ .-]?)?(?:\\([0-9]{2,4}\\) ?|[0-9]{2,4}[ .-])"
-        "[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])|(?<![0-9+])\\+[0-9]{8,15}(?![0-9])"
+    "phone": f"(?<![0-9+])(?=[0-9+(])(?:{'|'.join(_PHONES)})(?![0-9])",
+    "name": (
+        f"(?<!\\p{{L}}){_TITLE}(?: {_TITLE})*+ (?!(?<={_SENTENCE_END})(?:{_OPENERS})(?!\\p{{L}}))"
+        f"{_NAME_WORD}(?: {_NAME_WORD}){{0,2}}"
     ),
-    "name": f"(?<!\\p{{L}}){_TITLE} {_NAME_WORD}(?: {_NAME_WORD}){{0,2}}",
 }
 DETECTED = "|".join(PATTERNS.values())
 # Every entity holds an at sign, two digits in reach of each other or a title.
@@ -43,12 +71,12 @@ MAX_ATTEMPTS = 50
 NAME_PARTS = {
     "latin": (
         "ba be do fa ga ka le lo ma mi na no pe ra ro sa ta ti va we".split(),
-        {"female": ["ra", "lia", "na", "sa"], "male": ["ron", "bert", "mus", "rik"],
+        {"female": ["ra", "lia", "na", "sa"], "male": ["ron", "bert", "mus", "rik"], "given": ["lin", "vel", "mis", "den"],
          "family": ["mann", "ler", "son", "berg", "ton", "ner"]},
     ),
     "cyrillic": (
         "ба ве до га ка ле ло ма ми на но пе ра ро са та ти ва".split(),
-        {"female": ["на", "рия", "ла", "ся"], "male": ["слав", "мир", "рий", "тан"],
+        {"female": ["на", "рия", "ла", "ся"], "male": ["слав", "мир", "рий", "тан"], "given": ["ли", "ше", "жи", "лю"],
          "family": ["енко", "ский", "цев", "нин"]},
     ),
 }
@@ -122,7 +150,7 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
         return (
             F.when(kind == "email", email)
             .when(kind == "ip", octets)
-            .when(kind.isin("male", "female", "family"), _name(value, kind, digest, attempt))
+            .when(kind.isin("male", "female", "given", "family"), _name(value, kind, digest, attempt))
             .when(kind == "title", value)
             .otherwise(_same_format(value, digest))
         )
@@ -165,10 +193,15 @@ def _atoms(mention: Column) -> Column:
     single words of a name, so that a family name is recognised in every mention."""
 
     def of_name(word: Column) -> Column:
-        gender = F.when(F.regexp_replace(F.get(word, F.lit(0)), "\\.", "").isin(*MALE_TITLES), "male").otherwise("female")
-        return F.transform(word, lambda w, i: F.struct(
-            F.when(i == F.size(word) - 1, "family").when(i == 0, "title").otherwise(gender).alias("kind"),
-            w.alias("value"),
+        titles = F.transform(F.filter(word, lambda w: w.rlike(f"^{_TITLE}$")), lambda w: F.regexp_replace(w, "\\.", ""))
+        gender = F.when(F.arrays_overlap(titles, F.array(*map(F.lit, FEMALE_TITLES))), "female").when(
+            F.arrays_overlap(titles, F.array(*map(F.lit, MALE_TITLES))), "male"
+        ).otherwise("given")
+        return let(F.struct(gender.alias("gender"), F.size(titles).alias("n")), lambda told: F.transform(
+            word, lambda w, i: F.struct(
+                F.when(i == F.size(word) - 1, "family").when(i < told["n"], "title").otherwise(told["gender"]).alias("kind"),
+                w.alias("value"),
+            )
         ))
 
     kind = F.lit("family")
@@ -179,13 +212,26 @@ def _atoms(mention: Column) -> Column:
     ))
 
 
+def _with_known_gender(named: DataFrame) -> DataFrame:
+    """The dictionary ``named``, in which a given name after a title for either gender has
+    the surrogate that it has after "Mrs" or "Mr", if it occurs so."""
+    known = named.where(F.col("kind").isin("male", "female")).groupBy("value").agg(
+        F.min_by("surrogate", "kind").alias("known")
+    ).withColumn("kind", F.lit("given"))
+    return named.join(known, on=["kind", "value"], how="left").select(
+        "kind", "value", F.coalesce("known", "surrogate").alias("surrogate")
+    )
+
+
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with the personal data in ``text_col`` replaced; its columns and all texts
     without personal data stay as they are.
 
     Found are e-mail and IP addresses, phone, card, account and identity numbers, and names
     after a title; a family name found so is also replaced where it stands alone in the
-    same text. Null and empty texts and repeated rows are kept. Only texts that hold an
+    same text. Names that never follow a title are not found, nor are those that begin with
+    a small particle ("Herr von ..."), nor phone numbers written without any separator or
+    country code. Null and empty texts and repeated rows are kept. Only texts that hold an
     entity are written out and shuffled.
     """
     text = F.col(text_col)
@@ -205,7 +251,7 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     atoms = holding.select("row_id", F.posexplode("mentions").alias("at", "mention")).select(
         "row_id", "at", F.posexplode(_atoms(F.col("mention"))).alias("part", "atom")
     ).select("row_id", "at", "part", "atom.*")
-    replaced = atoms.join(surrogate_dictionary(atoms, key), on=["kind", "value"]).groupBy("row_id").agg(
+    replaced = atoms.join(_with_known_gender(surrogate_dictionary(atoms, key)), on=["kind", "value"]).groupBy("row_id").agg(
         F.sort_array(F.collect_list(F.struct("at", "part", "surrogate"))).alias("found")
     )
     gaps = F.split("text", F.col("pattern"), -1)

@@ -47,3 +47,39 @@ def test_no_surrogate_is_shared_or_real(spark):
     named = surrogate_dictionary(spark.createDataFrame(values * 2, "kind string, value string"), "k").collect()
     assert len(named) == 900
     assert len({r.surrogate for r in named} | {v for _, v in values}) == 1800
+
+
+def test_phones_and_titles_of_each_language(spark):
+    phones = {
+        "fr": ["06 12 34 56 78", "01.23.45.67.89", "+33 1 23 45 67 89", "+33 (0)6 12 34 56 78", "0033 1 23 45 67 89"],
+        "es": ["612 34 56 78", "91 234 56 78", "+34 612 34 56 78", "+34 91 234 56 78", "612 345 678"],
+        "de": ["030/12 34 56 78", "0171 123 45 67", "(089) 12 34 56", "+49 (0)171 1234567", "06221 54321"],
+        "en": ["07911 123456", "+44 (0)20 7946 0958", "555-123-4567", "(555) 123-4567"],
+    }
+    names = {
+        "fr": ["M. Dupont", "Mlle Anne Dupont", "Dr Dupont"], "es": ["Sr. Ibarra", "Sra. Ana Ibarra", "Dra. Ibarra"],
+        "de": ["Dr. Weber", "Herr Dr. Weber", "Frau Prof. Dr. Eva Weber"], "en": ["Dr. Kim Archer", "Prof. Archer", "Dr. He"],
+    }
+    cases = [(lang, x) for found in (phones, names) for lang, xs in found.items() for x in xs]
+    left = [
+        "on 05.06.2020 and 01-12-2020", "at 2021-03-04 05-06-07", "address 01-23-45-67-89-AB", "in 1999 2000 and 12 34 56",
+        "King Sr. The end", "at 5 Maple Dr. It is old", "Herr Dr. med.", "size M. However",
+    ]
+    docs = spark.createDataFrame(
+        [(i, f"({lang}) {x}, ok") for i, (lang, x) in enumerate(cases)] + [(100 + i, x) for i, x in enumerate(left)]
+        + [(200, "Dr. Ana Sol, Sra. Ana Gil")], "doc_id long, text string",
+    )
+    got = {r.doc_id: r.text for r in replace_personal_data(docs, "key").collect()}
+    for i, (lang, x) in enumerate(cases):
+        new = re.fullmatch(rf"\({lang}\) (.+), ok", got[i])[1]
+        if x[-1].isdigit():
+            assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", x), (x, new)
+            old_groups, new_groups = re.findall(r"\d{2,}", x), re.findall(r"\d{2,}", new)
+            assert sum(a == b for a, b in zip(old_groups, new_groups)) <= 1, (x, new)
+        else:
+            titles = re.match(r"(?:(?:Herr|Frau|Mlle|M\.|Sra?\.|Dra?\.?|Prof\.) )+", x)[0]
+            assert new.startswith(titles), (x, new)
+            assert not set(x[len(titles):].split()) & set(new.split()), (x, new)
+    assert [got[100 + i] for i in range(len(left))] == left
+    again = re.fullmatch(r"Dr\. (\w+) \w+, Sra\. (\w+) \w+", got[200])
+    assert again[1] == again[2] != "Ana"
