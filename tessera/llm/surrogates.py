@@ -66,6 +66,7 @@ DETECTED = "|".join(PATTERNS.values())
 # Every entity holds an at sign, two digits in reach of each other or a title.
 _MAY_HOLD = f"@|[0-9][ .()-]{{0,2}}[0-9]|(?<!\\p{{L}}){_TITLE} \\p{{Lu}}"
 MAX_ATTEMPTS = 50
+SAME_LENGTH_ATTEMPTS = 4  # for the local part of an e-mail address; later ones add letters
 
 # Syllables and endings that surrogate names are built from, by script and gender.
 NAME_PARTS = {
@@ -137,12 +138,15 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     def keyed(*parts: Column) -> Column:
         return F.sha2(F.concat_ws("\u0000", F.lit(key), *parts), 256)
 
+    def letters(digest: Column, n: Column | int) -> Column:
+        return F.translate(F.substring(digest, F.lit(1), F.lit(n) if isinstance(n, int) else n), "0123456789", "ghijklmnop")
+
     def made(digest: Column) -> Column:
         domain = F.substring_index(value, "@", -1)
         email = F.concat(
-            _same_format(F.substring_index(value, "@", 1), digest), F.lit("@"),
-            F.lower(F.translate(F.substring(keyed(domain), 1, 10), "0123456789", "ghijklmnop")),
-            F.lit(".example"),
+            _same_format(F.substring_index(value, "@", 1), digest),
+            letters(digest, F.greatest(attempt - (SAME_LENGTH_ATTEMPTS - 1), F.lit(0))), F.lit("@"),
+            letters(keyed(domain), 10), F.lit(".example"),
         )
         octets = F.array_join(F.transform(
             positions(1, F.lit(4)), lambda i: (_number(digest, i) % 254 + 1).cast("string")

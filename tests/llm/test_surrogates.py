@@ -83,3 +83,10 @@ def test_phones_and_titles_of_each_language(spark):
     assert [got[100 + i] for i in range(len(left))] == left
     again = re.fullmatch(r"Dr\. (\w+) \w+, Sra\. (\w+) \w+", got[200])
     assert again[1] == again[2] != "Ana"
+
+
+def test_short_addresses_never_run_out(spark):
+    values = [("email", f"{i:02d}@short.example") for i in range(100)]
+    named = surrogate_dictionary(spark.createDataFrame(values, "kind string, value string"), "k").collect()
+    assert len({r.surrogate for r in named}) == 100
+    assert all(re.fullmatch(r"\d\d[a-p]*@[a-p]+\.example", r.surrogate) for r in named)
