@@ -90,3 +90,10 @@ def test_short_addresses_never_run_out(spark):
     named = surrogate_dictionary(spark.createDataFrame(values, "kind string, value string"), "k").collect()
     assert len({r.surrogate for r in named}) == 100
     assert all(re.fullmatch(r"\d\d[a-p]*@[a-p]+\.example", r.surrogate) for r in named)
+
+
+def test_endless_domain_does_not_end_the_job(spark):
+    """A made-up address whose domain has far more labels than a host name may have."""
+    text = "x@" + "a." * 200_000 + "example and jo@mail.example"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert "jo@mail.example" not in replace_personal_data(docs, "key").first().text
