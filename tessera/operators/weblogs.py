@@ -37,11 +37,12 @@ STATUS_PATTERN = r"""^[^\[]*\[[^\]]*\][^"]*"[^"]*" ([0-9]+)"""
 
 # A whole combined-log entry: address, two tokens, [dd/Mon/yyyy:HH:MM:SS +hhmm],
 # "METHOD path protocol", status, bytes or '-', "referrer", "agent". The last two may hold
-# a quote only behind a backslash.
+# a quote only behind a backslash. Their loops are possessive: they never step back, so the
+# matcher needs no stack however many escapes a line holds.
 COMBINED_ENTRY = (
     r"""^(\S+) \S+ \S+ \[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\] """
     r""""([^ "]+) ([^ "]+) ([^ "]+)" ([0-9]+) ([0-9]+|-) """
-    r""""([^"\\]*(?:\\.[^"\\]*)*)" "([^"\\]*(?:\\.[^"\\]*)*)"$"""
+    r""""([^"\\]*+(?:\\.[^"\\]*+)*+)" "([^"\\]*+(?:\\.[^"\\]*+)*+)"\z"""
 )
 COMBINED_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
@@ -101,8 +102,10 @@ def log_status_by_hour(lines: DataFrame) -> DataFrame:
 def log_top_platforms(lines: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most frequent user-agent platform fragments with their share of those ``n``.
 
-    A fragment runs from a '(' to the last digit before the next ')'."""
-    fragments = lines.select(F.explode(F.split("value", "\\)")).alias("part")).where(
+    A fragment runs from a '(' to the last digit before the next ')'; without one there is
+    no fragment."""
+    parts = F.split("value", "\\)")
+    fragments = lines.select(F.explode(F.slice(parts, F.lit(1), F.size(parts) - 1)).alias("part")).where(
         F.col("part").contains("(")
     ).select(
         F.regexp_replace(F.expr("substr(part, instr(part, '(') + 1)"), "[^0-9]+$", "").alias("raw")

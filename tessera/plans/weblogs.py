@@ -89,8 +89,8 @@ def parse_requests_job(spark: SparkSession, log_path: str, out_dir: str) -> Data
     """Read a text log, write its typed requests and its quarantined raw lines, and return
     the written requests.
 
-    Both outputs come from one scan and one write: every line is tagged ``parsed`` or
-    ``quarantine`` and the tag is the partition folder, so ``out_dir/kind=parsed`` holds
+    Both outputs come from one write: every line is tagged ``parsed`` or ``quarantine`` and
+    the tag is the partition folder, so ``out_dir/kind=parsed`` holds
     the requests and ``out_dir/kind=quarantine`` the raw text of every other line.
     """
     configure(spark)
@@ -157,7 +157,7 @@ GROUP BY day, hour, status
 """
 
 TOP_PLATFORMS_SQL = r"""
-WITH part AS (SELECT unnest(string_split(value, ')')) AS p FROM access_log),
+WITH part AS (SELECT unnest(string_split(value, ')')[:-2]) AS p FROM access_log),
 raw AS (SELECT regexp_replace(substr(p, strpos(p, '(') + 1), '[^0-9]+$', '') AS f FROM part WHERE strpos(p, '(') > 0),
 frag AS (SELECT regexp_replace(f, '^/+', '') AS platform FROM raw WHERE f <> ''),
 top AS (SELECT platform, count(*) AS count FROM frag GROUP BY 1 ORDER BY count DESC, platform LIMIT 10)
@@ -219,11 +219,14 @@ SELECT c.ip, r.latitude, r.longitude, c.requests
 FROM ({CLIENT_REQUESTS_SQL}) c JOIN r ON c.ip = r.ip
 """
 
+# DuckDB matches without backtracking and has no possessive loops.
+_ENTRY = ops.COMBINED_ENTRY.replace("*+", "*")
+
 PARSE_REQUESTS_SQL = rf"""
 WITH m AS (
-  SELECT regexp_extract(value, '{ops.COMBINED_ENTRY}',
+  SELECT regexp_extract(value, '{_ENTRY}',
          ['client_ip', 'ts', 'method', 'path', 'protocol', 'status', 'bytes', 'referrer', 'user_agent']) AS g
-  FROM access_log WHERE regexp_full_match(value, '{ops.COMBINED_ENTRY}')
+  FROM access_log WHERE regexp_full_match(value, '{_ENTRY}')
 ),
 t AS (
   SELECT g.client_ip, try_strptime(g.ts, '%d/%b/%Y:%H:%M:%S %z') AS ts, g.method, g.path, g.protocol,
@@ -239,8 +242,8 @@ WHERE ts IS NOT NULL AND status IS NOT NULL AND (raw_bytes = '-' OR bytes IS NOT
 
 PARSE_QUARANTINE_SQL = rf"""
 WITH m AS (
-  SELECT value, regexp_full_match(value, '{ops.COMBINED_ENTRY}') AS shape,
-         regexp_extract(value, '{ops.COMBINED_ENTRY}',
+  SELECT value, regexp_full_match(value, '{_ENTRY}') AS shape,
+         regexp_extract(value, '{_ENTRY}',
          ['client_ip', 'ts', 'method', 'path', 'protocol', 'status', 'bytes', 'referrer', 'user_agent']) AS g
   FROM access_log
 )

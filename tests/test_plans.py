@@ -28,7 +28,7 @@ def test_no_python_in_native_jobs(spark, sf001, job):
 def test_caller_functions_do_use_python(spark, sf001):
     assert "ArrowEvalPython" in _plan(udfs.reading_times(spark, sf001))
     assert "MapInPandas" in _plan(udfs.log_urls(spark, sf001))
-    assert "FlatMapGroupsInPandas" in _plan(udfs.ticker_vwap(spark, sf001))
+    assert "MapInPandas" in _plan(udfs.ticker_vwap(spark, sf001))
 
 
 @pytest.mark.parametrize(

@@ -164,3 +164,23 @@ def test_visits_end_after_more_than_half_an_hour(spark):
         ("1.1.1.1", "23:20:00", "23:50:00", 4, 13, "/a", "/b"),
         ("2.2.2.2", "23:20:00", "23:20:00", 1, 0, "/y", "/y"),
     ]
+
+
+def test_odd_lines_never_end_the_job(spark):
+    """Made-up lines: very many escapes, and a carriage return behind the entry."""
+    entry = '10.0.0.1 - - [01/Nov/2024:10:15:00 +0100] "GET / HTTP/1.1" 200 1 "-" "{}"'
+    escapes = entry.format('\\"' * 200_000)
+    lines = [escapes, entry.format("a") + "\r", entry.format("a"), escapes[:-1]]
+    parsed, quarantine = ops.log_parse_requests(spark.createDataFrame([(v,) for v in lines], "value string"))
+    assert sorted(len(r.user_agent) for r in parsed.collect()) == [1, 400_000]
+    assert {r.raw_line for r in quarantine.collect()} == {lines[1], lines[3]}
+
+
+def test_addresses_with_leading_zeros_are_not_clients(spark):
+    lines = spark.createDataFrame([("010.1.1.1 - -",), ("10.1.1.1 - -",)], "value string")
+    assert [r.ip for r in ops.log_distinct_ips(lines).collect()] == ["10.1.1.1"]
+
+
+def test_platforms_need_a_closing_bracket(spark):
+    lines = spark.createDataFrame([("a (X11; 64) (open 7",), ("(no end 5",), (None,)], "value string")
+    assert [r.platform for r in ops.log_top_platforms(lines).collect()] == ["X11; 64"]
