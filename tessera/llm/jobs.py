@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import (
-    byte_bpe, decontamination, language_id, near_duplicates, quality_ledger, secrets, sharding,
-    surrogates, token_counts, toxicity,
+    byte_bpe, decontamination, language_id, near_duplicates, quality_classifier, quality_ledger, secrets,
+    sharding, surrogates, token_counts, toxicity,
 )
 from tessera.session import read_table
 
@@ -120,6 +120,17 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of each document, learned from two thirds of the labelled documents."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = _fold(3) == 1
+    model = quality_classifier.learn_quality(docs, read_table(spark, tables_dir, "labels").where(~held_out))
+    return quality_classifier.score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard of each document, with at most 128 MiB of text in a shard."""
     docs = read_table(spark, tables_dir, "documents").select(
