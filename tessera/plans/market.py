@@ -12,10 +12,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.orderbook import orderbook_decode as decode_messages
 from tessera.functions.orderbook import orderbook_encode
+from tessera.operators.asof import as_of_join
+from tessera.operators.books import rebuild_books
 from tessera.session import configure, read_table
 from tessera.streaming import market as ops
 from tessera.streaming import runner
@@ -152,6 +155,29 @@ def ticker(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "ticker")
 
 
+def trade_quote_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trade beside the order-book price in force at its time, and their gap in percent,
+    to measure how far the two feeds differ. A trade delivered twice counts once."""
+    trades = ticker(spark, tables_dir).select("product_id", "trade_id", "time", "side", "price").dropDuplicates(
+        ["product_id", "trade_id"])
+    in_force = quotes(spark, tables_dir).select(
+        F.replace("symbol", F.lit("/"), F.lit("-")).alias("product_id"), F.col("ts").alias("time"),
+        "ingest_time", "topic_partition", "msg_offset", "price",
+    )
+    matched = as_of_join(trades, in_force, "product_id", "time", ("ingest_time", "topic_partition", "msg_offset"))
+    quote = F.col("match.price")
+    return matched.select(
+        "product_id", "trade_id", "time", "side", "price", F.col("match.time").alias("quote_ts"),
+        quote.alias("quote_price"), F.when(quote != 0, 100 * (F.col("price") - quote) / quote).alias("gap_pct"),
+    )
+
+
+def orderbook_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best prices and depth of each symbol's book after every valid message."""
+    configure(spark)
+    return rebuild_books(decode_messages(read_table(spark, tables_dir, "orderbook_messages")).where("is_valid"))
+
+
 ISO_INSTANT_SQL = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})"
 
 ORDERBOOK_DECODE_SQL = rf"""
@@ -197,3 +223,15 @@ SELECT *, CASE WHEN best_bid IS NOT NULL AND best_ask IS NOT NULL THEN (best_bid
                ELSE coalesce(best_bid, best_ask) END AS price
 FROM q WHERE coalesce(best_bid, best_ask) IS NOT NULL
 """
+
+TRADE_QUOTE_MATCH_SQL = rf"""
+WITH t AS (SELECT DISTINCT ON (product_id, trade_id) product_id, trade_id, time, side, price FROM ticker),
+q AS (
+  SELECT replace(symbol, '/', '-') AS product_id, ts AS quote_ts,
+         max_by(price, (ingest_time, topic_partition, msg_offset)) AS quote_price
+  FROM ({QUOTES_SQL}) GROUP BY 1, 2
+)
+SELECT t.product_id, trade_id, time, side, price, quote_ts, quote_price,
+       CASE WHEN quote_price <> 0 THEN 100 * (price - quote_price) / quote_price END AS gap_pct
+FROM t ASOF LEFT JOIN q ON t.product_id = q.product_id AND t.time >= q.quote_ts
+"""
