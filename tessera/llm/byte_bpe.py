@@ -4,7 +4,7 @@ Texts are first cut into pieces (contractions, words, numbers, symbols and white
 The cut is made for many texts at once on arrays: every code point has a class, every
 class maps automaton states to states, and since such maps compose associatively, blocks
 of text are scanned side by side and joined afterwards. Pieces are then merged pair by
-pair, each distinct piece once per cache.
+pair, each distinct piece once as long as a worker remembers it.
 """
 
 from __future__ import annotations
@@ -12,36 +12,50 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-import unicodedata
-from collections.abc import Callable, Iterator
+from bisect import bisect_right
+from collections.abc import Iterator
 from functools import cached_property, lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.expressions import let
 
 CHARS_AT_ONCE = 250_000
-CACHED_PIECES = 100_000
+CACHED_PIECES = 250_000
 SHORT_PIECE = 64
-SIDE_BY_SIDE = 2000
+SIDE_BY_SIDE = 4000
 NO_PAIR = 2**30  # above every rank
 BLOCK = 128
 
 # Classes of code points. The letters of English contractions have classes of their own.
 OTHER, LETTER, NUMBER, SPACE, BLANK, QUOTE, STMD, R, V, L, E, BREAK = range(12)
-# Code points that Unicode counts as white space, besides the blank.
-WHITE_SPACE = (
-    *range(0x09, 0x0E), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
-)
 # States after a code point. Q is a quote that may open a contraction; QR, QV and QL have
 # read half of one; DONE has read a whole one.
 GAP, AFTER_BLANK, WORD, DIGITS, SYMBOLS, Q, QR, QV, QL, DONE = range(10)
 
 
+@lru_cache(maxsize=1)
+def character_classes() -> np.ndarray:
+    """The class of each code point. Letters, numbers and white space are those of the tokenizer
+    library, whose version of Unicode may be newer than Python's: a splitting pattern that
+    only finds one class gives back its members."""
+    every = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000))))
+    kinds = np.zeros(0x110000, np.uint8)
+    for pattern, kind in ((r"\p{L}", LETTER), (r"\p{N}", NUMBER), (r"\s", SPACE)):
+        finder = tiktoken.Encoding(
+            "class", pat_str=pattern, mergeable_ranks={bytes([i]): i for i in range(256)}, special_tokens={})
+        members = finder.decode_bytes(finder.encode_ordinary(every)).decode()
+        kinds[np.frombuffer(members.encode("utf-32-le"), np.uint32)] = kind
+    for chars, kind in ((" ", BLANK), ("'", QUOTE), ("stmd", STMD), ("r", R), ("v", V), ("l", L), ("e", E)):
+        kinds[[ord(c) for c in chars]] = kind
+    return kinds
+
+
 def _next_state(state: int, kind: int) -> int:
     if kind in (BREAK, SPACE):
         return GAP
@@ -55,30 +69,20 @@ def _next_state(state: int, kind: int) -> int:
 
 
 @lru_cache(maxsize=1)
-def _automaton() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Class of each code point; map number of each class; composition table of all maps
-    that texts can give; the maps themselves."""
-    kinds = np.zeros(0x110000, np.uint8)
-    for code in range(0x110000):
-        general = unicodedata.category(chr(code))[0]
-        if general in "LN":
-            kinds[code] = LETTER if general == "L" else NUMBER
-    kinds[list(WHITE_SPACE)] = SPACE
-    for chars, kind in ((" ", BLANK), ("'", QUOTE), ("stmd", STMD), ("r", R), ("v", V), ("l", L), ("e", E)):
-        kinds[[ord(c) for c in chars]] = kind
-
+def _automaton() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Map number of each class; composition table of all maps that texts can give; the maps."""
     single = [tuple(_next_state(s, k) for s in range(10)) for k in range(12)]
     maps = list(dict.fromkeys(single))
     for one in maps:  # grows until closed under composition
         maps += dict.fromkeys(m for g in single if (m := tuple(g[s] for s in one)) not in maps)
     number = {m: i for i, m in enumerate(maps)}
     composed = np.array([[number[tuple(b[s] for s in a)] for b in maps] for a in maps], np.uint8)
-    return kinds, np.array([number[m] for m in single], np.uint8), composed, np.array(maps, np.uint8)
+    return np.array([number[m] for m in single], np.uint8), composed, np.array(maps, np.uint8)
 
 
 def _states(steps: np.ndarray, start: int = GAP) -> np.ndarray:
     """State after each step, by scanning blocks in parallel and then chaining them."""
-    composed, maps = _automaton()[2:]
+    _, composed, maps = _automaton()
     if len(steps) <= BLOCK:
         out = np.empty(len(steps), np.uint8)
         for i, step in enumerate(steps):
@@ -94,45 +98,49 @@ def _states(steps: np.ndarray, start: int = GAP) -> np.ndarray:
     return maps[scan, entry].T.reshape(-1)[:len(steps)]
 
 
-def cut_pieces(texts: list[str]) -> Iterator[list[bytes]]:
-    """The pieces of each text, as UTF-8; joined they give the text back."""
-    kinds, steps = _automaton()[:2]
-    lengths = np.array([len(t) for t in texts])
+# By state before and after a code point: whether it goes on with the piece before it. Half a
+# contraction does so only when the next code point completes it.
+_GOES_ON = np.zeros((10, 10), bool)
+for _before, _after in (
+    *((state, WORD) for state in (WORD, QR, QV, QL)), (DIGITS, DIGITS), (SYMBOLS, SYMBOLS), (Q, SYMBOLS),
+    *((state, DONE) for state in range(10)),
+):
+    _GOES_ON[_before, _after] = True
+_WHITE = np.isin(np.arange(12), (SPACE, BLANK))
+_TEXT = ~_WHITE & (np.arange(12) != BREAK)
+
+
+def _moved(values: np.ndarray, by: int, edge: int | bool) -> np.ndarray:
+    """Each value's neighbour before it (``by`` 1) or after it (-1)."""
+    out = np.roll(values, by)
+    out[0 if by > 0 else -1] = edge
+    return out
+
+
+def cut_pieces(texts: list[str], kinds: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    """The pieces of all texts in a row, as UTF-8, and how many belong to each text.
+
+    ``kinds`` are the :func:`character_classes`."""
     data = "\n".join([*texts, ""])  # one break after each text
     kind = kinds[np.frombuffer(data.encode("utf-32-le"), np.uint32)]
-    breaks = np.cumsum(lengths + 1) - 1
+    breaks = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1) - 1
     kind[breaks] = BREAK
-    state = _states(steps[kind])
-    before = np.concatenate([[GAP], state[:-1]])
-    kind_before = np.concatenate([[BREAK], kind[:-1]])
-    kind_after = np.concatenate([kind[1:], [BREAK]])
-    state_after = np.concatenate([state[1:], [GAP]])
-
-    def white(k: np.ndarray) -> np.ndarray:
-        return (k == SPACE) | (k == BLANK)
-
+    state = _states(_automaton()[0][kind])
+    goes_on = _GOES_ON.ravel()[_moved(state, 1, GAP) * 10 + state]
+    goes_on |= (state >= QR) & (state <= QL) & _moved(state == DONE, -1, False)
+    goes_on |= _moved(kind == BLANK, 1, False)
     # White space is one piece, but its last character stands alone before other text,
     # or joins it when it is a blank.
-    last_white = ~white(kind_after) & (kind_after != BREAK)
-    goes_on = (
-        ((state == WORD) & np.isin(before, (WORD, QR, QV, QL)))
-        | ((state == DIGITS) & (before == DIGITS))
-        | ((state == SYMBOLS) & ((before == SYMBOLS) | (before == Q)))
-        | (state == DONE)
-        | ((state >= QR) & (state <= QL) & (state_after == DONE))
-    )
-    starts = np.where(
-        white(kind), ~white(kind_before) | last_white, (kind_before != BLANK) & ~goes_on
-    )
+    white = _WHITE[kind]
+    starts = np.where(white, ~_moved(white, 1, False) | _moved(_TEXT[kind], -1, False), ~goes_on)
     starts[breaks] = True
     raw = data.encode()
-    at_byte = np.flatnonzero((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80)
-    bounds = at_byte[starts].tolist()
-    pieces = [raw[a:b] for a, b in zip(bounds, bounds[1:])]
-    first = 0
-    for last in np.searchsorted(np.flatnonzero(starts), breaks).tolist():
-        yield pieces[first:last]
-        first = last + 1
+    first = np.flatnonzero(starts)
+    at_byte = first if len(raw) == len(data) else np.flatnonzero((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80)[first]
+    real = kind[first] != BREAK
+    begins, ends = at_byte[real].tolist(), np.append(at_byte[1:], len(raw))[real].tolist()
+    counts = np.diff(np.cumsum(real)[~real], prepend=0)
+    return [raw[a:b] for a, b in zip(begins, ends)], counts
 
 
 def in_slices(texts: list[str], size: int = CHARS_AT_ONCE) -> Iterator[list[str]]:
@@ -178,28 +186,6 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[piece[i:ends[i]]] for i in range(n) if alive[i]]
 
 
-class PieceCache(dict):
-    """Results by piece, worked out on first use. When full, it starts anew and keeps what it
-    held until it is full again, so pieces in steady use are never worked out twice."""
-
-    def __init__(self, work_out: Callable[[bytes], object], size: int = CACHED_PIECES):
-        super().__init__()
-        self.work_out, self.size, self.older = work_out, size, {}
-
-    def make_room(self) -> None:
-        if len(self) >= self.size:
-            self.older = dict(self)
-            self.clear()
-
-    def __missing__(self, piece: bytes) -> object:
-        self.make_room()
-        result = self.older.get(piece)
-        if result is None:
-            result = self.work_out(piece)
-        self[piece] = result
-        return result
-
-
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
     """Ranks by token from a ``.tiktoken`` file, by default the 50k vocabulary in the folder
     that TOKENIZER_DIR names."""
@@ -208,31 +194,95 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class _Vocabulary:
-    """Ranks as they are broadcast. What a worker derives from them stays for its next tasks."""
+class _PairRanks:
+    """Ranks of token pairs that merge. Pairs share places of a table; one that finds its place
+    taken lies in the next, smaller table."""
+
+    def __init__(self, pairs: np.ndarray, ranks: np.ndarray):
+        self.tables = []
+        while len(pairs):
+            held = np.full(1 << int(2 * len(pairs)).bit_length(), -1, np.int64)
+            place = self._place(pairs, len(held), len(self.tables))
+            held[place] = pairs
+            made = np.zeros(len(held), np.int64)
+            here = held[place] == pairs
+            made[place[here]] = ranks[here]
+            self.tables.append((held, made))
+            pairs, ranks = pairs[~here], ranks[~here]
+
+    @staticmethod
+    def _place(pairs: np.ndarray, size: int, level: int) -> np.ndarray:
+        mixed = pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15 + 2 * level)
+        return (mixed >> np.uint64(65 - size.bit_length())).view(np.int64)
+
+    def of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair, NO_PAIR where the two don't merge."""
+        pairs = left << 32 | right
+        out, rest = np.full(len(pairs), NO_PAIR, np.int64), np.arange(len(pairs))
+        for level, (held, made) in enumerate(self.tables):
+            place = self._place(pairs[rest], len(held), level)
+            found = held[place]
+            here = found == pairs[rest]
+            out[rest[here]] = made[place[here]]
+            rest = rest[~here & (found >= 0)]
+        return out
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
 
-    @cached_property
-    def merged(self) -> PieceCache:
-        return PieceCache(lambda piece: merge_pairs(piece, self.ranks))
+class _Vocabulary:
+    """Ranks and character classes as they are broadcast. What a worker derives from them stays
+    for its next tasks: every piece it meets gets a number, under which its token ids lie in
+    one flat array."""
+
+    def __init__(self, ranks: dict[bytes, int], kinds: np.ndarray):
+        self.ranks, self.kinds = ranks, kinds
+        self.number: dict[bytes, int] = {}
 
     @cached_property
-    def _pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """Every two tokens that make a third, as one sorted number, and the third's rank."""
+    def _pairs(self) -> _PairRanks:
+        """Every two tokens that make a third, as one number, and the third's rank."""
         made = {
             a << 32 | b: rank for token, rank in self.ranks.items() for i in range(1, len(token))
             if (a := self.ranks.get(token[:i])) is not None and (b := self.ranks.get(token[i:])) is not None
         }
-        keys = np.array(sorted(made), np.int64)
-        return np.append(keys, -1), np.array([*(made[k] for k in keys.tolist()), NO_PAIR], np.int64)
-
-    def _pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        keys, made = self._pairs
-        wanted = left << 32 | right
-        at = np.searchsorted(keys[:-1], wanted)
-        return np.where(keys[at] == wanted, made[at], NO_PAIR)
+        return _PairRanks(np.fromiter(made, np.int64, len(made)), np.fromiter(made.values(), np.int64, len(made)))
+
+    def _start_anew(self) -> None:
+        """Know the tokens only, each a piece of one id."""
+        self.number = {token: i for i, token in enumerate(self.ranks)}
+        self.ids = np.fromiter(self.ranks.values(), np.int64, len(self.ranks))
+        self.ends = np.arange(len(self.ranks) + 1)
+
+    def _learn(self, new: list[bytes]) -> None:
+        merged: list[list[int]] = []
+        short = bisect_right(new, SHORT_PIECE, key=len)
+        for i in range(0, short, SIDE_BY_SIDE):
+            merged += self.merge_side_by_side(new[i:min(short, i + SIDE_BY_SIDE)])
+        merged += [merge_pairs(piece, self.ranks) for piece in new[short:]]
+        self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
+        lengths = np.fromiter(map(len, merged), np.int64, len(merged))
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(lengths))
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(merged), np.int64, int(lengths.sum())))
+
+    def _numbers(self, pieces: list[bytes]) -> np.ndarray:
+        """The number of each piece; new ones are learned, in a fresh table when it is full."""
+        if len(self.number) > len(self.ranks) + CACHED_PIECES or not self.number:
+            self._start_anew()
+        numbers = np.fromiter(map(self.number.get, pieces, repeat(-1)), np.int64, len(pieces))
+        missing = np.flatnonzero(numbers < 0)
+        unknown = [pieces[i] for i in missing.tolist()]
+        self._learn(sorted(set(unknown), key=len))
+        numbers[missing] = np.fromiter(map(self.number.__getitem__, unknown), np.int64, len(unknown))
+        return numbers
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts in a row, and how many belong to each text."""
+        pieces, counts = cut_pieces(texts, self.kinds)
+        at = self._numbers(pieces)
+        first = self.ends[at]
+        lengths = self.ends[at + 1] - first
+        total = np.append(0, np.cumsum(lengths))
+        ids = self.ids[np.repeat(first - total[:-1], lengths) + np.arange(total[-1])]
+        return ids, np.diff(total[np.append(0, np.cumsum(counts))])
 
     def merge_side_by_side(self, pieces: list[bytes]) -> list[list[int]]:
         """Token ids of each piece. Each round merges one pair in every piece that has one:
@@ -247,7 +297,7 @@ class _Vocabulary:
         both = np.flatnonzero(ids.ravel()[1:] >= 0)
         both = both[ids.ravel()[both] >= 0]
         ids, pairs = ids.ravel(), pairs.ravel()
-        pairs[both] = self._pair_ranks(ids[both], ids[both + 1])
+        pairs[both] = self._pairs.of(ids[both], ids[both + 1])
         # Merged tokens leave a gap; each token knows its neighbours' places.
         after, before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
         first = np.arange(len(pieces)) * (width + 1)
@@ -259,22 +309,13 @@ class _Vocabulary:
             ids[at], ids[gone], pairs[gone] = pairs[at], -1, NO_PAIR
             after[at] = after[gone]
             before[after[gone]] = at
-            pairs[at] = self._pair_ranks(ids[at], ids[after[at]])
-            back = at[at > first]
-            pairs[before[back]] = self._pair_ranks(ids[before[back]], ids[back])
+            left = np.concatenate([at[ids[after[at]] >= 0], before[at[at > first]]])
+            pairs[at] = NO_PAIR
+            pairs[left] = self._pairs.of(ids[left], ids[after[left]])
         stays = ids >= 0
         flat, ends = ids[stays].tolist(), np.cumsum(stays.reshape(-1, width + 1).sum(axis=1)).tolist()
         return [flat[a:b] for a, b in zip([0, *ends], ends)]
 
-    def learn(self, pieces: set[bytes]) -> None:
-        """Put the short ones of ``pieces`` into the cache, merged side by side."""
-        unknown = pieces.difference(self.ranks).difference(self.merged.older)
-        new = sorted((p for p in unknown if p not in self.merged and len(p) <= SHORT_PIECE), key=len)
-        for i in range(0, len(new), SIDE_BY_SIDE):
-            part = new[i:i + SIDE_BY_SIDE]
-            self.merged.make_room()
-            self.merged.update(zip(part, self.merge_side_by_side(part)))
-
     @cached_property
     def size_of(self) -> np.ndarray:
         sizes = np.zeros(max(self.ranks.values(), default=0) + 1, np.int64)
@@ -283,8 +324,8 @@ class _Vocabulary:
         return sizes
 
 
-def _lists(values: np.ndarray, lengths: list[int]) -> pa.ListArray:
-    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.astype(np.int32)))
 
 
@@ -295,27 +336,19 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") ->
     A null text is encoded like an empty one, to no tokens. ``ranks`` is broadcast; its
     size is that of the vocabulary file.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_Vocabulary(ranks))
+    shared = docs.sparkSession.sparkContext.broadcast(_Vocabulary(ranks, character_classes()))
 
     @F.arrow_udf("struct<ids:array<int>,starts:array<int>>")
     def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = shared.value
-        merged, size_of = vocabulary.merged, vocabulary.size_of
         for batch in batches:
-            ids, starts, lengths = [], [], []
-            for texts in in_slices([t or "" for t in batch.to_pylist()]):
-                cut = list(cut_pieces(texts))
-                vocabulary.learn(set(chain.from_iterable(cut)))
-                for pieces in cut:
-                    own = np.array(list(chain.from_iterable(map(merged.__getitem__, pieces))), np.int64)
-                    sizes = size_of[own]
-                    ids.append(own.astype(np.int32))
-                    starts.append((np.cumsum(sizes) - sizes).astype(np.int32))
-                    lengths.append(len(own))
-            none = [np.zeros(0, np.int32)]
+            done = [vocabulary.encode(texts) for texts in in_slices([t or "" for t in batch.to_pylist()])]
+            none = np.zeros(0, np.int64)
+            ids, counts = (np.concatenate([none, *part]) for part in (zip(*done) if done else ((), ())))
+            ends = np.append(0, np.cumsum(vocabulary.size_of[ids]))
+            text_starts = ends[np.append(0, np.cumsum(counts))[:-1]]
             yield pa.StructArray.from_arrays(
-                [_lists(np.concatenate(ids or none), lengths), _lists(np.concatenate(starts or none), lengths)],
-                ["ids", "starts"],
+                [_lists(ids, counts), _lists(ends[:-1] - np.repeat(text_starts, counts), counts)], ["ids", "starts"]
             )
 
     return docs.withColumn("tokens", tokens(text_col))

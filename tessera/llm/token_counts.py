@@ -1,9 +1,9 @@
 """Token counts by a byte-level BPE tokenizer file, without encoding most of the text.
 
-A text's length in tokens is the sum over its pieces. The lengths of the most frequent
-pieces are broadcast; any other piece is encoded once per worker and remembered there. No
-piece is ever shuffled: only each task's own most frequent ones are gathered, to choose the
-broadcast table.
+A text's length in tokens is the sum over its pieces. The lengths of frequent pieces are
+broadcast; any other piece is encoded once per worker and remembered there. No piece is
+ever shuffled: a bounded sample of texts tells which pieces are frequent, and a piece that
+the sample lacks costs time, never a wrong count.
 """
 
 from __future__ import annotations
@@ -12,18 +12,20 @@ import json
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tessera.llm.byte_bpe import PieceCache, cut_pieces, in_slices
+from tessera.llm.byte_bpe import character_classes, cut_pieces, in_slices
 
 FREQUENT_PIECES = 50_000
 LONGEST_FREQUENT = 64
-PIECES_PER_TASK = 20_000
-COUNTED_AT_ONCE = 400_000
+SAMPLED_TEXTS = 4000
+CACHED_PIECES = 250_000
 
 
 @lru_cache(maxsize=1)
@@ -32,9 +34,9 @@ def _tokenizer(settings: str) -> Tokenizer:
 
 
 @lru_cache(maxsize=1)
-def _lengths(settings: str) -> PieceCache:
+def _lengths(settings: str) -> dict[bytes, int]:
     """Lengths in tokens that this worker has worked out, kept for its next tasks."""
-    return PieceCache(lambda piece: _length(settings, piece.decode()))
+    return {}
 
 
 def _length(settings: str, text: str) -> int:
@@ -50,28 +52,27 @@ def _special_strings(tokenizer_json: str) -> list[str]:
     return [token["content"] for token in settings["added_tokens"]]
 
 
-def frequent_pieces(docs: DataFrame, at_most: int = FREQUENT_PIECES, text_col: str = "text") -> list[bytes]:
-    """The pieces that occur most often in all texts, ``at_most`` in number.
-
-    Each task counts its pieces, forgets the rarest when it holds too many, and reports its
-    20,000 most frequent. A piece missed this way costs time later, never a wrong count.
-    """
+def frequent_pieces(
+    docs: DataFrame, at_most: int = FREQUENT_PIECES, text_col: str = "text", texts: int = SAMPLED_TEXTS
+) -> list[bytes]:
+    """The ``at_most`` most frequent pieces of a sample of about ``texts`` texts."""
+    kinds = docs.sparkSession.sparkContext.broadcast(character_classes())
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[bytes] = Counter()
         for batch in batches:
-            for texts in in_slices([t or "" for t in batch.column(0).to_pylist()]):
-                for pieces in cut_pieces(texts):
-                    seen.update(pieces)
-                if len(seen) > COUNTED_AT_ONCE:
-                    seen = Counter(dict(seen.most_common(COUNTED_AT_ONCE // 2)))
-        top = [(p, n) for p, n in seen.most_common(PIECES_PER_TASK) if len(p) <= LONGEST_FREQUENT]
+            for part in in_slices([t or "" for t in batch.column(0).to_pylist()]):
+                seen.update(cut_pieces(part, kinds.value)[0])
+        top = [(p, n) for p, n in seen.items() if n > 1 and len(p) <= LONGEST_FREQUENT]
         yield pa.RecordBatch.from_arrays(
             [pa.array([p for p, _ in top], pa.binary()), pa.array([n for _, n in top], pa.int64())], ["piece", "n"]
         )
 
-    total = docs.select(text_col).mapInArrow(counted, "piece binary, n bigint").groupBy("piece").agg(F.sum("n").alias("n"))
-    return [bytes(r.piece) for r in total.orderBy(F.desc("n"), "piece").limit(at_most).collect()]
+    share = min(1.0, texts / max(1, docs.count()))
+    total: Counter[bytes] = Counter()
+    for piece, n in docs.select(text_col).sample(share, seed=1).mapInArrow(counted, "piece binary, n bigint").toLocalIterator():
+        total[bytes(piece)] += n
+    return [piece for piece, _ in total.most_common(at_most)]
 
 
 def count_tokens(docs: DataFrame, tokenizer_json: str, text_col: str = "text") -> DataFrame:
@@ -86,21 +87,36 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, text_col: str = "text") -
     frequent = frequent_pieces(docs, text_col=text_col)
     encoded = _tokenizer(tokenizer_json).encode_batch([p.decode() for p in frequent], add_special_tokens=False)
     shared = docs.sparkSession.sparkContext.broadcast(
-        (tokenizer_json, {p: len(e.ids) for p, e in zip(frequent, encoded)})
+        (tokenizer_json, character_classes(), {p: len(e.ids) for p, e in zip(frequent, encoded)})
     )
 
+    def counted(texts: list[str]) -> np.ndarray:
+        """Tokens of each text, by its pieces."""
+        settings, kinds, known = shared.value
+        pieces, counts = cut_pieces(texts, kinds)
+        sizes = np.fromiter(map(known.get, pieces, repeat(0)), np.int64, len(pieces))
+        missing = np.flatnonzero(sizes == 0)
+        missed = [pieces[i] for i in missing.tolist()]
+        worked_out = _lengths(settings)
+        if len(worked_out) > CACHED_PIECES:
+            worked_out.clear()
+        new = list(set(missed).difference(worked_out))
+        worked_out.update(zip(new, (len(e.ids) for e in _tokenizer(settings).encode_batch(
+            [p.decode() for p in new], add_special_tokens=False))))
+        sizes[missing] = np.fromiter(map(worked_out.__getitem__, missed), np.int64, len(missed))
+        return np.diff(np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(counts))])
+
     @F.arrow_udf("bigint")
     def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        settings, known = shared.value
-        missed = _lengths(settings)
+        settings = shared.value[0]
         for batch in batches:
-            counts = []
+            out = [np.zeros(0, np.int64)]
             for texts in in_slices([t or "" for t in batch.to_pylist()]):
-                for text, pieces in zip(texts, cut_pieces(texts)):
+                sizes = counted(texts)
+                for i, text in enumerate(texts):
                     if any(s in text for s in special):
-                        counts.append(_length(settings, text))
-                    else:
-                        counts.append(sum(n if (n := known.get(p)) is not None else missed[p] for p in pieces))
-            yield pa.array(counts, pa.int64())
+                        sizes[i] = _length(settings, text)
+                out.append(sizes)
+            yield pa.array(np.concatenate(out))
 
     return docs.withColumn("n_tokens", tokens(text_col))

@@ -2,13 +2,14 @@ from __future__ import annotations
 
 import os
 import random
+from itertools import accumulate
 
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tessera.llm.byte_bpe import decode, encode, merge_pairs, read_ranks
+from tessera.llm.byte_bpe import character_classes, cut_pieces, decode, encode, merge_pairs, read_ranks
 from tessera.llm.token_counts import count_tokens
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -38,6 +39,24 @@ def test_round_trip_equals_library(spark, texts):
     assert decode(encode(docs.limit(0), ranks), ranks).count() == 0
 
 
+def test_every_character_is_cut_as_by_both_libraries(spark):
+    """Each code point stands behind a letter, a number and a blank, and before a contraction."""
+    kinds = character_classes()
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        library = Tokenizer.from_str(file.read()).pre_tokenizer
+    every = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    for start in range(0, len(every), 50_000):
+        text = "".join(f"a{c}1{c}'s {c}!" for c in every[start:start + 50_000])
+        ends = [end for _, (_, end) in library.pre_tokenize_str(text)]
+        assert ends == list(accumulate(len(p.decode()) for p in cut_pieces([text], kinds)[0]))
+
+    ranks = read_ranks()
+    tokens = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    told_apart = "".join(f"{c}'s" for c in every if kinds[ord(c)] or ord(c) < 0x3000)
+    docs = spark.createDataFrame([(told_apart,)], "text string")
+    assert encode(docs, ranks).first().tokens.ids == tokens.encode_ordinary(told_apart)
+
+
 def test_equal_pairs_merge_from_the_left():
     ranks = {bytes([b]): b for b in range(256)} | {b"aa": 256, b"aaaa": 257}
     assert merge_pairs(b"aaaaa", ranks) == [257, 97]
