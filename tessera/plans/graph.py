@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import graph as ops
+from tessera.operators import graph_shape
 from tessera.session import configure, read_table, work_path
 from tessera.sources.files import scan_csv_strings
 
@@ -118,6 +119,16 @@ def graph_page_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.page_type_counts(read_table(spark, tables_dir, "page_nodes"))
 
 
+def graph_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How tightly knit the surroundings of each page are."""
+    return graph_shape.graph_clustering(page_graph(spark, tables_dir))
+
+
+def graph_scale_free(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Power-law fit of the pages' out-degrees, and whether the page graph is scale-free."""
+    return graph_shape.graph_scale_free(page_graph(spark, tables_dir))
+
+
 EDGES_SQL = """
 SELECT id_1 AS src, id_2 AS dst FROM page_links
 WHERE id_1 IN (SELECT id FROM page_nodes WHERE id IS NOT NULL)
@@ -173,3 +184,30 @@ SELECT frame.bin, lo + (frame.bin - 1) * ((hi - lo) / 20.0) AS lower, lo + frame
        coalesce(n, 0) AS count, CASE WHEN n > 0 THEN log10(n) END AS log_count
 FROM frame CROSS JOIN b LEFT JOIN c ON frame.bin = c.bin
 """
+
+CLUSTERING_SQL = f"""
+WITH c AS (SELECT src AS a, dst AS b FROM ({EDGES_SQL}) WHERE src <> dst UNION SELECT dst, src FROM ({EDGES_SQL}) WHERE src <> dst),
+n AS (SELECT a AS id, count(*) AS contacts FROM c GROUP BY a),
+t AS (
+  SELECT x.a AS id, count(*) AS triangles
+  FROM c x JOIN c y ON x.a = y.a AND x.b < y.b JOIN c z ON z.a = x.b AND z.b = y.b GROUP BY x.a
+)
+SELECT p.id, coalesce(contacts, 0) AS contacts, coalesce(triangles, 0) AS triangles,
+       CASE WHEN contacts > 1 THEN 2.0 * coalesce(triangles, 0) / (contacts * (contacts - 1)) END AS clustering
+FROM page_nodes p LEFT JOIN n ON p.id = n.id LEFT JOIN t ON p.id = t.id
+"""
+
+SCALE_FREE_SQL = f"""
+WITH d AS (SELECT out_degree AS m, count(*) AS c FROM ({OUT_DEGREES_SQL}) GROUP BY 1),
+t AS (
+  SELECT m, sum(c) OVER w AS n, sum(c * ln(m)) OVER w AS logs, row_number() OVER w AS values_ FROM d WINDOW w AS (ORDER BY m DESC)
+),
+f AS (SELECT m, n, 1 + n / (logs - n * ln(m - 0.5)) AS g FROM t WHERE n >= 50 AND values_ > 1),
+fit AS (
+  SELECT f.m, f.n, f.g, max(abs(t.n / f.n - pow((t.m - 0.5) / (f.m - 0.5), 1 - f.g))) AS distance
+  FROM f JOIN t ON t.m >= f.m GROUP BY ALL ORDER BY distance, f.m LIMIT 1
+)
+SELECT m AS min_degree, CAST(coalesce(n, 0) AS BIGINT) AS tail_pages, g AS exponent, distance,
+       coalesce(g > 2 AND g < 3, false) AS scale_free
+FROM (SELECT 1) LEFT JOIN fit ON true
+"""

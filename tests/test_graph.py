@@ -20,6 +20,8 @@ ORACLE_CASES = [
     (plans.graph_component_sizes, plans.COMPONENT_SIZES_SQL),
     (plans.graph_page_type_counts, plans.PAGE_TYPE_COUNTS_SQL),
     (plans.graph_degree_histogram, plans.DEGREE_HISTOGRAM_SQL),
+    (plans.graph_clustering, plans.CLUSTERING_SQL),
+    (plans.graph_scale_free, plans.SCALE_FREE_SQL),
 ]
 
 
