@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,8 +21,8 @@ from tessera.functions.orderbook import orderbook_encode
 from tessera.operators.asof import as_of_join
 from tessera.operators.books import rebuild_books
 from tessera.session import configure, read_table
+from tessera.streaming import candles, runner
 from tessera.streaming import market as ops
-from tessera.streaming import runner
 
 QUOTE_SCHEMA = T.StructType([
     T.StructField("topic_partition", T.IntegerType()),
@@ -35,6 +36,12 @@ QUOTE_SCHEMA = T.StructType([
 ])
 
 
+def largest_fall(quotes: pd.DataFrame) -> tuple | None:
+    """The most that a price lies below an earlier one, 0 if none does; nothing for one quote."""
+    prices = quotes["price"]
+    return (float((prices.cummax() - prices).max()),) if len(prices) > 1 else None
+
+
 def ticker_buy_stream(spark: SparkSession, ticker_path: str, work_dir: str) -> DataFrame:
     configure(spark)
     ticks = runner.stream_channel_source(spark, ticker_path, "ticker")
@@ -62,6 +69,17 @@ def watermarked_avg_stream(
     return ops.stream_watermarked_avg(final), dropped
 
 
+def trade_candles_stream(
+    spark: SparkSession, ticker_path: str, work_dir: str, seconds: float | None = None
+) -> DataFrame:
+    """One-minute price candles of all trades so far. With ``seconds`` the run stays live for
+    that time and takes in what lands meanwhile; the next run with the same ``work_dir`` goes
+    on from there."""
+    configure(spark)
+    ticks = runner.stream_channel_source(spark, ticker_path, "ticker")
+    return candles.build_candles(ticks, work_dir, seconds)
+
+
 def trade_heartbeat_join_stream(
     spark: SparkSession, ticker_path: str, heartbeat_path: str, work_dir: str
 ) -> DataFrame:
@@ -136,6 +154,16 @@ def indicators_stream(spark: SparkSession, topic_path: str, work_dir: str) -> Da
     return windowed_quotes_stream(spark, topic_path, work_dir, ops.stream_indicators)
 
 
+def window_process_stream(
+    spark: SparkSession, topic_path: str, work_dir: str, fn: Callable = largest_fall,
+    schema: str = "max_fall double", size: str = "1 minute", flush: bool = True,
+) -> DataFrame:
+    """A caller's function over all quotes of each symbol and window, on the running stream.
+    The example gives the largest fall in price."""
+    return windowed_quotes_stream(
+        spark, topic_path, work_dir, lambda quotes: ops.stream_window_process(quotes, fn, schema, size), flush)
+
+
 def orderbook_publish(spark: SparkSession, tables_dir: str, topic_dir: str) -> DataFrame:
     """Encode the valid decoded books as double-encoded JSON messages, publish them to a
     text topic folder, and return the published messages."""

@@ -10,8 +10,12 @@ watermark passes its end.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.orderbook import best_ask, best_bid, orderbook_decode
 
@@ -227,3 +231,32 @@ def stream_indicators(
         one = window_indicators(quotes, size, delay).select(F.lit(size).alias("window_size"), "*")
         out = one if out is None else out.unionByName(one)
     return out
+
+
+def stream_window_process(
+    quotes: DataFrame, fn: Callable[[pd.DataFrame], tuple | None], schema: str,
+    size: str = "1 minute", delay: str = "3 hours",
+) -> DataFrame:
+    """A caller's function over all quotes of one symbol and tumbling window.
+
+    ``fn`` gets them as a pandas frame in price order (ts, ingest time, partition, offset) and
+    returns one row of ``schema``, or None for no row. The result puts window_start, window_end
+    and symbol before it. On a stream each window is handed over once, when the watermark has
+    passed its end; its quotes stay in state until then."""
+    order = ("ts", "ingest_time", "topic_partition", "msg_offset")
+    rest = [c for c in quotes.columns if c not in (*order, "symbol")]
+    closed = quotes.withWatermark("ts", delay).groupBy(F.window("ts", size), "symbol").agg(
+        F.array_sort(F.collect_list(F.struct(*order, *rest))).alias("quotes")
+    ).select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "symbol", "quotes")
+    names = [*closed.columns[:3], *[f.name for f in T._parse_datatype_string(schema).fields]]
+
+    def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for start, end, symbol, held in batch.itertuples(index=False, name=None):
+                out = fn(pd.DataFrame.from_records(list(held), columns=[*order, *rest]).assign(symbol=symbol))
+                if out is not None:
+                    rows.append((start, end, symbol, *out))
+            yield pd.DataFrame.from_records(rows, columns=names)
+
+    return closed.mapInPandas(per_batch, f"window_start timestamp, window_end timestamp, symbol string, {schema}")

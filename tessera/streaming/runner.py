@@ -1,22 +1,22 @@
 """Stream sources, sinks and finite-replay runners.
 
-Channel messages and topic records are read as streams with declared schemas. A replay
-runs with ``availableNow`` so that it processes everything present and stops; its
-checkpoint folder lets a later run resume where it stopped without losing or repeating
-output. Update and complete mode results go through ``foreachBatch`` into one folder per
+Channel messages and topic records are read as streams with declared schemas. A run either
+processes everything present and stops, or stays live for a set time; its checkpoint folder
+lets a later run resume where it stopped without losing or repeating output. Update and complete mode results go through ``foreachBatch`` into one folder per
 micro-batch, overwritten when a batch is retried, so a retry never duplicates rows.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 TICKER_SCHEMA = T.StructType([
     T.StructField("type", T.StringType()),
@@ -106,23 +106,40 @@ def stream_topic_sink(
     return None
 
 
-def run_append(df: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
-    """Run a stream in append mode to a Parquet folder until the available input is done."""
-    query = (
-        df.writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+def run(writer: DataStreamWriter, seconds: float | None = None, every: str = "1 second") -> StreamingQuery:
+    """Start a stream whose sink and checkpoint are set, and return it when it has stopped.
+
+    Without ``seconds`` it ends when the available input is done. With them it runs live for
+    that time: it looks for new input ``every`` so often and stops between two batches, or
+    within one that takes over ten seconds more. A batch cut short is done again by the next
+    run with the same checkpoint, so nothing is lost or repeated.
+    """
+    if seconds is None:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
+    query = writer.trigger(processingTime=every).start()
+    if not query.awaitTermination(seconds):
+        latest = time.monotonic() + 10
+        while query.isActive and query.status["isTriggerActive"] and time.monotonic() < latest:
+            time.sleep(0.05)
+        query.stop()
     return query
 
 
-def run_batches(df: DataFrame, sink: str, checkpoint: str, mode: str) -> StreamingQuery:
-    """Run a stream in ``update`` or ``complete`` mode until the available input is done,
-    writing each micro-batch's output to ``sink/_batch=<id>``.
+def run_append(df: DataFrame, sink: str, checkpoint: str, seconds: float | None = None) -> StreamingQuery:
+    """Run a stream in append mode to a Parquet folder, as long as :func:`run` says."""
+    return run(
+        df.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint).outputMode("append"),
+        seconds,
+    )
+
+
+def run_batches(
+    df: DataFrame, sink: str, checkpoint: str, mode: str, seconds: float | None = None
+) -> StreamingQuery:
+    """Run a stream in ``update`` or ``complete`` mode, as long as :func:`run` says, writing
+    each micro-batch's output to ``sink/_batch=<id>``.
 
     In complete mode every batch holds the whole result, so once a batch is written the
     folder of the batch before it, if this run wrote it, is removed: the sink holds one
@@ -139,15 +156,14 @@ def run_batches(df: DataFrame, sink: str, checkpoint: str, mode: str) -> Streami
         if batch_id not in written:
             written.append(batch_id)
 
-    query = (
-        df.writeStream.foreachBatch(write)
-        .outputMode(mode)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return query
+    return run(df.writeStream.foreachBatch(write).outputMode(mode).option("checkpointLocation", checkpoint), seconds)
+
+
+def existing(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Those of ``paths`` that exist, on whatever file system holds them."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    targets = [(path, jvm.org.apache.hadoop.fs.Path(path)) for path in paths]
+    return [path for path, target in targets if target.getFileSystem(conf).exists(target)]
 
 
 def _remove_own_folder(spark: SparkSession, path: str) -> None:

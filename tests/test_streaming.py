@@ -3,6 +3,9 @@ from __future__ import annotations
 import json
 import math
 import os
+import random
+import threading
+import time
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -26,9 +29,11 @@ def _land(folder, batches: list[list[dict]], start: int = 0) -> None:
     os.makedirs(folder, exist_ok=True)
     for i, rows in enumerate(batches, start=start):
         path = os.path.join(folder, f"batch-{i:03d}.json")
-        with open(path, "w") as fh:
+        hidden = os.path.join(folder, f".batch-{i:03d}.json")  # a running stream must not see half a file
+        with open(hidden, "w") as fh:
             fh.write("\n".join(json.dumps(r) for r in rows) + "\n")
-        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+        os.utime(hidden, (1_700_000_000 + i, 1_700_000_000 + i))
+        os.replace(hidden, path)
 
 
 # Arrivals per micro-batch, in seconds after START (price = seconds), and the windows each
@@ -229,3 +234,67 @@ def test_complete_mode_sink_keeps_one_result(spark, tmp_path):
     final = runner.latest_complete(spark, sink).collect()
     batch = ops.stream_sliding_avg(spark.read.schema(runner.TICKER_SCHEMA).json(str(ticks))).collect()
     assert sorted(tuple(r) for r in final) == sorted(tuple(r) for r in batch)
+
+
+def test_live_candles_take_what_lands_and_resume(spark, tmp_path):
+    """Made-up trades in three landings: before a timed run, while it lasts, and after it."""
+    pick = random.Random(3)
+    made = {i: {**_tick(pick.randint(0, 240), pick.choice(["AAA-USD", "BBB-USD"]), trade_id=i // 2), "price": i % 7 + 1.0,
+                "last_size": i % 3 * 0.5} for i in range(120)}
+    known = {(t["product_id"], t["trade_id"]): t for t in made.values()}
+    trades = [t for t in known.values() for _ in range(pick.randint(1, 3))]  # some are delivered again
+    pick.shuffle(trades)
+    feed, work = str(tmp_path / "feed"), str(tmp_path / "work")
+    third = len(trades) // 3
+    _land(feed, [trades[:third]])
+
+    def land_during_the_run():
+        while not os.path.exists(f"{work}/parts/_batch=0/_SUCCESS"):
+            time.sleep(0.1)
+        _land(feed, [trades[third:2 * third]], start=1)
+
+    landing = threading.Thread(target=land_during_the_run)
+    landing.start()
+    begun = time.monotonic()
+    live = plans.trade_candles_stream(spark, feed, work, seconds=15)
+    assert 15 <= time.monotonic() - begun < 40
+    landing.join()
+
+    def expected(taken):
+        candles = {}
+        for t in {(t["product_id"], t["trade_id"]): t for t in taken}.values():
+            candles.setdefault((t["time"][:16], t["product_id"]), []).append((t["time"], t["trade_id"], t["price"], t["last_size"]))
+        for key, ts in candles.items():
+            volume, prices = sum(t[3] for t in ts), [t[2] for t in ts]
+            vwap = sum(t[2] * t[3] for t in ts) / volume if volume else None
+            candles[key] = (min(ts)[2], max(prices), min(prices), max(ts)[2], len(ts), volume, vwap and round(vwap, 9))
+        return candles
+
+    def got(df):
+        return {(r.window_start.isoformat()[:16], r.product_id): (*tuple(r)[2:8], r.vwap and round(r.vwap, 9)) for r in df.collect()}
+
+    assert got(live) == expected(trades[:2 * third])
+    _land(feed, [trades[2 * third:]], start=2)
+    assert got(plans.trade_candles_stream(spark, feed, work)) == expected(trades)
+    assert got(plans.trade_candles_stream(spark, feed, work)) == expected(trades)
+
+
+def test_caller_function_on_a_stream_equals_the_batch(spark, sf001, tmp_path):
+    records = spark.read.parquet(f"{sf001}/orderbook_messages.parquet")
+    topic, work = str(tmp_path / "topic"), str(tmp_path / "work")
+    stamps = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    middle = records.agg(F.median(F.unix_micros("ingest_time"))).first()[0]
+    early = F.unix_micros("ingest_time") <= middle
+    records.where(early).write.options(**stamps).json(topic)
+    plans.window_process_stream(spark, topic, work, flush=False)
+    records.where(~early).write.mode("append").options(**stamps).json(topic)
+    streamed = plans.window_process_stream(spark, topic, work).collect()
+    quotes = ops.orderbook_quotes(records)
+    whole = ops.stream_window_process(quotes, plans.largest_fall, "max_fall double").collect()
+    assert sorted(map(tuple, streamed)) == sorted(map(tuple, whole)) and len(whole) > 10
+    prices = {}
+    for q in sorted(quotes.collect(), key=lambda q: (q.ts, q.ingest_time, q.topic_partition, q.msg_offset)):
+        prices.setdefault((q.ts.replace(second=0, microsecond=0), q.symbol), []).append(q.price)
+    assert {(r.window_start, r.symbol): r.max_fall for r in whole} == {
+        key: max(p - later for i, p in enumerate(ps) for later in ps[i:]) for key, ps in prices.items() if len(ps) > 1
+    }
