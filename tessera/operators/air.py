@@ -57,6 +57,27 @@ def air_enrich(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def refine_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed readings, each once, and the rows that are none.
+
+    A row is a reading when its sensor id is a whole number, its time an instant and its
+    value a number. Rows that agree in sensor, instant, parameter, units, value and location
+    are one reading, however they are written and wherever they are filed; ``day`` is the UTC
+    date of the instant. Every other row goes to the second table, with its columns as they
+    came and repeats kept, so no row is unaccounted for.
+    """
+    typed = readings.select(
+        F.struct(*readings.columns).alias("row"), parse_whole_number("sensors_id").alias("sensors_id"),
+        iso_to_timestamp("datetime").alias("measured_at"), "parameter", "units", cast_number("value").alias("value"),
+        "locationid",
+    )
+    good = F.col("sensors_id").isNotNull() & F.col("measured_at").isNotNull() & F.col("value").isNotNull()
+    clean = typed.where(good).select(
+        "sensors_id", "measured_at", F.to_date("measured_at").alias("day"), "parameter", "units", "value", "locationid"
+    ).distinct()
+    return clean, typed.where(~good).select("row.*")
+
+
 def _measured(enriched: DataFrame, parameter: str) -> DataFrame:
     return enriched.where((F.col("parameter") == parameter) & F.col("value").isNotNull())
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import air
-from tessera.session import configure, read_table
+from tessera.session import configure, read_table, work_path
 from tessera.sources.files import cache_table, scan_csv_archive, scan_json_array
 
 
@@ -57,6 +57,22 @@ def archive_month(spark: SparkSession, archive_root: str, year: int, month: int)
     return scan_csv_archive(spark, archive_root, f"locationid=*/year={year}/month={month}")
 
 
+def refine_archive(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn the raw ``readings`` into a clean table below ``out_dir`` (by default a new folder in
+    the checkpoint folder) and return it.
+
+    ``readings`` there is filed by the day of measurement and ``quarantine`` holds the rows that
+    are no readings. Before the write, days are dealt out so that a busy one fills several
+    files and a quiet one a single file."""
+    configure(spark)
+    out_dir = out_dir or work_path(spark, "refined-readings")
+    clean, quarantine = air.refine_readings(read_table(spark, tables_dir, "readings"))
+    columns = clean.columns
+    clean.hint("rebalance", "day").write.partitionBy("day").parquet(f"{out_dir}/readings")
+    quarantine.write.parquet(f"{out_dir}/quarantine")
+    return spark.read.schema(clean.schema).parquet(f"{out_dir}/readings").select(*columns)
+
+
 def locations_from_json(spark: SparkSession, catalogue_path: str) -> DataFrame:
     configure(spark)
     return scan_json_array(spark, catalogue_path)
@@ -165,3 +181,18 @@ FROM t
 WHERE ts IS NOT NULL AND (year <> year(ts) OR month <> month(ts))
 GROUP BY 1, 2, 3, 4
 """
+
+REFINED_READINGS_SQL = r"""
+WITH r AS (
+  SELECT CASE WHEN regexp_full_match(sensors_id, '[+-]?[0-9]+') THEN TRY_CAST(sensors_id AS BIGINT) END AS sensors_id,
+         CASE WHEN regexp_full_match(datetime,
+           '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})')
+           THEN TRY_CAST(datetime AS TIMESTAMPTZ) END AS measured_at,
+         parameter, units,
+         CASE WHEN regexp_full_match(trim(value), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(trim(value) AS DOUBLE) END AS value, locationid
+  FROM readings
+)
+SELECT DISTINCT sensors_id, measured_at, CAST(measured_at AS DATE) AS day, parameter, units, value, locationid
+FROM r WHERE sensors_id IS NOT NULL AND measured_at IS NOT NULL AND value IS NOT NULL
+"""

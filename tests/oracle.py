@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import math
 import os
+from datetime import date, datetime
 
 import duckdb
 import pandas as pd
@@ -30,6 +31,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
+    if type(v) is date:  # the two engines give days as dates and as midnights
+        return datetime(v.year, v.month, v.day)
     if hasattr(v, "tolist"):
         return _norm(v.tolist())
     if isinstance(v, (list, tuple)):

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -126,3 +128,28 @@ def test_hourly_peak_pooled_over_matching_cities(spark):
     )
     got = ops.air_hourly_peak(enriched, city_like="Ber", by_city=False).collect()
     assert [(r.city, r.max_value) for r in got] == [("Ber", 9.0)]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_refined_archive_accounts_for_every_row(spark, request, which, tmp_path):
+    tables, out = request.getfixturevalue(which), str(tmp_path / "refined")
+    clean = air.refine_archive(spark, tables, out)
+    assert_same(clean, air.REFINED_READINGS_SQL, tables)
+    assert any(name.startswith("day=") for name in os.listdir(f"{out}/readings"))
+    raw = spark.read.parquet(f"{tables}/readings.parquet")
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    assert quarantine.columns == raw.columns and quarantine.exceptAll(raw).count() == 0
+    # What the quarantine leaves of the input refines to the same readings and nothing else.
+    again, bad = ops.refine_readings(raw.exceptAll(quarantine))
+    assert bad.count() == 0 and again.exceptAll(clean).count() == clean.exceptAll(again).count() == 0
+
+
+def test_one_reading_written_in_two_ways(spark):
+    """Made-up rows: the same reading in two zones and spellings, and three that are none."""
+    kind = "sensors_id string, datetime string, parameter string, units string, value string, locationid long, year int, month int"
+    same = [("7", "2024-11-01T00:30:00+01:00", "pm10", "u", "5.0", 1, 2024, 11), ("07", "2024-10-31T23:30:00Z", "pm10", "u", "5.00", 1, 2024, 10)]
+    bad = [("7.0", same[0][1], "pm10", "u", "5", 1, 2024, 11), ("7", "2024-11-31T00:00:00Z", "pm10", "u", "5", 1, 2024, 11),
+           ("7", same[0][1], "pm10", "u", "5,0", 1, 2024, 11)] * 2
+    clean, quarantine = ops.refine_readings(spark.createDataFrame(same + bad, kind))
+    assert [(r.sensors_id, str(r.day), r.value) for r in clean.collect()] == [(7, "2024-10-31", 5.0)]
+    assert sorted(map(tuple, quarantine.collect())) == sorted(bad)
