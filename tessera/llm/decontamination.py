@@ -4,7 +4,8 @@ An item counts as leaked when a document holds at least 80% of its five-word shi
 Items are partitioned by size, and each size keeps as many of its smallest shingle hashes
 (a bottom-k MinHash sample) as an item of that size may miss, plus one. A document that
 holds enough of the item then holds at least one sampled shingle, so probing documents
-with the samples finds every candidate; exact containment decides.
+with the samples finds every candidate; exact containment decides. An item of fewer words
+is one shingle as a whole.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.expressions import if_small, let, positions
+from tessera.llm.expressions import if_small, let, numbered, positions
 from tessera.session import cut_lineage
 
 SHINGLE_WORDS = 5
@@ -21,13 +22,36 @@ PROBE_BROADCAST_ROWS = 1_000_000
 LEAK_BROADCAST_ROWS = 1_000_000
 
 
-def shingle_hashes(text: Column, width: int = SHINGLE_WORDS) -> Column:
-    """64-bit hashes of every ``width`` consecutive words, case and punctuation ignored."""
-    word = F.filter(F.split(F.lower(text), "[^\\p{L}\\p{N}]+"), lambda w: w != "")
-    return let(word, lambda w: F.transform(
-        positions(0, F.size(w) - width),
-        lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(width)]),
-    ))
+# Writing without blanks between words: each letter counts as a word.
+UNSPACED = "[\\p{IsHan}\\p{IsHiragana}\\p{IsKatakana}\\p{IsThai}\\p{IsLao}\\p{IsKhmer}\\p{IsMyanmar}]"
+
+
+def _words(text: Column) -> Column:
+    """The words of a text, case and punctuation ignored."""
+    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text)
+    return F.filter(F.split(F.lower(spaced), "[^\\p{L}\\p{N}]+"), lambda w: w != "")
+
+
+def _hashes(words: Column, width: int) -> Column:
+    return F.transform(
+        positions(0, F.size(words) - width), lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(width)]))
+
+
+def shingle_hashes(text: Column, widths: list[int]) -> Column:
+    """64-bit hashes of every run of so many words, for each of ``widths``."""
+    return let(_words(text), lambda words: F.concat(F.array().cast("array<bigint>"), *[_hashes(words, w) for w in widths]))
+
+
+def _item_shingles(text: Column) -> Column:
+    """(width, shingles) of an item: five words each, or all its words if there are fewer."""
+
+    def of(words: Column) -> Column:
+        shingles = _hashes(words, SHINGLE_WORDS)
+        for width in range(1, SHINGLE_WORDS):
+            shingles = F.when(F.size(words) == width, _hashes(words, width)).otherwise(shingles)
+        return F.struct(F.least(F.size(words), F.lit(SHINGLE_WORDS)).alias("width"), F.array_distinct(shingles).alias("shingles"))
+
+    return let(_words(text), of)
 
 
 def _content_key(text_col: str) -> Column:
@@ -41,17 +65,17 @@ def find_leaks(
     """(doc_id, content_key, item_id, n_shared, n_shingles) for each document and benchmark
     item it holds: ``100 * n_shared >= least_percent * n_shingles``.
 
-    ``benchmark`` has item_id and text. Items of fewer than five words, and null texts on
-    either side, match nothing. Repeated rows of ``docs`` are reported once; other columns
+    ``benchmark`` has item_id and text; an item without id is found like any other. Null texts
+    and texts without a word match nothing. Repeated rows are reported once, and other columns
     are ignored.
     """
-    items = cut_lineage(benchmark.select(
-        "item_id", F.array_distinct(shingle_hashes(F.col("text"))).alias("shingles")
-    ).where(F.size("shingles") > 0).dropDuplicates(["item_id", "shingles"]))
+    items = numbered(benchmark.select("item_id", F.inline(F.array(_item_shingles(F.col("text"))))).where(
+        F.size("shingles") > 0).dropDuplicates(["item_id", "shingles"]), "item")
+    widths = sorted(r.width for r in items.select("width").distinct().collect())  # five at most
     may_miss = F.floor(F.size("shingles") * (100 - least_percent) / 100).cast("int")
     probes = if_small(cut_lineage(items.select(
         F.explode(F.slice(F.sort_array("shingles"), F.lit(1), may_miss + 1)).alias("shingle"),
-        "item_id",
+        "item",
     )), PROBE_BROADCAST_ROWS)
 
     keyed = docs.select(
@@ -59,18 +83,18 @@ def find_leaks(
         _content_key(text_col).alias("content_key"),
     ).where(F.col("text").isNotNull())
     candidates = if_small(cut_lineage(
-        keyed.select("doc_id", "content_key", F.explode(shingle_hashes(F.col("text"))).alias("shingle"))
+        keyed.select("doc_id", "content_key", F.explode(shingle_hashes(F.col("text"), widths)).alias("shingle"))
         .join(probes, on="shingle")
         .groupBy(F.col("doc_id").alias("hit_id"), F.col("content_key").alias("hit_key"))
-        .agg(F.collect_set("item_id").alias("item_ids"))
+        .agg(F.collect_set("item").alias("items"))
     ), LEAK_BROADCAST_ROWS)
 
     probed = keyed.join(candidates, on=[
         F.col("doc_id").eqNullSafe(F.col("hit_id")), F.col("content_key") == F.col("hit_key")
     ]).dropDuplicates(["doc_id", "content_key"]).select(
-        "doc_id", "content_key", "item_ids", shingle_hashes(F.col("text")).alias("held")
-    ).select("doc_id", "content_key", "held", F.explode("item_ids").alias("item_id"))
-    return probed.join(items, on="item_id").select(
+        "doc_id", "content_key", "items", shingle_hashes(F.col("text"), widths).alias("held")
+    ).select("doc_id", "content_key", "held", F.explode("items").alias("item"))
+    return probed.join(items, on="item").select(
         "doc_id", "content_key", "item_id",
         F.size(F.array_intersect("held", "shingles")).cast("bigint").alias("n_shared"),
         F.size("shingles").cast("bigint").alias("n_shingles"),
@@ -81,9 +105,13 @@ def remove_leaking(
     docs: DataFrame, benchmark: DataFrame, least_percent: int = LEAST_PERCENT,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; all else stays as it is."""
+    """``docs`` without the documents that hold a benchmark item; all else stays as it is.
+
+    Items of fewer than five words are left out here: they are ordinary phrases, and clean
+    documents hold them too."""
+    telling = benchmark.where(F.size(_words(F.col("text"))) >= SHINGLE_WORDS)
     leaks = if_small(cut_lineage(
-        find_leaks(docs, benchmark, least_percent, id_col, text_col)
+        find_leaks(docs, telling, least_percent, id_col, text_col)
         .select(F.col("doc_id").alias("leak_id"), F.col("content_key").alias("leak_key")).distinct()
     ), LEAK_BROADCAST_ROWS)
     return docs.join(leaks, on=[

@@ -8,6 +8,7 @@ one row per document, unless it says otherwise.
 from __future__ import annotations
 
 import os
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,14 @@ from tessera.llm import (
     byte_bpe, decontamination, language_id, near_duplicates, quality_classifier, quality_ledger, secrets,
     sharding, surrogates, token_counts, toxicity,
 )
-from tessera.session import read_table
+from tessera.llm.samples import bounded_sample
+from tessera.session import read_table, work_path
 
 CONTEXT_TOKENS = 1024
 SHARD_BYTES = 128 * 2**20
-SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "tessera")
+LABELLED_TEXTS = 40_000
+# Without a key of one's own, each session draws one that nobody knows.
+SURROGATE_KEY = os.environ.get("SURROGATE_KEY") or token_hex(16)
 
 
 def _fold(folds: int) -> Column:
@@ -61,7 +65,7 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def anonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents, with personal data replaced by surrogates. The key that surrogates
-    depend on is taken from SURROGATE_KEY."""
+    depend on is taken from SURROGATE_KEY; with the same key they stay the same in later runs."""
     return surrogates.replace_personal_data(read_table(spark, tables_dir, "documents"), SURROGATE_KEY)
 
 
@@ -76,8 +80,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
-    labelled = docs.select("doc_id", "text").where(_fold(5) != 0).join(labels.select("doc_id", "toxic"), on="doc_id")
-    return toxicity.learn_toxicity(labelled)
+    """Labels are chosen first, so only the chosen texts are read in full, each where it lies."""
+    marked = labels.select("doc_id", "toxic").where((_fold(5) != 0) & F.col("toxic").isNotNull())
+    chosen = F.broadcast(bounded_sample(marked, "doc_id", LABELLED_TEXTS))  # that many narrow rows
+    return toxicity.learn_toxicity(docs.select("doc_id", "text").join(chosen, on="doc_id"))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,11 +138,14 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Shard of each document, with at most 128 MiB of text in a shard."""
-    docs = read_table(spark, tables_dir, "documents").select(
-        "doc_id", F.octet_length("text").cast("bigint").alias("n_bytes")
-    )
-    return sharding.assign_shards(docs, SHARD_BYTES, F.col("n_bytes"))
+    """Write the documents as shards of at most 128 MiB of text each, below the checkpoint
+    folder, and return what the shards hold: each document with its shard and their sizes."""
+    path = work_path(spark, "shards")
+    sharding.write_shards(read_table(spark, tables_dir, "documents"), path, SHARD_BYTES)
+    written = spark.read.parquet(path).select(
+        "doc_id", "shard", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"))
+    sizes = written.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"), F.count("*").alias("shard_rows"))
+    return written.join(sizes, on="shard").select("doc_id", "shard", "n_bytes", "shard_bytes", "shard_rows")
 
 
 # Stages of the corpus pipeline: documents in, the documents that pass out.

@@ -110,6 +110,54 @@ def _same_format(value: Column, digest: Column) -> Column:
     return F.array_join(F.transform(positions(1, F.length(value)), other), "")
 
 
+def _numeral(char: Column) -> Column:
+    """A digit as it is, a capital letter as its number from A = 10 on."""
+    return F.when(char.rlike("[0-9]"), char.try_cast("int")).otherwise(F.ascii(char) - 55)
+
+
+def _characters(text: Column) -> Column:
+    return F.filter(F.split(text, ""), lambda c: c != "")
+
+
+def _iban(value: Column, digest: Column) -> Column:
+    """Another account of the same country and format, with valid check digits."""
+
+    def checked(body: Column) -> Column:
+        moved = F.concat(F.regexp_replace(body, " ", ""), F.substring(value, 1, 2), F.lit("00"))
+        rest = F.aggregate(_characters(moved), F.lit(0), lambda sum_, c: F.pmod(
+            sum_ * F.when(c.rlike("[0-9]"), 10).otherwise(100) + _numeral(c), F.lit(97)))
+        return F.concat(F.substring(value, 1, 2), F.lpad((98 - rest).cast("string"), 2, "0"), body)
+
+    return let(_same_format(F.substring(value, F.lit(5), F.length(value)), digest), checked)
+
+
+def _card(value: Column, digest: Column) -> Column:
+    """Another card number of the same format, with a valid last digit."""
+
+    def checked(start: Column) -> Column:
+        backwards = F.reverse(_characters(F.regexp_replace(start, "[^0-9]", "")))
+        doubled = F.transform(backwards, lambda c, i: _numeral(c) * F.when(i % 2 == 0, 2).otherwise(1))
+        total = F.aggregate(doubled, F.lit(0), lambda sum_, n: sum_ + F.when(n > 9, n - 9).otherwise(n))
+        return F.concat(start, F.pmod(-total, F.lit(10)).cast("string"))
+
+    return let(_same_format(F.substring(value, F.lit(1), F.length(value) - 1), digest), checked)
+
+
+def _ip(value: Column, digest: Column) -> Column:
+    """A private address for a private one, a public one for any other."""
+    private = value.rlike("^(?:10|127|192\\.168|169\\.254|172\\.(?:1[6-9]|2[0-9]|3[01]))\\.")
+    # 11 to 126 begin public addresses.
+    first = F.when(private, F.lit(10)).otherwise(_number(digest, 1) % 116 + 11)
+    rest = F.transform(positions(2, F.lit(4)), lambda i: (_number(digest, i) % 254 + 1).cast("string"))
+    return F.concat_ws(".", first.cast("string"), rest)
+
+
+def _phone(value: Column, digest: Column) -> Column:
+    """Another number of the same format behind the same country code."""
+    code = F.regexp_extract(value, "^(?:(?:\\+|00)[1-9][0-9]{0,2}(?=[ .(-])|\\+[1-9])", 0)
+    return F.concat(code, _same_format(F.substring(value, F.length(code) + 1, F.length(value)), digest))
+
+
 def _name(value: Column, part: Column, digest: Column, attempt: Column) -> Column:
     """A made-up name of the same script, gender and capitals; attempts make it longer."""
 
@@ -148,12 +196,12 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
             letters(digest, F.greatest(attempt - (SAME_LENGTH_ATTEMPTS - 1), F.lit(0))), F.lit("@"),
             letters(keyed(domain), 10), F.lit(".example"),
         )
-        octets = F.array_join(F.transform(
-            positions(1, F.lit(4)), lambda i: (_number(digest, i) % 254 + 1).cast("string")
-        ), ".")
         return (
             F.when(kind == "email", email)
-            .when(kind == "ip", octets)
+            .when(kind == "ip", _ip(value, digest))
+            .when(kind == "iban", _iban(value, digest))
+            .when(kind == "card", _card(value, digest))
+            .when(kind == "phone", _phone(value, digest))
             .when(kind.isin("male", "female", "given", "family"), _name(value, kind, digest, attempt))
             .when(kind == "title", value)
             .otherwise(_same_format(value, digest))
@@ -194,7 +242,7 @@ def surrogate_dictionary(entities: DataFrame, key: str) -> DataFrame:
 
 def _atoms(mention: Column) -> Column:
     """What a mention is replaced by parts of: an entity as a whole, or the title and the
-    single words of a name, so that a family name is recognised in every mention."""
+    single words of a name, so that each word is recognised in every mention."""
 
     def of_name(word: Column) -> Column:
         titles = F.transform(F.filter(word, lambda w: w.rlike(f"^{_TITLE}$")), lambda w: F.regexp_replace(w, "\\.", ""))
@@ -216,6 +264,15 @@ def _atoms(mention: Column) -> Column:
     ))
 
 
+def _lone_names(atom: Column, known: Column) -> Column:
+    """``atom`` with ``shouted``. A name that stands alone is the same word that the text has behind
+    a title, so it takes that word's kind, also where it is written in capitals."""
+    same = F.filter(known, lambda k: (k["value"] == atom["value"]) | (F.upper(k["value"]) == atom["value"]))
+    return F.when((atom["kind"] == "family") & (F.size(same) > 0), let(F.get(same, F.lit(0)), lambda k: F.struct(
+        k["kind"].alias("kind"), k["value"].alias("value"), (k["value"] != atom["value"]).alias("shouted")
+    ))).otherwise(F.struct(atom["kind"].alias("kind"), atom["value"].alias("value"), F.lit(False).alias("shouted")))
+
+
 def _with_known_gender(named: DataFrame) -> DataFrame:
     """The dictionary ``named``, in which a given name after a title for either gender has
     the surrogate that it has after "Mrs" or "Mr", if it occurs so."""
@@ -232,31 +289,31 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     without personal data stay as they are.
 
     Found are e-mail and IP addresses, phone, card, account and identity numbers, and names
-    after a title; a family name found so is also replaced where it stands alone in the
-    same text. Names that never follow a title are not found, nor are those that begin with
+    after a title; the words of a name found so are also replaced where they stand alone in
+    the same text, in capitals too, if they have three letters or more. Names that never follow a title are not found, nor are those that begin with
     a small particle ("Herr von ..."), nor phone numbers written without any separator or
     country code. Null and empty texts and repeated rows are kept. Only texts that hold an
     entity are written out and shuffled.
     """
     text = F.col(text_col)
     holds = F.coalesce(text.rlike(_MAY_HOLD) & text.rlike(DETECTED), F.lit(False))
-    family_names = F.array_distinct(F.transform(
-        F.regexp_extract_all(text, F.lit(f"(?:{PATTERNS['name']})"), F.lit(0)),
-        lambda m: F.substring_index(m, " ", -1),
-    ))
-    # A family name consists of letters, hyphens and apostrophes, so it is its own pattern.
-    pattern = let(family_names, lambda names: F.when(F.size(names) == 0, F.lit(DETECTED)).otherwise(
-        F.concat(F.lit(f"{DETECTED}|(?<!\\p{{L}})(?:"), F.array_join(names, "|"), F.lit(")(?!\\p{L})"))
+    titled = F.regexp_extract_all(text, F.lit(f"(?:{PATTERNS['name']})"), F.lit(0))
+    known = F.filter(F.array_distinct(F.flatten(F.transform(titled, _atoms))), lambda a: (a["kind"] != "title") & (F.length(a["value"]) > 2))
+    # A name consists of letters, hyphens and apostrophes, so it is its own pattern.
+    pattern = let(F.transform(known, lambda a: a["value"]), lambda names: F.when(F.size(names) == 0, F.lit(DETECTED)).otherwise(
+        F.concat(F.lit(f"{DETECTED}|(?<!\\p{{L}})(?:"), F.array_join(F.array_union(names, F.transform(names, F.upper)), "|"), F.lit(")(?!\\p{L})"))
     ))
     holding = numbered(docs.where(holds).select(
-        F.struct("*").alias("row"), text.alias("text"), pattern.alias("pattern")
+        F.struct("*").alias("row"), text.alias("text"), pattern.alias("pattern"), known.alias("known")
     ).withColumn("mentions", F.regexp_extract_all("text", F.col("pattern"), F.lit(0))))
 
-    atoms = holding.select("row_id", F.posexplode("mentions").alias("at", "mention")).select(
-        "row_id", "at", F.posexplode(_atoms(F.col("mention"))).alias("part", "atom")
-    ).select("row_id", "at", "part", "atom.*")
+    atoms = holding.select("row_id", "known", F.posexplode("mentions").alias("at", "mention")).select(
+        "row_id", "at", "known", F.posexplode(_atoms(F.col("mention"))).alias("part", "atom")
+    ).select("row_id", "at", "part", F.inline(F.array(_lone_names(F.col("atom"), F.col("known")))))
     replaced = atoms.join(_with_known_gender(surrogate_dictionary(atoms, key)), on=["kind", "value"]).groupBy("row_id").agg(
-        F.sort_array(F.collect_list(F.struct("at", "part", "surrogate"))).alias("found")
+        F.sort_array(F.collect_list(F.struct(
+            "at", "part", F.when(F.col("shouted"), F.upper("surrogate")).otherwise(F.col("surrogate")).alias("surrogate")
+        ))).alias("found")
     )
     gaps = F.split("text", F.col("pattern"), -1)
     # The first part of a mention follows the text before it, the others a space.

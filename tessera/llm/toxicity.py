@@ -81,7 +81,7 @@ def learn_toxicity(
     """
     rows = labelled.select(
         F.coalesce(text_col, F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label")
-    ).where("label in (0, 1)")
+    ).where("label in (0, 1)").distinct()  # copies of a text teach nothing new
     sample = bounded_sample(rows, "text", max_texts).cache()
     shards = max(1, round(sample.count() / TEXTS_PER_SHARD))
 

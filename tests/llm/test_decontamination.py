@@ -6,9 +6,13 @@ import re
 from tessera.llm.decontamination import find_leaks, remove_leaking
 
 
-def shingles(text):
-    w = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(w[i:i + 5]) for i in range(len(w) - 4)}
+def words_of(text):
+    return re.findall(r"[^\W_]+", (text or "").lower())
+
+
+def shingles(text, width=5):
+    w = words_of(text)
+    return {tuple(w[i:i + width]) for i in range(len(w) - width + 1)}
 
 
 def test_leaks_equal_plain_python(spark):
@@ -29,14 +33,25 @@ def test_leaks_equal_plain_python(spark):
     items_df = spark.createDataFrame(items, "item_id long, text string")
     want = {
         (d, i) for d, t, _ in docs for i, x in items
-        if (s := shingles(x)) and 100 * len(s & shingles(t)) >= 80 * len(s)
+        if (k := min(5, len(words_of(x)))) and (s := shingles(x, k)) and 100 * len(s & shingles(t, k)) >= 80 * len(s)
     }
     assert len(want) > 30
     got = find_leaks(docs_df, items_df).select("doc_id", "item_id").collect()
     assert len(got) == len(want) and {tuple(r) for r in got} == want
     kept = remove_leaking(docs_df, items_df)
     assert kept.columns == docs_df.columns
-    leaking = {d for d, _ in want}
+    leaking = {d for d, i in want if len(words_of(dict(items)[i])) >= 5}
     assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(str(d) for d, _, _ in docs if d not in leaking)
     assert remove_leaking(docs_df, items_df.limit(0)).count() == len(docs)
     assert find_leaks(docs_df.limit(0), items_df).count() == 0
+
+
+def test_items_of_every_kind_are_found(spark):
+    """Made-up items: without id, of few words, and in a script that has no blanks."""
+    items = spark.createDataFrame(
+        [(None, "one two three four five six"), (1, "Quiet harbour"), (2, "今日は天気がいいですね"), (3, "...")], "item_id long, text string")
+    docs = spark.createDataFrame(
+        [(1, "so one two three four five six"), (2, "a quiet, harbour"), (3, "彼は今日は天気がいいですねと言った"), (4, "harbour quiet 今日"), (5, None)],
+        "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()} == {(1, None), (2, 1), (3, 2)}
+    assert sorted(r.doc_id for r in remove_leaking(docs, items).collect()) == [2, 4, 5]

@@ -1,8 +1,11 @@
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.llm import jobs
 from tessera.llm.sharding import assign_shards, write_shards
 
 
@@ -38,3 +41,14 @@ def test_written_shards_hold_every_row(spark, tmp_path):
     back = spark.read.parquet(str(tmp_path / "out"))
     assert back.count() == 50
     assert back.groupBy("shard").agg(F.sum(F.length("text")).alias("n")).where("n > 1000").count() == 0
+
+
+def test_shards_on_disk_stay_within_their_limit(spark, sf001, monkeypatch):
+    monkeypatch.setattr(jobs, "SHARD_BYTES", 200_000)
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    got = jobs.document_shards(spark, sf001).collect()
+    assert {r.doc_id: r.n_bytes for r in got} == {r.doc_id: len((r.text or "").encode()) for r in docs.collect()}
+    totals = Counter()
+    for r in got:
+        totals[r.shard] += r.n_bytes
+    assert len(totals) > 10 and all(totals[r.shard] == r.shard_bytes and (r.shard_bytes <= 200_000 or r.shard_rows == 1) for r in got)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from ipaddress import ip_address
 
 from tessera.llm.surrogates import replace_personal_data, surrogate_dictionary
 
@@ -74,7 +75,9 @@ def test_phones_and_titles_of_each_language(spark):
         new = re.fullmatch(rf"\({lang}\) (.+), ok", got[i])[1]
         if x[-1].isdigit():
             assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", x), (x, new)
-            old_groups, new_groups = re.findall(r"\d{2,}", x), re.findall(r"\d{2,}", new)
+            old_code, new_code = (re.match(r"(?:(?:\+|00)\d+ )?", number)[0] for number in (x, new))
+            assert old_code == new_code
+            old_groups, new_groups = re.findall(r"\d{2,}", x[len(old_code):]), re.findall(r"\d{2,}", new[len(new_code):])
             assert sum(a == b for a, b in zip(old_groups, new_groups)) <= 1, (x, new)
         else:
             titles = re.match(r"(?:(?:Herr|Frau|Mlle|M\.|Sra?\.|Dra?\.?|Prof\.) )+", x)[0]
@@ -97,3 +100,27 @@ def test_endless_domain_does_not_end_the_job(spark):
     text = "x@" + "a." * 200_000 + "example and jo@mail.example"
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
     assert "jo@mail.example" not in replace_personal_data(docs, "key").first().text
+
+
+def _texts(spark, *texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in replace_personal_data(docs, "key").orderBy("doc_id").collect()]
+
+
+def test_surrogates_are_valid_of_their_type(spark):
+    iban, card, private, public, phone = _texts(
+        spark, "GB82 WEST 1234 5698 7654 32", "4111 1111 1111 1111", "192.168.7.9", "81.2.69.160", "+33 1 23 45 67 89")
+    moved = iban.replace(" ", "")
+    moved = moved[4:] + moved[:4]
+    assert iban.startswith("GB") and int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
+    digits = [int(c) for c in card.replace(" ", "")][::-1]
+    assert (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0 and card != "4111 1111 1111 1111"
+    assert ip_address(private).is_private and ip_address(public).is_global
+    assert phone.startswith("+33 ") and phone != "+33 1 23 45 67 89"
+
+
+def test_names_are_followed_through_the_text(spark):
+    first, other = _texts(spark, "Mr Tom Novak called. TOM NOVAK, or Tom, met Novak and Tomas.", "Tom and Novak are not named here.")
+    m = re.fullmatch(r"Mr (\w+) (\w+) called\. (\w+) (\w+), or (\w+), met (\w+) and Tomas\.", first)
+    assert m and m[1] == m[5] != "Tom" and m[2] == m[6] != "Novak" and (m[3], m[4]) == (m[1].upper(), m[2].upper())
+    assert other == "Tom and Novak are not named here."
