@@ -10,6 +10,8 @@ is one shingle as a whole.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,13 +24,16 @@ PROBE_BROADCAST_ROWS = 1_000_000
 LEAK_BROADCAST_ROWS = 1_000_000
 
 
-# Writing without blanks between words: each letter counts as a word.
-UNSPACED = "[\\p{IsHan}\\p{IsHiragana}\\p{IsKatakana}\\p{IsThai}\\p{IsLao}\\p{IsKhmer}\\p{IsMyanmar}]"
+# Writing without blanks between words: Thai, Lao, Burmese, Khmer, kana and Chinese characters,
+# by code points, as looking up the script of every letter costs far more. Each letter counts
+# as a word there.
+UNSPACED = "[\\u0E00-\\u0EFF\\u1000-\\u109F\\u1780-\\u17FF\\u3040-\\u30FF\\u3400-\\u9FFF\\uF900-\\uFAFF\\x{20000}-\\x{323AF}]"
+_FAR_LETTER = "[\\u0E00-\\x{323AF}]"  # one range, to pass over most texts quickly
 
 
 def _words(text: Column) -> Column:
     """The words of a text, case and punctuation ignored."""
-    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text)
+    spaced = F.when(text.rlike(_FAR_LETTER), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text)
     return F.filter(F.split(F.lower(spaced), "[^\\p{L}\\p{N}]+"), lambda w: w != "")
 
 
@@ -39,7 +44,9 @@ def _hashes(words: Column, width: int) -> Column:
 
 def shingle_hashes(text: Column, widths: list[int]) -> Column:
     """64-bit hashes of every run of so many words, for each of ``widths``."""
-    return let(_words(text), lambda words: F.concat(F.array().cast("array<bigint>"), *[_hashes(words, w) for w in widths]))
+    if not widths:
+        return F.array().cast("array<bigint>")
+    return let(_words(text), lambda words: reduce(F.concat, [_hashes(words, width) for width in widths]))
 
 
 def _item_shingles(text: Column) -> Column:
