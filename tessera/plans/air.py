@@ -8,6 +8,7 @@ after the tables; the test suite compares the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import air
 from tessera.session import configure, read_table, work_path
@@ -42,12 +43,14 @@ def cities_below_peak_from_archive(
     parameter: str = "pm25",
 ) -> DataFrame:
     """The city comparison as run on landed files: the gzip CSV archive under
-    ``locationid=/year=/month=`` folders and the JSON array catalogue. The enriched scan
-    is cached so that the peak and the means read it once."""
+    ``locationid=/year=/month=`` folders and the JSON array catalogue. The readings of the one
+    parameter are cached, without the columns that nothing reads, so that the peak and the
+    means share one scan."""
     configure(spark)
     readings = scan_csv_archive(spark, archive_root)
     catalog = air.air_sensor_catalog(scan_json_array(spark, catalogue_path))
-    enriched = cache_table(air.air_enrich(readings, catalog))
+    chosen = air.air_enrich(readings.where(F.col("parameter") == parameter), catalog)
+    enriched = cache_table(chosen.select("parameter", "value", "city", "country"))
     return air.air_cities_below_peak(enriched, country, city_like, parameter)
 
 
