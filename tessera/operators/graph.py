@@ -9,12 +9,16 @@ checkpoint folder so the plan stays short and a lost executor costs one round at
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.session import cut_lineage, work_path
+from tessera.session import cut_lineage, remove_own_folder, work_path
+
+#: Most links of one source that PageRank keeps in one part, and so in one task.
+PART_LINKS = 1_000_000
 
 
 class Graph:
@@ -199,32 +203,37 @@ def graph_is_connected(g: Graph, scopes: dict[str, Column | None]) -> DataFrame:
     )
 
 
-def _bucketed_table(df: DataFrame, key: str, name: str) -> tuple[DataFrame, str]:
-    """Write ``df`` once as an external table bucketed on ``key`` in the shared checkpoint
-    folder; returns the table and its catalog name.
+def _bucketed_table(df: DataFrame, keys: list[str], name: str) -> tuple[DataFrame, Callable[[], None]]:
+    """Write ``df`` once as an external table bucketed on ``keys`` in the shared checkpoint
+    folder; returns the table and a function that removes it with its files.
 
-    Joins on ``key`` against it then read each bucket in place: the table is never
+    Joins on ``keys`` against it then read each bucket in place: the table is never
     shuffled again, however many rounds join it."""
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = work_path(spark, name)
     table = f"{name}_{path.rsplit('-', 1)[1]}"
     (
-        df.repartition(parts, key)
-        .write.bucketBy(parts, key)
-        .sortBy(key)
+        df.repartition(parts, *keys)
+        .write.bucketBy(parts, *keys)
+        .sortBy(*keys)
         .option("path", path)
         .saveAsTable(table)
     )
-    return spark.table(table), table
+
+    def remove() -> None:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        remove_own_folder(spark, path)
+
+    return spark.table(table), remove
 
 
 def graph_pagerank(
-    g: Graph, reset: float = 0.15, tol: float = 0.01, max_iter: int | None = None
+    g: Graph, reset: float = 0.15, tol: float = 0.01, max_iter: int | None = None, part_links: int = PART_LINKS
 ) -> DataFrame:
     """PageRank to a tolerance: (id, pagerank), ranks scaled to sum to the vertex count.
     See :func:`_pagerank_state` for the rounds."""
-    state, _ = _pagerank_state(g, reset, tol, max_iter)
+    state, _ = _pagerank_state(g, reset, tol, max_iter, part_links)
     factor = state.agg((F.count("*") / F.sum("rank")).alias("factor")).scalar()
     return state.select("id", (F.col("rank") * factor).alias("pagerank"))
 
@@ -241,41 +250,51 @@ def graph_pagerank_rounds(g: Graph, reset: float = 0.15, tol: float = 0.01) -> D
     ).select(F.lit(rounds).cast("long").alias("rounds"), "vertices", "reached_last_round")
 
 
+def weighted_links(edges: DataFrame, part_links: int = PART_LINKS) -> DataFrame:
+    """Each different link with its share ``w`` of the source's links: (src, part, dst, w).
+
+    The links of one source are dealt over as many parts as it has ``part_links``, so a hub's
+    links lie in several buckets and no task holds them all."""
+    out_deg = edges.groupBy("src").agg(F.count("*").alias("deg"))
+    return edges.groupBy("src", "dst").agg(F.count("*").alias("mult")).join(out_deg, on="src").select(
+        "src", F.pmod(F.hash("dst"), _parts("deg", part_links)).alias("part"), "dst",
+        (F.col("mult") / F.col("deg")).alias("w"),
+    )
+
+
+def _parts(degree: str, part_links: int) -> Column:
+    return F.ceil(F.col(degree) / part_links).cast("int")
+
+
 def _pagerank_state(
-    g: Graph, reset: float, tol: float, max_iter: int | None
+    g: Graph, reset: float, tol: float, max_iter: int | None, part_links: int = PART_LINKS
 ) -> tuple[DataFrame, int]:
     """Run PageRank rounds to a tolerance; return the checkpointed state
-    (id, rank, delta, active, has_out) and the number of rounds run.
+    (id, rank, delta, active, parts) and the number of rounds run.
 
     Every vertex starts with rank = delta = ``reset``. Each round, vertices that received
     something last round (all in the first) and whose delta exceeds ``tol`` send
     delta / out_degree along each out-edge; a receiver's new delta is (1 - reset) times
     its total, added to its rank. Repeated edges are folded into one weighted edge first,
-    and the state carries whether a vertex has out-edges, so the convergence test is a
-    scan of the checkpointed state. The weighted edges are written once as a table
-    bucketed by source, so no round moves the edge table; only the senders (one row per
-    vertex) and the messages are shuffled.
+    and the state carries over how many parts a vertex's out-edges are dealt (0 without any),
+    so the convergence test is a scan of the checkpointed state. The weighted edges are written
+    once as a table bucketed by source and part, so no round moves the edge table; only the
+    senders (one row per vertex and part) and the messages are shuffled.
     """
-    out_deg = g.edges.groupBy("src").agg(F.count("*").alias("deg"))
-    weighted, weighted_table = _bucketed_table(
-        g.edges.groupBy("src", "dst")
-        .agg(F.count("*").alias("mult"))
-        .join(out_deg, on="src")
-        .select("src", "dst", (F.col("mult") / F.col("deg")).alias("w")),
-        "src",
-        "pagerank_edges",
-    )
-    has_out = out_deg.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
+    weighted, remove_weighted = _bucketed_table(
+        weighted_links(g.edges, part_links), ["src", "part"], "pagerank_edges")
+    parts = g.edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("deg")).select(
+        "id", _parts("deg", part_links).alias("parts"))
     state = cut_lineage(
-        g.vertices.select("id").join(has_out, on="id", how="left").select(
+        g.vertices.select("id").join(parts, on="id", how="left").select(
             "id",
             F.lit(reset).alias("rank"),
             F.lit(reset).alias("delta"),
             F.lit(True).alias("active"),
-            F.coalesce("has_out", F.lit(False)).alias("has_out"),
+            F.coalesce("parts", F.lit(0)).alias("parts"),
         )
     )
-    sends = F.col("active") & F.col("has_out") & (F.col("delta") > tol)
+    sends = F.col("active") & (F.col("parts") > 0) & (F.col("delta") > tol)
     rounds = 0
     while state.where(sends).limit(1).count() > 0:
         if max_iter is not None and rounds >= max_iter:
@@ -283,24 +302,25 @@ def _pagerank_state(
         # Messages and the current state meet in one grouped aggregate per vertex: one
         # exchange per round instead of one for the message sums and one for the join.
         messages = (
-            state.where(sends).select(F.col("id").alias("src"), "delta")
-            .join(weighted, on="src")
+            state.where(sends)
+            .select(F.col("id").alias("src"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "delta")
+            .join(weighted, on=["src", "part"])
             .select(F.col("dst").alias("id"), (F.col("delta") * F.col("w")).alias("m"))
         )
         empty = F.lit(None)
-        rows = state.select("id", "rank", "delta", "has_out", empty.cast("double").alias("m")).unionByName(
+        rows = state.select("id", "rank", "delta", "parts", empty.cast("double").alias("m")).unionByName(
             messages.select(
                 "id",
                 empty.cast("double").alias("rank"),
                 empty.cast("double").alias("delta"),
-                empty.cast("boolean").alias("has_out"),
+                empty.cast("int").alias("parts"),
                 "m",
             )
         )
         merged = rows.groupBy("id").agg(
             F.max("rank").alias("rank"),
             F.max("delta").alias("delta"),
-            F.max("has_out").alias("has_out"),
+            F.max("parts").alias("parts"),
             F.sum("m").alias("msg"),
         )
         got = F.col("msg").isNotNull()
@@ -311,13 +331,11 @@ def _pagerank_state(
                 F.when(got, F.col("rank") + new_delta).otherwise(F.col("rank")).alias("rank"),
                 F.when(got, new_delta).otherwise(F.col("delta")).alias("delta"),
                 got.alias("active"),
-                "has_out",
+                "parts",
             )
         )
         rounds += 1
-    # The final ranks come from the checkpointed state alone, so the edge table's catalog
-    # entry can go; the table is external, so its files stay with the checkpoints.
-    g.spark.sql(f"DROP TABLE IF EXISTS {weighted_table}")
+    remove_weighted()  # the ranks come from the checkpointed state alone
     return state, rounds
 
 

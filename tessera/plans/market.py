@@ -64,7 +64,10 @@ def watermarked_avg_stream(
     files, so the landing decides where the watermark moves on."""
     configure(spark)
     ticks = runner.stream_channel_source(spark, ticker_path, "ticker", files_per_batch)
-    dropped = runner.run_watermarked(ticks, work_dir, 30, ops.open_window_parts)
+    with runner.late_by_current_watermark(spark):
+        runner.run_batches(
+            ops.open_window_avg(ticks, "30 seconds"), f"{work_dir}/out", f"{work_dir}/checkpoint", "update")
+    dropped = runner.count_late(ticks, f"{work_dir}/late", 30, "5 seconds")
     final = runner.latest_updates(spark, f"{work_dir}/out", ["window", "product_id"])
     return ops.stream_watermarked_avg(final), dropped
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,30 +42,18 @@ def stream_sliding_avg(ticks: DataFrame, size: str = "2 minutes", slide: str = "
     return _window_columns(agg, "product_id", "avg_price").orderBy("window_start", "product_id")
 
 
-def open_window_parts(
-    ticks: DataFrame, watermark: Column, size: str = "10 seconds", slide: str = "5 seconds"
+def open_window_avg(
+    ticks: DataFrame, delay: str = "30 seconds", size: str = "10 seconds", slide: str = "5 seconds"
 ) -> DataFrame:
-    """Price sum and count per product and sliding window, and ``missed``: the rows that
-    came too late for a window that ended at or before ``watermark``. A row that
-    misses any window misses the first that holds it, and is counted there only."""
-    windows = ticks.where("time is not null").select(
-        "product_id", "price", "time", F.window("time", size, slide).alias("window")
-    )
-    closed = F.coalesce(F.col("window.end") <= watermark, F.lit(False))
-    first = F.col("window.end") - F.expr(f"INTERVAL {slide}") <= F.col("time")
-    return windows.groupBy("window", "product_id").agg(
-        F.sum(F.when(~closed, F.col("price"))).alias("total"),
-        F.count(F.when(~closed, F.col("price"))).alias("n"),
-        F.count_if(~closed).alias("taken"),
-        F.count_if(closed & first).alias("missed"),
-    )
+    """Mean price per product and sliding window (window, product_id, avg_price). The state of a
+    window goes once the watermark, ``delay`` behind the latest time seen, has passed its end."""
+    return ticks.withWatermark("time", delay).groupBy(F.window("time", size, slide), "product_id").agg(
+        F.avg("price").alias("avg_price"))
 
 
-def stream_watermarked_avg(parts: DataFrame) -> DataFrame:
-    """Mean price per product and window that took a row, from :func:`open_window_parts`."""
-    return _window_columns(
-        parts.where("taken > 0").withColumn("avg_price", F.col("total") / F.col("n")), "product_id", "avg_price"
-    )
+def stream_watermarked_avg(updates: DataFrame) -> DataFrame:
+    """The windows that a run of :func:`open_window_avg` has written, start and end apart."""
+    return _window_columns(updates, "product_id", "avg_price")
 
 
 def stream_trade_heartbeat_join(
@@ -170,25 +158,15 @@ def exact_median(values: Column) -> Column:
     return F.when(n % 2 == 1, low).otherwise((low + high) / 2)
 
 
-def window_indicators(
-    quotes: DataFrame, size: str = "1 minute", delay: str = "3 hours", textbook: bool = False
-) -> DataFrame:
-    """Per symbol and tumbling window: rsi, exact median price, largest step up and down
-    (null below two quotes), from the quotes ordered by ts, ingest time, partition, offset."""
-    ordered = F.array_sort(
+def _held_indicators(windows: GroupedData, keys: list[str | Column], textbook: bool = False) -> DataFrame:
+    """Indicators from all quotes of each window, in order of ts, ingest time, partition, offset."""
+    held = windows.agg(F.array_sort(
         F.collect_list(F.struct("ts", "ingest_time", "topic_partition", "msg_offset", "price"))
-    )
-    agg = (
-        quotes.withWatermark("ts", delay)
-        .groupBy(F.window("ts", size), "symbol")
-        .agg(ordered.alias("_q"))
-    )
+    ).alias("_q"))
     prices = F.transform("_q", lambda q: q["price"])
     ind = step_indicators(prices, textbook)
-    return agg.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "symbol",
+    return held.select(
+        *keys,
         ind["rsi"].alias("rsi"),
         exact_median(prices).alias("median_price"),
         ind["max_gain"].alias("max_gain"),
@@ -196,6 +174,16 @@ def window_indicators(
     )
 
 
+def window_indicators(
+    quotes: DataFrame, size: str = "1 minute", delay: str = "3 hours", textbook: bool = False
+) -> DataFrame:
+    """Per symbol and tumbling window: rsi, exact median price, largest step up and down
+    (null below two quotes), from the quotes ordered by ts, ingest time, partition, offset."""
+    start, end = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
+    windows = quotes.withWatermark("ts", delay).groupBy(F.window("ts", size), "symbol")
+    return _held_indicators(windows, [start, end, "symbol"], textbook)
+
+
 def stream_rsi(quotes: DataFrame, size: str = "1 minute", delay: str = "3 hours") -> DataFrame:
     """Relative strength index per symbol and tumbling window."""
     return window_indicators(quotes, size, delay).select("window_start", "window_end", "symbol", "rsi")
@@ -224,13 +212,22 @@ def stream_max_gain_loss(quotes: DataFrame, size: str = "1 minute", delay: str =
 def stream_indicators(
     quotes: DataFrame, sizes: tuple[str, ...] = INDICATOR_SIZES, delay: str = "3 hours"
 ) -> DataFrame:
-    """RSI, median and largest moves at several window sizes in one query: one aggregate
-    per size, tagged with the size and unioned."""
-    out = None
-    for size in sizes:
-        one = window_indicators(quotes, size, delay).select(F.lit(size).alias("window_size"), "*")
-        out = one if out is None else out.unionByName(one)
-    return out
+    """RSI, median and largest moves at several sizes of epoch-aligned tumbling windows.
+
+    Every quote goes once to its window of each size, so messages are read and decoded once
+    and one aggregate holds all sizes. The watermark follows the ends of the windows, which lie up
+    to the largest size ahead of the quotes; the delay is longer by that much."""
+    spans = {size: pd.Timedelta(size) // pd.Timedelta(microseconds=1) for size in sizes}
+    starts = {size: F.floor(F.unix_micros("ts") / span) * span for size, span in spans.items()}
+    placed = quotes.select("*", F.explode(F.array(*[
+        F.struct(
+            F.lit(size).alias("window_size"), F.timestamp_micros(start).alias("window_start"),
+            F.timestamp_micros(start + spans[size]).alias("window_end"),
+        ) for size, start in starts.items()
+    ])).alias("_window")).select("*", "_window.*")
+    keys = ["window_size", "window_start", "window_end", "symbol"]
+    windows = placed.withWatermark("window_end", f"{delay} {max(spans, key=spans.get)}").groupBy(*keys)
+    return _held_indicators(windows, keys)
 
 
 def stream_window_process(

@@ -2,8 +2,9 @@
 
 Channel messages and topic records are read as streams with declared schemas. A run either
 processes everything present and stops, or stays live for a set time; its checkpoint folder
-lets a later run resume where it stopped without losing or repeating output. Update and complete mode results go through ``foreachBatch`` into one folder per
-micro-batch, overwritten when a batch is retried, so a retry never duplicates rows.
+lets a later run resume where it stopped without losing or repeating output. Update and
+complete mode results go through ``foreachBatch`` into one folder per micro-batch,
+overwritten when a batch is retried, so a retry never duplicates rows.
 """
 
 from __future__ import annotations
@@ -11,13 +12,16 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tessera.session import remove_own_folder
+
 TICKER_SCHEMA = T.StructType([
     T.StructField("type", T.StringType()),
     T.StructField("sequence", T.LongType()),
@@ -151,7 +155,7 @@ def run_batches(
         batch.write.mode("overwrite").parquet(f"{sink}/_batch={batch_id}")
         if mode == "complete":
             for old in [b for b in written if b < batch_id]:
-                _remove_own_folder(spark, f"{sink}/_batch={old}")
+                remove_own_folder(spark, f"{sink}/_batch={old}")
                 written.remove(old)
         if batch_id not in written:
             written.append(batch_id)
@@ -166,13 +170,6 @@ def existing(spark: SparkSession, paths: list[str]) -> list[str]:
     return [path for path, target in targets if target.getFileSystem(conf).exists(target)]
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run wrote itself, on whatever file system holds it."""
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
-
-
 def latest_updates(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
     """Final result of an update-mode run: each key's row from the last batch that touched it."""
     rows = spark.read.parquet(sink)
@@ -190,49 +187,44 @@ def latest_complete(spark: SparkSession, sink: str) -> DataFrame:
     return rows.where(F.col("_batch") == last).drop("_batch")
 
 
-def run_watermarked(
-    ticks: DataFrame, work_dir: str, delay_seconds: int,
-    parts_of: Callable[[DataFrame, Column], DataFrame],
-) -> int:
-    """Fold a stream into windows until the available input is done, and return how many
-    rows have been dropped as late over all batches since the work folder began.
-
-    The watermark of a batch is the latest time in the batches before it, less the delay.
-    ``parts_of(batch, watermark)`` gives (window, product_id, total, n, taken, missed).
-    Each batch writes the windows it updated to ``out/_batch=<id>``, the windows still open
-    to ``open/_batch=<id>`` and its latest time and late rows to ``marks/_batch=<id>``. It
-    reads only what the batch before wrote, so a batch can be repeated.
-    """
-    spark = ticks.sparkSession
-    keys, sums = ["window", "product_id"], ["total", "n", "taken"]
+@contextmanager
+def late_by_current_watermark(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside judge late rows by the watermark of their own batch, not by that of
+    the batch before, which Spark takes where stateful operators may follow each other. They
+    run no extra batch without input; state behind the watermark goes with the next rows."""
+    wanted = {
+        "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+    before = {name: spark.conf.get(name) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def count_late(stream: DataFrame, work_dir: str, delay_seconds: int, slide: str) -> int:
+    """Rows of a stream that came too late for a window, over all batches since the work
+    folder began. Spark's own count of dropped rows is taken after rows have been merged.
+
+    The watermark of a batch is the latest ``time`` in the batches before it, less the delay. A row
+    that misses any of its sliding windows misses the first, which ends with the ``slide`` that
+    holds the row. Each batch leaves one row: the latest time so far and its late rows."""
+    spark = stream.sparkSession
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        latest, watermark = None, F.lit(None).cast("timestamp")
-        if batch_id:
-            latest = spark.read.parquet(f"{work_dir}/marks/_batch={batch_id - 1}").first()["latest"]
-        if latest is not None:
-            watermark = F.timestamp_micros(F.lit(latest - delay_seconds * 1_000_000))
-        batch.persist()
-        parts = parts_of(batch, watermark).persist()
-        rows = parts.where("taken > 0").select(*keys, *sums, F.lit(True).alias("updated"))
-        if batch_id:
-            before = spark.read.parquet(f"{work_dir}/open/_batch={batch_id - 1}")
-            rows = rows.unionByName(before.where(
-                F.coalesce(F.col("window.end") > watermark, F.lit(True))
-            ).withColumn("updated", F.lit(False)))
-        merged = rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums], F.bool_or("updated").alias("updated"))
-        merged.write.mode("overwrite").parquet(f"{work_dir}/open/_batch={batch_id}")
-        spark.read.parquet(f"{work_dir}/open/_batch={batch_id}").where("updated").drop("updated").write.mode(
-            "overwrite").parquet(f"{work_dir}/out/_batch={batch_id}")
-        late = parts.agg(F.coalesce(F.sum("missed"), F.lit(0)).alias("late"))
-        batch.agg(F.greatest(F.max(F.unix_micros("time")), F.lit(latest).cast("bigint")).alias("latest")).select(
-            "latest", late.scalar().alias("late")
+        latest = spark.read.parquet(f"{work_dir}/marks/_batch={batch_id - 1}").first()["latest"] if batch_id else None
+        latest = F.lit(latest).cast("bigint")
+        closes = F.unix_micros(F.window("time", slide)["end"])
+        batch.where("time is not null").select(F.unix_micros("time").alias("at"), closes.alias("closes")).agg(
+            F.greatest(F.max("at"), latest).alias("latest"),
+            F.count_if(F.col("closes") <= latest - delay_seconds * 1_000_000).alias("late"),
         ).write.mode("overwrite").parquet(f"{work_dir}/marks/_batch={batch_id}")
-        parts.unpersist()
-        batch.unpersist()
 
-    ticks.writeStream.foreachBatch(take).option("checkpointLocation", f"{work_dir}/checkpoint").trigger(
-        availableNow=True).start().awaitTermination()
+    run(stream.writeStream.foreachBatch(take).option("checkpointLocation", f"{work_dir}/checkpoint"))
     return spark.read.parquet(f"{work_dir}/marks").agg(F.coalesce(F.sum("late"), F.lit(0))).first()[0]
 
 

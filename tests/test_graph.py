@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -87,6 +88,19 @@ def test_pagerank_rounds_match_plain_python(spark, request, which):
     assert [tuple(r) for r in got] == [(rounds, len(vertices), reached)]
 
 
+def test_pagerank_spreads_a_hub_with_equal_ranks(spark):
+    """A third of all links leave one page; they are dealt over many parts."""
+    pick = random.Random(4)
+    vertices = list(range(300))
+    edges = [(0, pick.randrange(300)) for _ in range(400)] + [(pick.randrange(300), pick.randrange(300)) for _ in range(800)]
+    g = ops.Graph(spark.range(300), spark.createDataFrame(edges, "src long, dst long"))
+    want = _pagerank_python(vertices, edges)
+    for r in ops.graph_pagerank(g, part_links=20).collect():
+        assert math.isclose(r.pagerank, want[r.id], rel_tol=1e-9)
+    parts = [r["count"] for r in ops.weighted_links(g.edges, 20).where("src = 0").groupBy("part").count().collect()]
+    assert len(parts) >= 20 and max(parts) <= 40
+
+
 def _reach_python(vertices, edges, seeds=3, fraction=0.25, steps=5):
     contacts = defaultdict(set)
     for s, d in edges:

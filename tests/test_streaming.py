@@ -174,6 +174,16 @@ def test_indicator_goldens(spark, prices, rsi, median, gain, loss):
     assert len(moves) == (0 if gain is None else 1)
 
 
+def test_all_window_sizes_share_one_decode(spark, sf001):
+    quotes = plans.quotes(spark, sf001)
+    together = ops.stream_indicators(quotes)
+    assert together._jdf.queryExecution().executedPlan().toString().count("Scan parquet") == 1
+    for size in ops.INDICATOR_SIZES:
+        alone = ops.window_indicators(quotes, size)
+        got = together.where(F.col("window_size") == size).select(*alone.columns)
+        assert sorted(map(str, got.collect())) == sorted(map(str, alone.collect()))
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_decode_and_quotes_match_sql(spark, request, which):
     from tests.oracle import assert_same
