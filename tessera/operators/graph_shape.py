@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.graph import Graph, graph_out_degrees
+from tessera.session import cut_lineage
 
 SMALLEST_TAIL = 50
+#: Vertices from which distances are taken. Shares of pairs are then right to about 0.005.
+SOURCES = 4096
 
 
 def graph_clustering(g: Graph) -> DataFrame:
@@ -77,3 +80,49 @@ def graph_scale_free(g: Graph, smallest_tail: int = SMALLEST_TAIL) -> DataFrame:
         F.col("fit.m").alias("min_degree"), F.coalesce("fit.n", F.lit(0)).alias("tail_pages"), "fit.exponent",
         "fit.distance", F.coalesce((F.col("fit.exponent") > 2) & (F.col("fit.exponent") < 3), F.lit(False)).alias("scale_free"),
     )
+
+
+def distance_counts(g: Graph, sources: int = SOURCES) -> list[int]:
+    """Number of (source, vertex) pairs at distance 1, 2, ... over edges in either direction.
+
+    Sources are the ``sources`` vertices with the smallest hash of their id, all of them in a
+    smaller graph. Each has one bit in words of 64. A round passes on only the bits that
+    reached a vertex in the round before, so each bit crosses each edge once, and the vertices
+    keep a few words each, whatever the size of the graph."""
+    links = g.edges.where("src != dst")
+    contacts = cut_lineage(links.select("src", "dst").unionByName(
+        links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
+    chosen = g.vertices.select("id", F.xxhash64("id").alias("rank")).orderBy("rank", "id").limit(sources)
+    number = F.row_number().over(Window.orderBy("rank", "id")) - 1
+    bit = F.expr("shiftleft(1L, cast(number % 64 as int))")
+    state = cut_lineage(chosen.withColumn("number", number).select(
+        "id", F.floor(F.col("number") / 64).alias("word"), bit.alias("seen"), bit.alias("new")))
+    counts: list[int] = []
+    while True:
+        arriving = state.where("new != 0").join(contacts, on=state["id"] == contacts["src"]).select(
+            F.col("dst").alias("id"), "word", F.lit(0).cast("long").alias("seen"), "new")
+        state = cut_lineage(state.select("id", "word", "seen", F.lit(0).cast("long").alias("new")).unionByName(
+            arriving).groupBy("id", "word").agg(F.bit_or("seen").alias("seen"), F.bit_or("new").alias("new")).select(
+            "id", "word", F.expr("seen | new").alias("seen"), F.expr("new & ~seen").alias("new")))
+        reached = state.agg(F.coalesce(F.sum(F.bit_count("new")), F.lit(0))).first()[0]
+        if not reached:
+            return counts
+        counts.append(reached)
+
+
+def graph_separation(g: Graph, probs: tuple[float, ...] = (0.5, 0.9), sources: int = SOURCES) -> DataFrame:
+    """Steps within which the given shares of all joined pairs of vertices lie.
+
+    Between whole numbers of steps the share runs in a straight line. Null when no two vertices
+    are joined. Exact up to ``sources`` vertices, beyond that estimated from so many of them."""
+    counts = distance_counts(g, sources)
+    rows = []
+    for prob in probs:
+        wanted, below, distance = prob * sum(counts), 0, None
+        for steps, count in enumerate(counts):
+            if below + count >= wanted:
+                distance = steps + (wanted - below) / count
+                break
+            below += count
+        rows.append((prob, distance))
+    return g.spark.createDataFrame(rows, "prob double, distance double")

@@ -327,3 +327,17 @@ def log_visits(lines: DataFrame, gap_minutes: int = 30) -> DataFrame:
         "client_ip", F.col("entry.ts").alias("visit_start"), F.col("exit.ts").alias("visit_end"),
         "requests", "bytes", F.col("entry.path").alias("entry_path"), F.col("exit.path").alias("exit_path"),
     )
+
+
+def log_retention(lines: DataFrame) -> DataFrame:
+    """How many of the clients first seen on a day come back on each later day, in UTC days.
+
+    A client is reduced to its set of days in one shuffle; that set is no longer than the
+    calendar, however many requests a crawler sends."""
+    requests, _ = log_parse_requests(lines)
+    days = requests.groupBy("client_ip").agg(F.collect_set(F.to_date("ts")).alias("days"))
+    seen = days.select(F.array_min("days").alias("first_day"), F.explode("days").alias("day"))
+    counted = seen.groupBy("first_day", F.datediff("day", "first_day").alias("days_later")).agg(
+        F.count("*").alias("clients"))
+    whole = F.max("clients").over(Window.partitionBy("first_day"))  # on the first day all are there
+    return counted.withColumn("share_pct", 100 * F.col("clients") / whole)

@@ -124,6 +124,11 @@ def graph_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph_shape.graph_clustering(page_graph(spark, tables_dir))
 
 
+def graph_separation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Steps between two pages, for half and for nine tenths of all joined pairs."""
+    return graph_shape.graph_separation(page_graph(spark, tables_dir))
+
+
 def graph_scale_free(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Power-law fit of the pages' out-degrees, and whether the page graph is scale-free."""
     return graph_shape.graph_scale_free(page_graph(spark, tables_dir))

@@ -20,6 +20,7 @@ from tessera.functions.orderbook import orderbook_decode as decode_messages
 from tessera.functions.orderbook import orderbook_encode
 from tessera.operators.asof import as_of_join
 from tessera.operators.books import rebuild_books
+from tessera.operators.gaps import missed_trades
 from tessera.session import configure, read_table
 from tessera.streaming import candles, runner
 from tessera.streaming import market as ops
@@ -209,6 +210,13 @@ def orderbook_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rebuild_books(decode_messages(read_table(spark, tables_dir, "orderbook_messages")).where("is_valid"))
 
 
+def feed_missed_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades that heartbeats name but the ticker feed never delivered, as stretches of trade ids
+    to request again."""
+    beats = read_table(spark, tables_dir, "heartbeat")
+    return missed_trades(ticker(spark, tables_dir), beats.select("product_id", F.col("last_trade_id").alias("trade_id")))
+
+
 ISO_INSTANT_SQL = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})"
 
 ORDERBOOK_DECODE_SQL = rf"""
@@ -266,3 +274,13 @@ SELECT t.product_id, trade_id, time, side, price, quote_ts, quote_price,
        CASE WHEN quote_price <> 0 THEN 100 * (price - quote_price) / quote_price END AS gap_pct
 FROM t ASOF LEFT JOIN q ON t.product_id = q.product_id AND t.time >= q.quote_ts
 """
+
+FEED_MISSED_TRADES_SQL = """
+WITH t AS (SELECT DISTINCT ON (product_id, trade_id) product_id, trade_id, time FROM ticker),
+m AS (SELECT DISTINCT product_id, last_trade_id AS id FROM heartbeat h
+      WHERE NOT EXISTS (FROM t WHERE t.product_id = h.product_id AND t.trade_id = h.last_trade_id)),
+b AS (SELECT m.*, t.trade_id AS after_trade_id, t.time AS after_time FROM m ASOF LEFT JOIN t
+      ON m.product_id = t.product_id AND m.id >= t.trade_id)
+SELECT b.product_id, after_trade_id, after_time, t.trade_id AS before_trade_id, t.time AS before_time, count(*) AS missed
+FROM b ASOF LEFT JOIN t ON b.product_id = t.product_id AND b.id <= t.trade_id GROUP BY ALL
+"""

@@ -70,6 +70,11 @@ def visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.log_visits(_lines(spark, tables_dir))
 
 
+def retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients that come back, by the day they were first seen and the days since."""
+    return ops.log_retention(_lines(spark, tables_dir))
+
+
 def parse_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed requests of the well-formed lines of the ``access_log`` table."""
     parsed, _ = ops.log_parse_requests(_lines(spark, tables_dir))
@@ -277,3 +282,10 @@ SELECT client_ip, min(ts) AS visit_start, max(ts) AS visit_end, count(*) AS requ
        CAST(sum(bytes) AS BIGINT) AS bytes, min(entry_path) AS entry_path, min(exit_path) AS exit_path
 FROM e GROUP BY client_ip, visit
 """
+
+RETENTION_SQL = f"""
+WITH d AS (SELECT DISTINCT client_ip, CAST(ts AS DATE) AS day FROM ({PARSE_REQUESTS_SQL})),
+f AS (SELECT day, min(day) OVER (PARTITION BY client_ip) AS first_day FROM d),
+c AS (SELECT first_day, CAST(day - first_day AS INTEGER) AS days_later, count(*) AS clients FROM f GROUP BY 1, 2)
+SELECT *, 100.0 * clients / max(CASE WHEN days_later = 0 THEN clients END) OVER (PARTITION BY first_day) AS share_pct FROM c
+"""

@@ -4,7 +4,7 @@ import random
 from itertools import combinations
 
 from tessera.operators.graph import Graph
-from tessera.operators.graph_shape import graph_clustering, graph_scale_free
+from tessera.operators.graph_shape import distance_counts, graph_clustering, graph_scale_free, graph_separation
 
 
 def _graph(spark, n, edges):
@@ -37,3 +37,32 @@ def test_without_a_long_tail_there_is_no_fit(spark):
     for edges in ([], [(i, 0) for i in range(60)], [(0, 1), (0, 2), (1, 2)]):
         row = graph_scale_free(_graph(spark, 60, edges)).collect()
         assert [tuple(r) for r in row] == [(None, 0, None, None, False)]
+
+
+def test_distances_equal_breadth_first_search(spark):
+    pick = random.Random(6)
+    n = 150  # more than two words of sources
+    edges = [(pick.randrange(n), pick.randrange(n)) for _ in range(170)] + [(3, 3)]
+    near = {v: {b for a, b in edges + [(b, a) for a, b in edges] if a == v != b} for v in range(n)}
+    want = {}
+    for start in range(n):
+        seen, edge, steps = {start}, {start}, 0
+        while edge := {b for a in edge for b in near[a]} - seen:
+            steps += 1
+            want[steps] = want.get(steps, 0) + len(edge)
+            seen |= edge
+    g = _graph(spark, n, edges)
+    counts = distance_counts(g)
+    assert counts == [want[steps] for steps in sorted(want)]
+    for prob, distance in graph_separation(g, (0.0001, 0.5, 0.9, 1.0)).collect():
+        whole = int(distance)
+        share = sum(counts[:whole]) + (distance - whole) * (counts[whole] if whole < len(counts) else 0)
+        assert abs(share / sum(counts) - prob) < 1e-9
+    # From half of the pages the shares stay close.
+    some = distance_counts(g, 75)
+    for steps in range(1, len(some)):
+        assert abs(sum(some[:steps]) / sum(some) - sum(counts[:steps]) / sum(counts)) < 0.1
+
+
+def test_unjoined_pages_have_no_distance(spark):
+    assert [tuple(r) for r in graph_separation(_graph(spark, 5, [(1, 1)])).collect()] == [(0.5, None), (0.9, None)]

@@ -184,3 +184,12 @@ def test_addresses_with_leading_zeros_are_not_clients(spark):
 def test_platforms_need_a_closing_bracket(spark):
     lines = spark.createDataFrame([("a (X11; 64) (open 7",), ("(no end 5",), (None,)], "value string")
     assert [r.platform for r in ops.log_top_platforms(lines).collect()] == ["X11; 64"]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_retention_matches_sql_and_counts_each_client_once(spark, request, which):
+    tables = request.getfixturevalue(which)
+    assert_same(plans.retention(spark, tables), plans.RETENTION_SQL, tables)
+    first = plans.retention(spark, tables).where("days_later = 0")
+    clients = plans.parse_requests(spark, tables).select("client_ip").distinct().count()
+    assert first.agg({"clients": "sum"}).first()[0] == clients and first.where("share_pct <> 100").count() == 0
