@@ -55,20 +55,18 @@ def assign_shards(
     """``docs`` with ``shard`` (its bit prefix after an ``s``), ``shard_bytes``,
     ``shard_rows`` and ``over_limit``; columns of those names are replaced.
 
-    The first 40 bits of a row's path hash its id. Rows that share an id, null included,
-    part on the last 20, which hash the row's number, so a repeated id may fill many
-    shards. A null size counts as 0. A single row larger than ``max_bytes`` gets a shard
+    The first 40 bits of a row's path hash its id. Where rows that share an id, null included,
+    overfill even that, they are numbered and part on the last 20 bits, which hash the
+    number; so a repeated id may fill many shards, and no other row is written for it. A null size counts as 0. A single row larger than ``max_bytes`` gets a shard
     of its own, marked ``over_limit``. An empty table gives no rows.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
-    rows = numbered(docs.select(
-        F.struct("*").alias("row"), F.xxhash64(F.col(id_col)).alias("key"),
-        F.coalesce(size, F.lit(0)).cast("bigint").alias("size"),
-    )).select("row", "size", (
-        F.shiftleft(F.shiftrightunsigned("key", 64 - KEY_BITS), PATH_BITS - KEY_BITS)
-        + F.shiftrightunsigned(F.xxhash64("row_id"), 64 - PATH_BITS + KEY_BITS)
-    ).alias("path"))
+    key = F.shiftrightunsigned(F.xxhash64(F.col(id_col)), 64 - KEY_BITS)
+    rows = docs.select(
+        F.struct("*").alias("row"), F.coalesce(size, F.lit(0)).cast("bigint").alias("size"),
+        F.shiftleft(key, PATH_BITS - KEY_BITS).alias("path"),
+    )
 
     total = rows.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     first = min(KEY_BITS, math.ceil(math.log2(total / max_bytes + 1)) + 6)
@@ -76,6 +74,9 @@ def assign_shards(
     # Cells of the first level are far smaller than a shard. Only one that a huge row or a
     # repeated id overfills is looked at again by longer prefixes.
     for bits in sorted({first, KEY_BITS, PATH_BITS}):
+        if bits == PATH_BITS:
+            number = F.shiftrightunsigned(F.xxhash64("row_id"), 64 - PATH_BITS + KEY_BITS)
+            waiting = numbered(waiting).select("row", "size", (F.col("path") + number).alias("path"))
         directory = _directory(waiting, bits, max_bytes)
         last = bits == PATH_BITS
         known = directory if last else directory.where("depth is not null")
