@@ -22,15 +22,17 @@ def missed_trades(received: DataFrame, reported: DataFrame, block_ids: int = 100
     ).where("product_id is not null and trade_id is not null")
     known = rows.groupBy("product_id", F.floor(F.col("trade_id") / block_ids).alias("block"), "trade_id").agg(
         F.max("got").alias("got"))
-    in_block = Window.partitionBy("product_id", "block").orderBy("trade_id")
-    below = F.last("got", ignorenulls=True).over(in_block.rowsBetween(Window.unboundedPreceding, -1))
-    above = F.first("got", ignorenulls=True).over(in_block.rowsBetween(1, Window.unboundedFollowing))
+    # What follows a row is what precedes it in falling order. Such a frame only grows, where one that
+    # ends with the partition would be gone through anew for each row.
+    in_block, earlier = Window.partitionBy("product_id", "block"), (Window.unboundedPreceding, -1)
+    below = F.last("got", ignorenulls=True).over(in_block.orderBy("trade_id").rowsBetween(*earlier))
+    above = F.last("got", ignorenulls=True).over(in_block.orderBy(F.desc("trade_id")).rowsBetween(*earlier))
     missing = known.select("*", below.alias("below"), above.alias("above")).where("got is null")
-    blocks = Window.partitionBy("product_id").orderBy("block")
+    blocks = Window.partitionBy("product_id")
     edges = known.groupBy("product_id", "block").agg(F.min("got").alias("low"), F.max("got").alias("high")).select(
         "product_id", "block",
-        F.last("high", ignorenulls=True).over(blocks.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
-        F.first("low", ignorenulls=True).over(blocks.rowsBetween(1, Window.unboundedFollowing)).alias("behind"),
+        F.last("high", ignorenulls=True).over(blocks.orderBy("block").rowsBetween(*earlier)).alias("before"),
+        F.last("low", ignorenulls=True).over(blocks.orderBy(F.desc("block")).rowsBetween(*earlier)).alias("behind"),
     )
     return missing.join(edges, on=["product_id", "block"]).groupBy(
         "product_id", F.coalesce("below", "before").alias("after"), F.coalesce("above", "behind").alias("next")

@@ -39,3 +39,10 @@ def test_stretches_equal_brute_force(spark):
             for i, at in ((r.after_trade_id, r.after_time), (r.before_trade_id, r.before_time)):
                 assert at == (None if i is None else START + timedelta(seconds=i))
     assert missed_trades(ticks, beats.limit(0)).count() == 0
+
+
+def test_no_window_reaches_to_its_end(spark):
+    """A frame that runs to the end of a crowded block is read anew for each of its rows."""
+    ticks = spark.createDataFrame([("a", 1, START)], "product_id string, trade_id long, time timestamp")
+    plan = missed_trades(ticks, ticks.select("product_id", "trade_id"))._jdf.queryExecution().toString().lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
