@@ -4,7 +4,9 @@ import random
 from itertools import combinations
 
 from tessera.operators.graph import Graph
-from tessera.operators.graph_shape import distance_counts, graph_clustering, graph_scale_free, graph_separation
+from tessera.operators.graph_shape import (
+    distance_counts, graph_clustering, graph_scale_free, graph_separation, joined_pairs,
+)
 
 
 def _graph(spark, n, edges):
@@ -66,3 +68,13 @@ def test_distances_equal_breadth_first_search(spark):
 
 def test_unjoined_pages_have_no_distance(spark):
     assert [tuple(r) for r in graph_separation(_graph(spark, 5, [(1, 1)])).collect()] == [(0.5, None), (0.9, None)]
+
+
+def test_a_long_chain_takes_no_round_for_each_page(spark):
+    """40 of 60 pages know each other, the rest hang in a chain: the search ends with the share."""
+    edges = [*combinations(range(40), 2), *((i, i + 1) for i in range(39, 59))]
+    g = _graph(spark, 60, edges)
+    assert joined_pairs(g) == 60 * 59
+    every = distance_counts(g)
+    assert len(every) == 21 and sum(every) == 60 * 59
+    assert distance_counts(g, wanted=1700) == every[:2]
