@@ -228,6 +228,11 @@ class _PairRanks:
         return out
 
 
+def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.astype(np.int32)))
+
+
 class _Vocabulary:
     """Ranks and character classes as they are broadcast. What a worker derives from them stays
     for its next tasks: every piece it meets gets a number, under which its token ids lie in
@@ -316,6 +321,20 @@ class _Vocabulary:
         flat, ends = ids[stays].tolist(), np.cumsum(stays.reshape(-1, width + 1).sum(axis=1)).tolist()
         return [flat[a:b] for a, b in zip([0, *ends], ends)]
 
+    def tokens(self, texts: pa.Array) -> pa.StructArray:
+        """Token ids of each text, and the byte at which each token starts. Texts are encoded slice
+        by slice, so that of a whole batch only finished tokens are in memory."""
+        slices = in_slices([t or "" for t in texts.to_pylist()])
+        return pa.concat_arrays([self._slice_tokens(part) for part in slices] or [self._slice_tokens([])])
+
+    def _slice_tokens(self, texts: list[str]) -> pa.StructArray:
+        ids, counts = self.encode(texts)
+        ends = np.append(0, np.cumsum(self.size_of[ids]))
+        text_starts = ends[np.append(0, np.cumsum(counts))[:-1]]
+        return pa.StructArray.from_arrays(
+            [_lists(ids, counts), _lists(ends[:-1] - np.repeat(text_starts, counts), counts)], ["ids", "starts"]
+        )
+
     @cached_property
     def size_of(self) -> np.ndarray:
         sizes = np.zeros(max(self.ranks.values(), default=0) + 1, np.int64)
@@ -324,11 +343,6 @@ class _Vocabulary:
         return sizes
 
 
-def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
-    offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.astype(np.int32)))
-
-
 def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") -> DataFrame:
     """``docs`` with ``tokens``: struct<ids, starts>, the token ids of the text and the byte
     at which each token starts. A column of that name is replaced.
@@ -342,14 +356,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") ->
     def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = shared.value
         for batch in batches:
-            done = [vocabulary.encode(texts) for texts in in_slices([t or "" for t in batch.to_pylist()])]
-            none = np.zeros(0, np.int64)
-            ids, counts = (np.concatenate([none, *part]) for part in (zip(*done) if done else ((), ())))
-            ends = np.append(0, np.cumsum(vocabulary.size_of[ids]))
-            text_starts = ends[np.append(0, np.cumsum(counts))[:-1]]
-            yield pa.StructArray.from_arrays(
-                [_lists(ids, counts), _lists(ends[:-1] - np.repeat(text_starts, counts), counts)], ["ids", "starts"]
-            )
+            yield vocabulary.tokens(batch)
 
     return docs.withColumn("tokens", tokens(text_col))
 

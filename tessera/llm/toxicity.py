@@ -50,9 +50,14 @@ def text_features(text: str | None) -> np.ndarray:
 
 def _train(texts: list[str], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
     """FTRL-proximal over the texts in turn: features, their weights and the bias."""
-    rows = [text_features(t) for t in texts]
-    features = np.unique(np.concatenate(rows))
-    rows = [np.append(np.searchsorted(features, r), len(features)) for r in rows]
+    rows = [text_features(t).astype(np.int32) for t in texts]
+    present = np.zeros(1 << FEATURE_BITS, bool)
+    for row in rows:
+        present[row] = True
+    features = np.flatnonzero(present)
+    del present
+    for i, row in enumerate(rows):  # in place: the rows are the bulk of what training holds
+        rows[i] = np.append(np.searchsorted(features, row), len(features)).astype(np.int32)
     z, n = np.zeros(len(features) + 1), np.zeros(len(features) + 1)
     penalty = np.full(len(features) + 1, L1)
     penalty[-1] = 0
@@ -116,10 +121,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     @F.arrow_udf("double")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = shared.value
-        weight_of = np.zeros(1 << FEATURE_BITS, np.float32)
-        weight_of[known.features] = known.weights
+        telling = np.zeros(1 << FEATURE_BITS, bool)  # a quarter of what a table of weights takes
+        telling[known.features] = True
+        weights = known.weights.astype(np.float32)
+
+        def total(text: str | None) -> float:
+            found = text_features(text)
+            return weights[np.searchsorted(known.features, found[telling[found]])].sum(dtype=float)
+
         for batch in batches:
-            sums = np.array([weight_of[text_features(t.as_py())].sum(dtype=float) for t in batch])
+            sums = np.array([total(t.as_py()) for t in batch])
             yield pa.array(1 / (1 + np.exp(-np.clip(sums + known.bias, -30, 30))))
 
     return docs.withColumn("toxicity", scored(text_col))

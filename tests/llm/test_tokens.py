@@ -2,14 +2,16 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tessera.llm.byte_bpe import character_classes, cut_pieces, decode, encode, merge_pairs, read_ranks
+from tessera.llm.byte_bpe import _Vocabulary, character_classes, cut_pieces, decode, encode, merge_pairs, read_ranks
 from tessera.llm.token_counts import count_tokens
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -76,3 +78,16 @@ def test_counts_equal_library(spark, texts):
     with pytest.raises(ValueError):
         count_tokens(docs, settings.replace('"add_prefix_space":false', '"add_prefix_space":true').replace(
             '"add_prefix_space": false', '"add_prefix_space": true'))
+
+
+def test_a_batch_of_long_texts_takes_little_memory():
+    """Two million tokens, each with its id and start in four bytes, and one slice at work."""
+    vocabulary = _Vocabulary({bytes([i]): i for i in range(256)}, character_classes())
+    texts = pa.array(["ab cd " * 8000] * 42)
+    vocabulary.tokens(texts[:1])
+    tracemalloc.start()
+    tokens = vocabulary.tokens(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    n = len(tokens.field("ids").flatten())
+    assert n == 42 * 48_000 and peak < 40 * n
