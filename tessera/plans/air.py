@@ -45,12 +45,13 @@ def cities_below_peak_from_archive(
     """The city comparison as run on landed files: the gzip CSV archive under
     ``locationid=/year=/month=`` folders and the JSON array catalogue. The readings of the one
     parameter are cached, without the columns that nothing reads, so that the peak and the
-    means share one scan."""
+    means share one scan. They are put together before, as an archive has many small files and
+    each later step would start a task for every few of them."""
     configure(spark)
     readings = scan_csv_archive(spark, archive_root)
     catalog = air.air_sensor_catalog(scan_json_array(spark, catalogue_path))
     chosen = air.air_enrich(readings.where(F.col("parameter") == parameter), catalog)
-    enriched = cache_table(chosen.select("parameter", "value", "city", "country"))
+    enriched = cache_table(chosen.select("parameter", "value", "city", "country").hint("rebalance"))
     return air.air_cities_below_peak(enriched, country, city_like, parameter)
 
 

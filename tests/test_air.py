@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -153,3 +154,37 @@ def test_one_reading_written_in_two_ways(spark):
     clean, quarantine = ops.refine_readings(spark.createDataFrame(same + bad, kind))
     assert [(r.sensors_id, str(r.day), r.value) for r in clean.collect()] == [(7, "2024-10-31", 5.0)]
     assert sorted(map(tuple, quarantine.collect())) == sorted(bad)
+
+
+def _most_tasks(spark, group, run):
+    """The result of ``run`` and the most tasks that one of its stages had."""
+    sc = spark.sparkContext
+    sc.setJobGroup(group, group)
+    try:
+        result = run()
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+    return result, max(info.numCompletedTasks for s in stages if (info := tracker.getStageInfo(s)))
+
+
+def test_archive_of_many_small_files_takes_few_tasks(spark, tmp_path):
+    """Made-up readings, each in a folder of its own."""
+    for i in range(1, 201):
+        folder = tmp_path / "archive" / f"locationid={i}" / "year=2024" / "month=11"
+        folder.mkdir(parents=True)
+        (folder / "part.csv").write_text(f"sensors_id,datetime,parameter,units,value\n{i},t,pm25,u,{i}\n")
+    (tmp_path / "places.json").write_text(json.dumps(
+        [{"id": i, "locality": "Bern" if i == 200 else f"City {i % 2}", "country": {"name": "Poland"}, "sensors": [{"id": i}]}
+         for i in range(1, 201)]))
+    root, few = str(tmp_path / "archive"), 4 * spark.sparkContext.defaultParallelism
+    month, tasks = _most_tasks(spark, "list", lambda: air.archive_month(spark, root, 2024, 11))
+    assert tasks <= few and month.count() == 200
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100")  # a task for each file
+    try:
+        below = air.cities_below_peak_from_archive(spark, root, str(tmp_path / "places.json"))
+        rows, tasks = _most_tasks(spark, "compare", below.collect)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert tasks <= few and [tuple(r) for r in rows] == [("City 0", 100.0), ("City 1", 100.0)]
