@@ -15,10 +15,11 @@ import os
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
-from itertools import chain, repeat
+from itertools import chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from tessera.llm.expressions import let
 
 CHARS_AT_ONCE = 250_000
+PART_BYTES = 1_000_000
 CACHED_PIECES = 250_000
 SHORT_PIECE = 64
 SIDE_BY_SIDE = 4000
@@ -156,6 +158,14 @@ def in_slices(texts: list[str], size: int = CHARS_AT_ONCE) -> Iterator[list[str]
         yield held
 
 
+def in_parts(texts: pa.Array, size: int = PART_BYTES) -> Iterator[pa.Array]:
+    """A batch of texts in consecutive parts of about ``size`` bytes, or one longer text."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    edges = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // size)) + 1
+    for start, end in pairwise([0, *edges.tolist(), len(texts)]):
+        yield texts.slice(start, end - start)
+
+
 def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of one piece: the pair of lowest rank merges first, the leftmost of equals.
 
@@ -356,7 +366,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") ->
     def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = shared.value
         for batch in batches:
-            yield vocabulary.tokens(batch)
+            for part in in_parts(batch):  # tokens take several times the room of their texts
+                yield vocabulary.tokens(part)
 
     return docs.withColumn("tokens", tokens(text_col))
 

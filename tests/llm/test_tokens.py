@@ -11,7 +11,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tessera.llm.byte_bpe import _Vocabulary, character_classes, cut_pieces, decode, encode, merge_pairs, read_ranks
+from tessera.llm.byte_bpe import _Vocabulary, character_classes, cut_pieces, decode, encode, in_parts, merge_pairs, read_ranks
 from tessera.llm.token_counts import count_tokens
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -91,3 +91,11 @@ def test_a_batch_of_long_texts_takes_little_memory():
     tracemalloc.stop()
     n = len(tokens.field("ids").flatten())
     assert n == 42 * 48_000 and peak < 40 * n
+
+
+def test_a_batch_is_handed_on_in_small_parts():
+    texts = pa.array(["ab", None, "é" * 3, "", "x" * 50, "y"] * 30)
+    parts = list(in_parts(texts, 20))
+    assert pa.concat_arrays(parts).equals(texts)
+    assert all(len(part) and sum(len((t or "").encode()) for t in part.to_pylist()) <= 70 for part in parts)
+    assert [len(part) for part in in_parts(texts[:0])] == [0]
